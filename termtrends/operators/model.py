@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from termtrends.functions.dates import as_date, elapsed_days
 from termtrends.functions.trend import fit_series
 from termtrends.operators.counts import TERM_TRIALS_SQL
-from termtrends.session import DEFAULT_BROADCAST_ROWS
+from termtrends.session import DEFAULT_BROADCAST_ROWS, ship_package
 
 DEFAULT_MIN_FREQUENCY = 50
 FIT_STATS = ("coef_intercept", "coef_time", "se_time", "rse_time", "p_value_time")
@@ -144,6 +144,7 @@ def _fit_batches(keys: Sequence[str]):
 def fit_trends(model_inputs: DataFrame, keys: Sequence[str] = TERM_KEYS) -> DataFrame:
     """Fit logit(p) = coef_intercept + coef_time * t per key, with se, rse, p-value and status."""
     keys = list(keys)
+    ship_package(model_inputs.sparkSession)
     series = day_series(model_inputs, keys)
     schema = fit_schema([series.schema[k] for k in keys])
     return series.mapInPandas(_fit_batches(keys), schema)

@@ -43,19 +43,17 @@ def number_rows(
     # Store the tagged rows once, so counts and numbers see the same partitioning.
     tagged = cut_lineage(tagged)
 
-    counts = tagged.groupBy("_part", *partition_by).agg(
+    keys = [f"_key{i}" for i in range(len(partition_by))]
+    counts = tagged.groupBy(F.col("_part").alias("_opart"), *[F.col(c).alias(k) for c, k in zip(partition_by, keys)]).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
     )
-    before = Window.partitionBy(*partition_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("_opart").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_part",
-        *partition_by,
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        "_opart", *keys, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    cond = [tagged["_part"] == offsets["_part"]] + [tagged[c].eqNullSafe(offsets[c]) for c in partition_by]
     if not partition_by:
         offsets = F.broadcast(offsets)  # at most one row per task of the range shuffle
+    cond = [F.col("_part") == F.col("_opart")] + [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, keys)]
     joined = tagged.join(offsets, cond, "inner")
-    number = (joined["_offset"] + joined["_local"] - joined["_first"] + 1).cast("long").alias(name)
-    return joined.select(*[tagged[c] for c in df.columns], number)
+    number = (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long").alias(name)
+    return joined.select(*df.columns, number)
