@@ -140,3 +140,7 @@ SELECT row_number() OVER (ORDER BY ts ASC NULLS LAST, url ASC NULLS LAST, public
        publication, headline, publication_date, author, news_desk, url
 FROM ({STAGED_SQL})
 """
+
+STAGED_ARTICLES_NO_ID_SQL = f"""
+SELECT publication, url, headline, publication_date, author, news_desk FROM ({STAGED_SQL})
+"""

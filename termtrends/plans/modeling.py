@@ -155,3 +155,12 @@ def rolling_schema() -> T.StructType:
         ]
         + [T.StructField(c, T.DoubleType()) for c in model.FIT_STATS]
     )
+
+
+def stored_fits(warehouse: Warehouse) -> DataFrame:
+    """Outputs this warehouse stored, with their run's window (committed runs only)."""
+    outputs, own_runs = warehouse.own_outputs(), warehouse.own_runs()
+    if outputs is None or own_runs is None:
+        return warehouse.spark.createDataFrame([], model_result_schema())
+    joined = outputs.join(own_runs.select("model_run_id", *WINDOW_COLUMNS), "model_run_id")
+    return joined.select(*RESULT_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, shift_months
-from termtrends.operators import articles, counts, model, quality, runs, terms, topics
+from termtrends.operators import approx, articles, counts, model, quality, runs, terms, topics
 from termtrends.plans import modeling, reports
 from termtrends.plans.pipeline import Marts, Sources, articles_of
 from termtrends.plans.warehouse import Warehouse
@@ -349,3 +349,23 @@ def backfill_trend_models(spark: SparkSession, root: str, min_frequency: int = m
     src = Sources(spark, root)
     wh = warehouse or scratch_warehouse(spark, root)
     return modeling.backfill_trend_models(wh, _materialized_trials(src), src.requests, min_frequency)
+
+
+# --- approximate statistics ---------------------------------------------------------------------
+
+def _terms(src: Sources) -> DataFrame:
+    return terms.clean_terms(articles_of(src.raw_articles))
+
+
+def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_vocabulary_size(_terms(Sources(spark, root)))
+
+
+def approx_term_totals(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_term_totals(_terms(Sources(spark, root)))
+
+
+def approx_popular_topics(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_AS_AT, n: int = 10) -> DataFrame:
+    src = Sources(spark, root)
+    flagged = counts.flag_stop_words(_terms(src).withColumn("frequency", F.lit(1)), src.stop_words)
+    return approx.approx_popular_topics(flagged, start, end, n)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termtrends import schemas
+from termtrends.operators.articles import latest_per_url
 from termtrends.operators.quality import DataQualityError
 from termtrends.plans.pipeline import Marts, counts_of
 from termtrends.sources import archives
@@ -32,6 +33,24 @@ from termtrends.sources.stopwords import stop_words as trimmed_stop_words
 from termtrends.sources.tables import read_table
 
 LOAD_KEY_FORMAT = "%Y%m%dT%H%M%S%f"
+BUCKETS = 16  # hash buckets of the versions and term-total tables; raise with the data
+MONTH_FIELD = T.StructField("_month", T.IntegerType())
+LOAD_FIELD = T.StructField("_load", T.StringType())
+BUCKET_FIELD = T.StructField("_bucket", T.IntegerType())
+
+
+def with_month(df: DataFrame) -> DataFrame:
+    """Partition column: yyyymm of the day, 0 for the null day."""
+    day = F.col("publication_date")
+    return df.withColumn("_month", F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)).cast("int"))
+
+
+def with_term_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    return df.withColumn("_bucket", F.pmod(F.xxhash64("publication", "headline_term"), F.lit(buckets)).cast("int"))
+
+
+def with_url_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    return df.withColumn("_bucket", F.pmod(F.xxhash64("publication", "url"), F.lit(buckets)).cast("int"))
 OUTPUT_SCHEMA = T.StructType(schemas.MODEL_OUTPUTS.fields + [T.StructField("se_time", T.DoubleType(), True)])
 
 
@@ -88,49 +107,100 @@ class Warehouse:
         return self._layered("model_outputs", "outputs", OUTPUT_SCHEMA)
 
     def quarantine(self) -> DataFrame | None:
-        return self._read("quarantine", T.StructType(archives_reject_fields()))
+        df = self._read("quarantine", T.StructType(archives_reject_fields()))
+        return None if df is None else df.drop("_load")
+
+    def own_raw(self) -> DataFrame | None:
+        df = self._read("raw_articles", T.StructType(schemas.RAW_ARTICLES.fields + [LOAD_FIELD]))
+        return None if df is None else df.select(*schemas.RAW_ARTICLES.fieldNames())
 
     # --- marts ----------------------------------------------------------------------
 
+    def _read_partitioned(self, name: str, schema: T.StructType, partition: T.StructField) -> DataFrame | None:
+        df = self._read(name, T.StructType(schema.fields + [partition]))
+        return None if df is None else df.select(*[f.name for f in schema.fields])
+
     def counts(self) -> DataFrame | None:
-        return self._read("daily_term_counts", schemas.DAILY_TERM_COUNTS)
+        return self._read_partitioned("daily_term_counts", schemas.DAILY_TERM_COUNTS, MONTH_FIELD)
+
+    def totals_by_day(self) -> DataFrame | None:
+        return self._read_partitioned("daily_totals", schemas.DAILY_TOTALS, MONTH_FIELD)
+
+    def totals_by_term(self) -> DataFrame | None:
+        return self._read_partitioned("term_totals", schemas.TERM_TOTALS, BUCKET_FIELD)
+
+    def versions(self) -> DataFrame | None:
+        """The winning version of every (publication, url), headline or not."""
+        return self._read_partitioned("versions", schemas.RAW_ARTICLES, BUCKET_FIELD)
+
+    def empty(self, schema: T.StructType) -> DataFrame:
+        return self.spark.createDataFrame([], schema)
+
+    def or_empty(self, df: DataFrame | None, schema: T.StructType) -> DataFrame:
+        return self.empty(schema) if df is None else df
 
     def marts(self) -> Marts:
         counts = self.counts()
         if counts is None:
             raise FileNotFoundError(f"no count marts in {self.root}; build the warehouse first")
-        totals_day = self._read("daily_totals", schemas.DAILY_TOTALS)
-        totals_term = self._read("term_totals", schemas.TERM_TOTALS)
-        return Marts(counts, totals_day, totals_term)
+        return Marts(counts, self.totals_by_day(), self.totals_by_term())
+
+    def write_partitions(self, df: DataFrame, name: str, partition: str, dynamic: bool = True) -> None:
+        """Overwrite ``name``: only the partitions present in ``df`` when ``dynamic``."""
+        writer = df.write.mode("overwrite").partitionBy(partition)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(name))
 
     def rebuild_marts(self) -> DataFrame:
         """Rebuild the three count marts in full from all raw history; return the counts."""
         counts = counts_of(self.raw_history(), self.stop_words())
-        counts.write.mode("overwrite").parquet(self.path("daily_term_counts"))
+        self.write_partitions(with_month(counts), "daily_term_counts", "_month", dynamic=False)
         stored = self.counts()
         built = Marts.of(stored)
-        built.totals_by_day.write.mode("overwrite").parquet(self.path("daily_totals"))
-        built.totals_by_term.write.mode("overwrite").parquet(self.path("term_totals"))
+        self.write_partitions(with_month(built.totals_by_day), "daily_totals", "_month", dynamic=False)
+        self.write_partitions(with_term_bucket(built.totals_by_term), "term_totals", "_bucket", dynamic=False)
         return stored
 
+    def rebuild_versions(self) -> DataFrame:
+        """Store the winning version of every URL of the raw history."""
+        latest = latest_per_url(self.raw_history())
+        self.write_partitions(with_url_bucket(latest), "versions", "_bucket", dynamic=False)
+        return self.versions()
+
     # --- ingest ---------------------------------------------------------------------
 
-    def ingest(self, archive_docs: DataFrame, loaded_at: dt.datetime, periods=None, strict: bool = False) -> DataFrame:
+    def ingest(self, archive_docs: DataFrame, loaded_at: dt.datetime | None, periods=None, strict: bool = False,
+               key: str | None = None) -> DataFrame:
         """Append flattened archive rows under their load; quarantine undated documents.
 
-        Returns the rows of this load as stored. In strict mode any reject fails the job
-        before anything is written.
+        ``key`` names the load (default: from ``loaded_at``); rerunning a load with the
+        same key replaces its rows instead of adding them again. A null ``loaded_at``
+        stamps the processing time, never earlier than the file's landing. Returns the
+        rows of this load as stored. In strict mode any reject fails the job before
+        anything is written.
         """
-        accepted, rejects = archives.ingest_rows(archive_docs, loaded_at, periods)
-        key = load_key(loaded_at)
+        chosen = archives.select_periods(archive_docs, periods)
+        accepted = archives.flatten_archives(chosen.withColumn("_landed", F.col("landed_at")))
+        if loaded_at is None:
+            stamp = F.greatest(F.localtimestamp(), F.col("_landed"))
+        else:
+            stamp = F.lit(loaded_at).cast("timestamp_ntz")
+        accepted = accepted.withColumn("_etl_loaded_at_date", stamp).drop("_landed")
+        rejects = archives.archive_rejects(chosen)
+        key = key or load_key(loaded_at)
         if strict:
             n_bad = rejects.count()
             if n_bad:
                 raise DataQualityError(f"{n_bad} archive documents have no valid publication time")
         self._write_load(rejects, "quarantine", key)
-        self._write_load(accepted, "raw_articles", key)
-        stored = self.spark.read.schema(schemas.RAW_ARTICLES).parquet(self.path("raw_articles"))
-        return stored.where(F.col("_etl_loaded_at_date") == F.lit(loaded_at).cast("timestamp_ntz"))
+        self._write_load(accepted.select(*schemas.RAW_ARTICLES.fieldNames()), "raw_articles", key)
+        return self.load_rows(key)
+
+    def load_rows(self, key: str) -> DataFrame:
+        """Raw rows stored under one load key."""
+        stored = self._read("raw_articles", T.StructType(schemas.RAW_ARTICLES.fields + [LOAD_FIELD]))
+        return stored.where(F.col("_load") == key).select(*schemas.RAW_ARTICLES.fieldNames())
 
     def _write_load(self, df: DataFrame, name: str, key: str) -> None:
         (

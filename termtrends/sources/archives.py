@@ -27,6 +27,7 @@ PARTITIONS = T.StructType(
     ]
 )
 LANDED_FORMAT = "yyyyMMdd'T'HHmmss"
+LANDED_FILE = T.StructType(ARCHIVE_FILE.fields + PARTITIONS.fields)
 
 
 def scan_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +37,12 @@ def scan_archives(spark: SparkSession, root: str) -> DataFrame:
     Each file is one JSON document (``multiLine``), so a file is one task; parallelism
     comes from the number of outlets and months.
     """
-    schema = T.StructType(ARCHIVE_FILE.fields + PARTITIONS.fields)
-    files = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(root)
+    files = spark.read.schema(LANDED_FILE).option("multiLine", "true").option("mode", "FAILFAST").json(root)
+    return archive_docs_of(files)
+
+
+def archive_docs_of(files: DataFrame) -> DataFrame:
+    """One row per document of landed archive files (batch or streaming)."""
     docs = files.select(
         "publication",
         "archive_year",
