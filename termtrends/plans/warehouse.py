@@ -181,7 +181,7 @@ class Warehouse:
         anything is written.
         """
         chosen = archives.select_periods(archive_docs, periods)
-        accepted = archives.flatten_archives(chosen.withColumn("_landed", F.col("landed_at")))
+        accepted = archives.flatten_archives(chosen, keep=[F.col("landed_at").alias("_landed")])
         if loaded_at is None:
             stamp = F.greatest(F.localtimestamp(), F.col("_landed"))
         else:

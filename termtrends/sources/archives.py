@@ -8,7 +8,7 @@ a quarantine rather than failing the month.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,10 +92,14 @@ def clean_bylines(archive_docs: DataFrame, prefix_only: bool = False) -> DataFra
     )
 
 
-def flatten_archives(archive_docs: DataFrame) -> DataFrame:
-    """One flat article record per document with a valid publication time."""
+def flatten_archives(archive_docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One flat article record per document with a valid publication time.
+
+    ``keep`` names extra input columns carried through unchanged.
+    """
     ts = publication_time(archive_docs)
     return archive_docs.where(ts.isNotNull()).select(
+        *keep,
         "publication",
         null_if_empty(F.col("headline.main")).alias("headline"),
         ts.alias("publication_date"),
