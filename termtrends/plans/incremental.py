@@ -91,6 +91,14 @@ class ChangePlan:
         return self.read("terms", T.StructType([schemas.TERM_TOTALS["publication"], schemas.TERM_TOTALS["headline_term"]]))
 
 
+def _with_markers(rows: DataFrame, parts: DataFrame, partition: str, measure: str) -> DataFrame:
+    """Add one zero-measure row per touched partition, so a partition emptied by the
+    merge is still overwritten (readers drop rows whose measure is 0)."""
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name not in (partition, measure)]
+    markers = parts.select(*others, F.lit(0).cast(rows.schema[measure].dataType).alias(measure), F.col(partition))
+    return rows.unionByName(markers)
+
+
 def _replace_groups(current: DataFrame, fresh: DataFrame, keys, partition: str) -> DataFrame:
     """Rows of the partitions touched by ``fresh``: untouched groups kept, touched ones replaced."""
     parts = fresh.select(partition).distinct()
@@ -119,7 +127,7 @@ def merge_counts(warehouse: Warehouse, plan: ChangePlan) -> None:
     current = with_month(warehouse.or_empty(warehouse.counts(), schemas.DAILY_TERM_COUNTS))
     current = current.join(F.broadcast(parts), "_month", "left_semi")
     kept = _null_safe_join(current, days, DAY_KEYS, "left_anti")
-    merged = cut_lineage(kept.unionByName(fresh_counts))
+    merged = cut_lineage(_with_markers(kept.unionByName(fresh_counts), parts, "_month", "frequency"))
     warehouse.write_partitions(merged, "daily_term_counts", "_month")
 
     counts = warehouse.counts()
@@ -127,7 +135,8 @@ def merge_counts(warehouse: Warehouse, plan: ChangePlan) -> None:
     current_days = with_month(warehouse.or_empty(warehouse.totals_by_day(), schemas.DAILY_TOTALS))
     current_days = current_days.join(F.broadcast(parts), "_month", "left_semi")
     kept_days = _null_safe_join(current_days, days, DAY_KEYS, "left_anti")
-    warehouse.write_partitions(cut_lineage(kept_days.unionByName(fresh_days)), "daily_totals", "_month")
+    merged_days = _with_markers(kept_days.unionByName(fresh_days), parts, "_month", "total_frequency")
+    warehouse.write_partitions(cut_lineage(merged_days), "daily_totals", "_month")
 
     terms = plan.terms()
     fresh_terms = with_term_bucket(term_totals(counts.join(terms, list(TERM_KEYS), "left_semi")))
@@ -135,7 +144,8 @@ def merge_counts(warehouse: Warehouse, plan: ChangePlan) -> None:
     current_terms = with_term_bucket(warehouse.or_empty(warehouse.totals_by_term(), schemas.TERM_TOTALS))
     current_terms = current_terms.join(F.broadcast(buckets), "_bucket", "left_semi")
     kept_terms = current_terms.join(terms, list(TERM_KEYS), "left_anti")
-    warehouse.write_partitions(cut_lineage(kept_terms.unionByName(fresh_terms)), "term_totals", "_bucket")
+    merged_terms = _with_markers(kept_terms.unionByName(fresh_terms), buckets, "_bucket", "total_frequency")
+    warehouse.write_partitions(cut_lineage(merged_terms), "term_totals", "_bucket")
 
 
 def prepare(warehouse: Warehouse) -> None:

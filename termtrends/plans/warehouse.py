@@ -120,14 +120,19 @@ class Warehouse:
         df = self._read(name, T.StructType(schema.fields + [partition]))
         return None if df is None else df.select(*[f.name for f in schema.fields])
 
+    def _read_counted(self, name: str, schema: T.StructType, partition: T.StructField, measure: str) -> DataFrame | None:
+        df = self._read_partitioned(name, schema, partition)
+        # Rows with a zero measure only mark a partition that a merge emptied.
+        return None if df is None else df.where(F.col(measure) > 0)
+
     def counts(self) -> DataFrame | None:
-        return self._read_partitioned("daily_term_counts", schemas.DAILY_TERM_COUNTS, MONTH_FIELD)
+        return self._read_counted("daily_term_counts", schemas.DAILY_TERM_COUNTS, MONTH_FIELD, "frequency")
 
     def totals_by_day(self) -> DataFrame | None:
-        return self._read_partitioned("daily_totals", schemas.DAILY_TOTALS, MONTH_FIELD)
+        return self._read_counted("daily_totals", schemas.DAILY_TOTALS, MONTH_FIELD, "total_frequency")
 
     def totals_by_term(self) -> DataFrame | None:
-        return self._read_partitioned("term_totals", schemas.TERM_TOTALS, BUCKET_FIELD)
+        return self._read_counted("term_totals", schemas.TERM_TOTALS, BUCKET_FIELD, "total_frequency")
 
     def versions(self) -> DataFrame | None:
         """The winning version of every (publication, url), headline or not."""
