@@ -60,19 +60,26 @@ def term_trials(counts: DataFrame, totals_by_day: DataFrame | None = None) -> Da
     """Successes, failures and trials per publication, non-stop term and dated day.
 
     Trials are the day's total over all terms, taken before any term is filtered out.
-    The term's all-time frequency comes from a window over (publication, term): one
-    shuffle of the counts instead of an aggregate plus a join, and a group holds at
-    most one row per day.
+    Without stored daily totals both totals are window sums over the counts: one
+    pipeline instead of two, and each window group is bounded (a day's distinct terms,
+    a term's days). The (publication, term) window runs last, so its output is already
+    partitioned for per-term work such as the trend fit. Stored daily totals are joined
+    instead (they are small: one row per publication and day).
     """
-    if totals_by_day is None:
-        totals_by_day = daily_totals(counts)
     all_time = Window.partitionBy("publication", "headline_term")
-    with_total = counts.withColumn("headline_term_frequency", F.sum("frequency").over(all_time))
-    kept = drop_stop_words(with_total).where(F.col("publication_date").isNotNull())
-    days = totals_by_day.where(F.col("publication_date").isNotNull()).select(
-        "publication", "publication_date", F.col("total_frequency").alias("trials")
-    )
-    joined = kept.join(days, ["publication", "publication_date"], "inner")
+    if totals_by_day is None:
+        per_day = Window.partitionBy("publication", "publication_date")
+        with_totals = counts.withColumn("trials", F.sum("frequency").over(per_day)).withColumn(
+            "headline_term_frequency", F.sum("frequency").over(all_time)
+        )
+        joined = drop_stop_words(with_totals).where(F.col("publication_date").isNotNull())
+    else:
+        with_total = counts.withColumn("headline_term_frequency", F.sum("frequency").over(all_time))
+        kept = drop_stop_words(with_total).where(F.col("publication_date").isNotNull())
+        days = totals_by_day.where(F.col("publication_date").isNotNull()).select(
+            "publication", "publication_date", F.col("total_frequency").alias("trials")
+        )
+        joined = kept.join(days, ["publication", "publication_date"], "inner")
     return joined.select(
         "publication",
         "headline_term",

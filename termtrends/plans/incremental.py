@@ -70,7 +70,8 @@ class ChangePlan:
     def store(self, new_rows: DataFrame) -> None:
         versions = self.wh.or_empty(self.wh.versions(), schemas.RAW_ARTICLES)
         keys = new_rows.select(*URL_KEYS).distinct()
-        old = _null_safe_join(versions, bounded_broadcast(keys), URL_KEYS, "left_semi").select(*RAW_COLUMNS)
+        # Stored once: the pre-merge versions feed the winners, the days and the terms.
+        old = cut_lineage(_null_safe_join(versions, keys, URL_KEYS, "left_semi").select(*RAW_COLUMNS))
         winners = latest_per_url(old.unionByName(new_rows.select(*RAW_COLUMNS)))
         winners.write.mode("overwrite").parquet(self._path("winners"))
         winners = self.wh.spark.read.schema(schemas.RAW_ARTICLES).parquet(self._path("winners"))

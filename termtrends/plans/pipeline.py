@@ -30,11 +30,16 @@ def counts_of(raw_articles: DataFrame, stop: DataFrame) -> DataFrame:
 
 @dataclass
 class Marts:
-    """The three count marts and the trials view over them."""
+    """The three count marts and the trials view over them.
+
+    ``stored`` marts are tables: trials join the stored daily totals. Otherwise the
+    totals are derived from the counts in the same pipeline.
+    """
 
     counts: DataFrame
     totals_by_day: DataFrame
     totals_by_term: DataFrame
+    stored: bool = False
 
     @classmethod
     def of(cls, counts: DataFrame) -> "Marts":
@@ -42,7 +47,7 @@ class Marts:
 
     @property
     def trials(self) -> DataFrame:
-        return term_trials(self.counts, self.totals_by_day)
+        return term_trials(self.counts, self.totals_by_day if self.stored else None)
 
 
 @dataclass

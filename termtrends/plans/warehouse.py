@@ -148,11 +148,16 @@ class Warehouse:
         counts = self.counts()
         if counts is None:
             raise FileNotFoundError(f"no count marts in {self.root}; build the warehouse first")
-        return Marts(counts, self.totals_by_day(), self.totals_by_term())
+        return Marts(counts, self.totals_by_day(), self.totals_by_term(), stored=True)
 
     def write_partitions(self, df: DataFrame, name: str, partition: str, dynamic: bool = True) -> None:
-        """Overwrite ``name``: only the partitions present in ``df`` when ``dynamic``."""
-        writer = df.write.mode("overwrite").partitionBy(partition)
+        """Overwrite ``name``: only the partitions present in ``df`` when ``dynamic``.
+
+        Rows are rebalanced on the partition column first, so each partition is written
+        as few well-sized files (AQE splits a hot partition) rather than one small file
+        per task and partition.
+        """
+        writer = df.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
@@ -210,6 +215,7 @@ class Warehouse:
     def _write_load(self, df: DataFrame, name: str, key: str) -> None:
         (
             df.withColumn("_load", F.lit(key))
+            .hint("rebalance")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_load")
@@ -222,6 +228,7 @@ class Warehouse:
         """Store outputs under their run; a rerun replaces the partial outputs of its run."""
         (
             outputs.select(*[f.name for f in OUTPUT_SCHEMA.fields])
+            .hint("rebalance", "model_run_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("model_run_id")
@@ -230,7 +237,9 @@ class Warehouse:
 
     def register(self, new_runs: DataFrame) -> None:
         """Append run rows: the commit marker of their outputs."""
-        new_runs.select(*[f.name for f in schemas.MODEL_RUNS.fields]).write.mode("append").parquet(self.path("runs"))
+        new_runs.select(*[f.name for f in schemas.MODEL_RUNS.fields]).coalesce(1).write.mode("append").parquet(
+            self.path("runs")
+        )
 
     def own_runs(self) -> DataFrame | None:
         return self._read("runs", schemas.MODEL_RUNS)
