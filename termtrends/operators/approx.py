@@ -13,8 +13,6 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,29 +67,29 @@ def approx_term_totals(terms: DataFrame, epsilon: float = CMS_EPSILON, delta: fl
     return probed.groupBy("publication", "headline_term").agg(F.min("_cell").cast("long").alias("estimated_frequency"))
 
 
-def _misra_gries(k: int):
-    """Per-task mergeable summary: at most k counters per outlet."""
+def _reduce_summary(summary: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Keep at most k counters per outlet: subtract each outlet's (k+1)-th largest count."""
+    order = summary.groupby("publication")["count"].rank(method="first", ascending=False)
+    cut = summary.loc[order == k + 1, ["publication", "count"]].rename(columns={"count": "_cut"})
+    reduced = summary.merge(cut, on="publication", how="left")
+    reduced["count"] = reduced["count"] - reduced["_cut"].fillna(0).astype("int64")
+    return reduced.loc[reduced["count"] > 0, ["publication", "headline_term", "count"]]
 
-    def reduce(counters: dict, pub: str) -> None:
-        table = counters[pub]
-        if len(table) <= k:
-            return
-        cut = sorted(table.values(), reverse=True)[k]
-        counters[pub] = {t: c - cut for t, c in table.items() if c > cut}
+
+def _misra_gries(k: int):
+    """Per-task mergeable summary: at most k counters per outlet, vectorised per batch."""
+    keys = ["publication", "headline_term"]
 
     def run(batches):
-        counters: dict[str, dict[str, int]] = defaultdict(dict)
+        summary = pd.DataFrame({"publication": pd.Series(dtype=object), "headline_term": pd.Series(dtype=object),
+                                "count": pd.Series(dtype="int64")})
         for pdf in batches:
             if pdf.empty:
                 continue
-            local = pdf.groupby(["publication", "headline_term"], sort=False).size()
-            for (pub, term), c in local.items():
-                table = counters[pub]
-                table[term] = table.get(term, 0) + int(c)
-            for pub in list(counters):
-                reduce(counters, pub)
-        rows = [(pub, term, c) for pub, table in counters.items() for term, c in table.items()]
-        yield pd.DataFrame(rows, columns=["publication", "headline_term", "count"])
+            local = pdf.groupby(keys, sort=False).size().rename("count").reset_index()
+            summary = pd.concat([summary, local], ignore_index=True).groupby(keys, sort=False, as_index=False)["count"].sum()
+            summary = _reduce_summary(summary, k)
+        yield summary
 
     return run
 

@@ -15,6 +15,7 @@ from termtrends.session import bounded_broadcast
 from termtrends.sources.stopwords import STOP_WORDS_SQL
 
 COUNT_KEYS = ("publication", "publication_date", "headline_term")
+NULL_DAY_SPREAD = 4096
 
 
 def count_terms(terms: DataFrame) -> DataFrame:
@@ -68,7 +69,13 @@ def term_trials(counts: DataFrame, totals_by_day: DataFrame | None = None) -> Da
     """
     all_time = Window.partitionBy("publication", "headline_term")
     if totals_by_day is None:
-        per_day = Window.partitionBy("publication", "publication_date")
+        # Undated rows are dropped from trials but count towards all-time frequency; their
+        # day key is spread by term so an outlet's undated group is never one task.
+        day_key = F.coalesce(
+            F.datediff("publication_date", F.lit("1970-01-01").cast("date")),
+            -1 - F.pmod(F.xxhash64("headline_term"), F.lit(NULL_DAY_SPREAD)),
+        )
+        per_day = Window.partitionBy("publication", day_key)
         with_totals = counts.withColumn("trials", F.sum("frequency").over(per_day)).withColumn(
             "headline_term_frequency", F.sum("frequency").over(all_time)
         )

@@ -60,3 +60,40 @@ def test_popular_topics_within_bounds(spark, small_root):
         if v > nth.get(p, 0) + 2 * 0.001 * total[p]:
             assert term in returned.get(p, set())
     assert all(len(v) <= n for v in returned.values())
+
+
+def test_popular_topics_bounds_hold_with_few_counters(spark, small_root):
+    src = Sources(spark, small_root)
+    t = _terms(spark, small_root)
+    flagged = counts.flag_stop_words(t.withColumn("frequency", F.lit(1)), src.stop_words)
+    eps, n = 0.05, 3
+    got = approx.approx_popular_topics(flagged.repartition(7), "2024-01-01", "2024-12-31", n, epsilon=eps).collect()
+    exact = counts.popular_topics(src.counts(), "2024-01-01", "2024-12-31", 10**9).collect()
+    f = {(r["publication"], r["headline_term"]): r["frequency"] for r in exact}
+    total, nth = {}, {}
+    for r in exact:
+        total[r["publication"]] = total.get(r["publication"], 0) + r["frequency"]
+        if r["popularity_rank"] == n:
+            nth[r["publication"]] = r["frequency"]
+    returned = {}
+    for r in got:
+        p = r["publication"]
+        assert 0 <= f[(p, r["headline_term"])] - r["estimated_frequency"] <= eps * total[p]
+        assert f[(p, r["headline_term"])] >= nth[p] - 2 * eps * total[p]
+        returned.setdefault(p, []).append(r)
+    for (p, term), v in f.items():
+        if v > nth[p] + 2 * eps * total[p]:
+            assert term in {r["headline_term"] for r in returned[p]}
+    for rs in returned.values():
+        ranks = sorted(rs, key=lambda r: r["popularity_rank"])
+        assert [r["popularity_rank"] for r in ranks] == list(range(1, len(ranks) + 1))
+        assert all(a["estimated_frequency"] >= b["estimated_frequency"] for a, b in zip(ranks, ranks[1:]))
+
+
+def test_summary_reduction_keeps_k_counters():
+    import pandas as pd
+
+    summary = pd.DataFrame({"publication": ["P"] * 5 + ["Q"], "headline_term": list("abcdef"), "count": [9, 7, 7, 3, 1, 4]})
+    reduced = approx._reduce_summary(summary, 2)
+    got = {(r.publication, r.headline_term): r.count for r in reduced.itertuples()}
+    assert got == {("P", "a"): 2, ("Q", "f"): 4}
