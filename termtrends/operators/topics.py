@@ -154,3 +154,50 @@ FROM (SELECT DISTINCT model_run_id, publication, headline_term FROM ({rank_trend
 JOIN ({TERM_TRIALS_SQL}) t ON t.publication = k.publication AND t.headline_term = k.headline_term
 ORDER BY k.headline_term, t.publication_date
 """
+
+
+def run_history(runs: DataFrame, outputs: DataFrame, max_rse: float = DEFAULT_MAX_RSE) -> DataFrame:
+    """Every stored run with its window, number of outputs and number of reliable outputs."""
+    reliable = (F.col("rse_time") < F.lit(float(max_rse))) & ~F.isnan("rse_time") & ~F.col("headline_term").isin(list(MONTH_NAMES))
+    per_run = outputs.groupBy("model_run_id").agg(
+        F.count(F.lit(1)).alias("outputs"), F.count(F.when(reliable, True)).alias("reliable_outputs")
+    )
+    joined = runs.join(per_run, "model_run_id", "left")
+    return joined.select(
+        "model_run_id",
+        "publication",
+        "min_publication_date",
+        "max_publication_date",
+        "created_by",
+        "created_at",
+        F.coalesce("outputs", F.lit(0)).cast("long").alias("outputs"),
+        F.coalesce("reliable_outputs", F.lit(0)).cast("long").alias("reliable_outputs"),
+    )
+
+
+def popular_series(popular: DataFrame, trials: DataFrame) -> DataFrame:
+    """Daily share over all history of each outlet's popular terms, by outlet, rank and day."""
+    kept = bounded_broadcast(popular.select("publication", "headline_term", "popularity_rank"))
+    series = trials.join(kept, ["publication", "headline_term"], "inner")
+    return series.select(
+        "publication", "headline_term", "popularity_rank", "publication_date",
+        F.col("p_estimate").alias("relative_frequency"),
+    ).orderBy("publication", "popularity_rank", "publication_date")
+
+
+RUN_HISTORY_SQL = f"""
+SELECT r.model_run_id, r.publication, r.min_publication_date, r.max_publication_date, r.created_by, r.created_at,
+       CAST(coalesce(o.n, 0) AS BIGINT) AS outputs, CAST(coalesce(o.reliable, 0) AS BIGINT) AS reliable_outputs
+FROM model_runs r LEFT JOIN (
+  SELECT model_run_id, count(*) AS n,
+         count(*) FILTER (WHERE rse_time < {DEFAULT_MAX_RSE} AND NOT isnan(rse_time) AND headline_term NOT IN ({_MONTHS_SQL})) AS reliable
+  FROM model_outputs GROUP BY model_run_id) o ON o.model_run_id = r.model_run_id
+"""
+
+
+def popular_series_sql(popular_sql: str) -> str:
+    return f"""
+SELECT t.publication, t.headline_term, p.popularity_rank, t.publication_date, t.p_estimate AS relative_frequency
+FROM ({TERM_TRIALS_SQL}) t JOIN ({popular_sql}) p ON p.publication = t.publication AND p.headline_term = t.headline_term
+ORDER BY t.publication, p.popularity_rank, t.publication_date
+"""

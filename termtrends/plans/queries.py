@@ -369,3 +369,23 @@ def approx_popular_topics(spark: SparkSession, root: str, start=DEFAULT_START, e
     src = Sources(spark, root)
     flagged = counts.flag_stop_words(_terms(src).withColumn("frequency", F.lit(1)), src.stop_words)
     return approx.approx_popular_topics(flagged, start, end, n)
+
+
+# --- reports on the warehouse itself ------------------------------------------------------------
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected archive documents per outlet, archive month and reason."""
+    return archives.quarantine_summary(archives.archive_rejects(Sources(spark, root).archive_docs))
+
+
+def run_history(spark: SparkSession, root: str, max_rse: float = topics.DEFAULT_MAX_RSE) -> DataFrame:
+    """Every stored run with its number of outputs and of reliable outputs."""
+    src = Sources(spark, root)
+    return topics.run_history(src.runs, src.outputs, max_rse)
+
+
+def popular_topics_series(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_AS_AT, n: int = 10) -> DataFrame:
+    """Daily share over all history of each outlet's n most popular terms in the window."""
+    marts = Marts.of(cut_lineage(Sources(spark, root).counts()))
+    popular = cut_lineage(counts.popular_topics(marts.counts, start, end, n))
+    return topics.popular_series(popular, marts.trials)

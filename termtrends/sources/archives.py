@@ -180,3 +180,16 @@ SELECT publication, archive_year, archive_month, web_url, pub_date,
        CASE WHEN pub_date IS NULL THEN 'missing' ELSE 'invalid' END AS reason
 FROM (SELECT *, {_sql_valid_time()} AS ts FROM archive_docs) WHERE ts IS NULL
 """
+
+
+def quarantine_summary(rejects: DataFrame) -> DataFrame:
+    """Rejected documents per outlet, archive month and reason."""
+    return rejects.groupBy("publication", "archive_year", "archive_month", "reason").agg(
+        F.count(F.lit(1)).cast("long").alias("documents")
+    )
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT publication, archive_year, archive_month, reason, CAST(count(*) AS BIGINT) AS documents
+FROM ({ARCHIVE_REJECTS_SQL}) GROUP BY 1, 2, 3, 4
+"""
