@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from termtrends.functions.dates import as_date
 from termtrends.operators.terms import CLEAN_TERMS_SQL
-from termtrends.session import bounded_broadcast
 from termtrends.sources.stopwords import STOP_WORDS_SQL
 
 COUNT_KEYS = ("publication", "publication_date", "headline_term")
@@ -24,8 +23,12 @@ def count_terms(terms: DataFrame) -> DataFrame:
 
 
 def flag_stop_words(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Add ``stop_word`` = 1 when the term is on the (distinct) stop list, else 0."""
-    stop = bounded_broadcast(stop_words.select(F.col("stop_word").alias("_stop")).distinct())
+    """Add ``stop_word`` = 1 when the term is on the (distinct) stop list, else 0.
+
+    The stop list is read from a small file, so the planner's own file-size check
+    broadcasts it; no explicit hint or counting job is needed.
+    """
+    stop = stop_words.select(F.col("stop_word").alias("_stop")).distinct()
     joined = counts.join(stop, counts["headline_term"] == stop["_stop"], "left")
     return joined.select(
         *COUNT_KEYS,

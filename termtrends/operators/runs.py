@@ -1,4 +1,8 @@
-"""Model windows and runs: resolve requested windows, find pending ones, register runs."""
+"""Model windows and runs: resolve requested windows, find pending ones, register runs.
+
+Runs are read from files, so joins against them are broadcast by the planner's own
+file-size check while the runs table is small, and shuffled beyond that.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, as_date, months_before, shift_months
-from termtrends.session import bounded_broadcast
 
 WINDOW_COLUMNS = ("publication", "min_publication_date", "max_publication_date")
 RUN_ID_SEED = "termtrends-model-run"
@@ -27,7 +30,7 @@ def window_bounds(requests: DataFrame, default_horizon: int = DEFAULT_HORIZON_MO
 
 def pending_windows(bounds: DataFrame, runs: DataFrame) -> DataFrame:
     """Distinct requested windows with no run equal in publication and both bounds."""
-    fitted = bounded_broadcast(runs.select(*WINDOW_COLUMNS).distinct())
+    fitted = runs.select(*WINDOW_COLUMNS).distinct()
     return bounds.select(*WINDOW_COLUMNS).distinct().join(fitted, list(WINDOW_COLUMNS), "left_anti")
 
 
@@ -45,7 +48,7 @@ def new_runs(pending: DataFrame, runs: DataFrame) -> DataFrame:
     after a crash, gives the same id. An id already used by another run is replaced
     by the hash with the next salt.
     """
-    taken = bounded_broadcast(runs.select(F.col("model_run_id").alias("_taken")).distinct())
+    taken = runs.select(F.col("model_run_id").alias("_taken")).distinct()
     first = pending.withColumn("_id0", run_id(0)).withColumn("_id1", run_id(1))
     clash = first.join(taken, first["_id0"] == taken["_taken"], "left")
     return clash.select(
@@ -62,7 +65,7 @@ def fits_as_at(outputs: DataFrame, runs: DataFrame, as_at, horizon_months: int |
     chosen = runs.where(F.col("max_publication_date") == F.lit(end))
     if horizon_months is not None:
         chosen = chosen.where(F.col("min_publication_date") == F.lit(shift_months(end, -int(horizon_months))))
-    chosen = bounded_broadcast(chosen.select("model_run_id", *WINDOW_COLUMNS))
+    chosen = chosen.select("model_run_id", *WINDOW_COLUMNS)
     return outputs.join(chosen, "model_run_id", "inner").select(
         "model_output_id",
         "headline_term",

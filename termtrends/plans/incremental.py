@@ -30,7 +30,7 @@ from termtrends.operators.articles import RAW_COLUMNS, drop_null_headlines, late
 from termtrends.operators.counts import daily_term_counts, daily_totals, term_totals
 from termtrends.operators.terms import clean_terms
 from termtrends.plans.warehouse import Warehouse, load_key, with_month, with_term_bucket, with_url_bucket
-from termtrends.session import bounded_broadcast, cut_lineage
+from termtrends.session import cut_lineage
 
 DAY_KEYS = ("publication", "publication_date")
 TERM_KEYS = ("publication", "headline_term")
@@ -120,7 +120,7 @@ def merge_counts(warehouse: Warehouse, plan: ChangePlan) -> None:
     days = plan.days()
     # Every stored article of an affected day, counted afresh.
     day_articles = present_articles(drop_null_headlines(warehouse.versions()))
-    affected = _null_safe_join(day_articles, bounded_broadcast(days), DAY_KEYS, "left_semi")
+    affected = _null_safe_join(day_articles, days, DAY_KEYS, "left_semi")
     fresh_counts = with_month(daily_term_counts(clean_terms(affected), warehouse.stop_words()))
     # Groups of an affected day that lost every occurrence must disappear: replace by day.
     month_of_days = with_month(days)
@@ -132,7 +132,7 @@ def merge_counts(warehouse: Warehouse, plan: ChangePlan) -> None:
     warehouse.write_partitions(merged, "daily_term_counts", "_month")
 
     counts = warehouse.counts()
-    fresh_days = with_month(daily_totals(_null_safe_join(counts, bounded_broadcast(days), DAY_KEYS, "left_semi")))
+    fresh_days = with_month(daily_totals(_null_safe_join(counts, days, DAY_KEYS, "left_semi")))
     current_days = with_month(warehouse.or_empty(warehouse.totals_by_day(), schemas.DAILY_TOTALS))
     current_days = current_days.join(F.broadcast(parts), "_month", "left_semi")
     kept_days = _null_safe_join(current_days, days, DAY_KEYS, "left_anti")

@@ -340,15 +340,14 @@ def run_trend_model(spark: SparkSession, root: str, publication: str = DEFAULT_P
                     horizon_months: int = DEFAULT_HORIZON_MONTHS, min_frequency: int = model.DEFAULT_MIN_FREQUENCY,
                     warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or scratch_warehouse(spark, root)
-    trials = _materialized_trials(Sources(spark, root))
-    return modeling.run_trend_model(wh, trials, publication, as_at, horizon_months, min_frequency)
+    return modeling.run_trend_model(wh, Sources(spark, root).trials(), publication, as_at, horizon_months, min_frequency)
 
 
 def backfill_trend_models(spark: SparkSession, root: str, min_frequency: int = model.DEFAULT_MIN_FREQUENCY,
                           warehouse: Warehouse | None = None) -> DataFrame:
     src = Sources(spark, root)
     wh = warehouse or scratch_warehouse(spark, root)
-    return modeling.backfill_trend_models(wh, _materialized_trials(src), src.requests, min_frequency)
+    return modeling.backfill_trend_models(wh, src.trials(), src.requests, min_frequency)
 
 
 # --- approximate statistics ---------------------------------------------------------------------
@@ -389,3 +388,75 @@ def popular_topics_series(spark: SparkSession, root: str, start=DEFAULT_START, e
     marts = Marts.of(cut_lineage(Sources(spark, root).counts()))
     popular = cut_lineage(counts.popular_topics(marts.counts, start, end, n))
     return topics.popular_series(popular, marts.trials)
+
+
+# --- reference SQL of the data-test jobs (DuckDB, over the tables as views) ----------------------
+
+def _nulls_sql(relation: str, source: str, columns) -> list[str]:
+    return [
+        f"SELECT 'not_null' AS \"check\", '{relation}' AS relation, '{c}' AS \"column\", "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS violations FROM {source}"
+        for c in columns
+    ]
+
+
+def _dups_sql(relation: str, source: str, keys) -> str:
+    complete = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return (
+        f"SELECT 'unique' AS \"check\", '{relation}' AS relation, '{','.join(keys)}' AS \"column\", "
+        f"CAST(count(*) AS BIGINT) AS violations FROM (SELECT 1 FROM {source} WHERE {complete} "
+        f"GROUP BY {', '.join(keys)} HAVING count(*) > 1)"
+    )
+
+
+CHECK_NOT_NULL_SQL = f"""
+WITH s AS ({articles.STAGE_ARTICLES_SQL}), tok AS ({terms.RAW_TOKENS_SQL}), ct AS ({terms.CLEAN_TERMS_SQL}),
+c AS ({counts.DAILY_TERM_COUNTS_SQL}), dt AS ({counts.DAILY_TOTALS_SQL}), tt AS ({counts.TERM_TOTALS_SQL}),
+tr AS ({counts.TERM_TRIALS_SQL})
+""" + "\nUNION ALL\n".join(
+    _nulls_sql("stage_articles", "s", ["headline_id", "publication_date", "url"])
+    + _nulls_sql("raw_tokens", "tok", ["publication_date"])
+    + _nulls_sql("clean_terms", "ct", ["publication_date"])
+    + _nulls_sql("daily_term_counts", "c", ["publication", "headline_term", "stop_word", "publication_date"])
+    + _nulls_sql("daily_totals", "dt", ["publication", "publication_date"])
+    + _nulls_sql("term_totals", "tt", ["publication", "headline_term"])
+    + _nulls_sql("term_trials", "tr", ["publication", "headline_term", "publication_date"])
+)
+
+CHECK_UNIQUE_SQL = f"""
+WITH s AS ({articles.STAGE_ARTICLES_SQL}), dt AS ({counts.DAILY_TOTALS_SQL}), tt AS ({counts.TERM_TOTALS_SQL})
+""" + "\nUNION ALL\n".join(
+    [
+        _dups_sql("stage_articles", "s", ["headline_id"]),
+        _dups_sql("stage_articles", "s", ["publication", "url"]),
+        _dups_sql("daily_totals", "dt", ["publication", "publication_date"]),
+        _dups_sql("term_totals", "tt", ["publication", "headline_term"]),
+        _dups_sql("model_runs", "model_runs", ["model_run_id"]),
+        _dups_sql("model_runs", "model_runs", ["publication", "min_publication_date", "max_publication_date"]),
+        _dups_sql("model_outputs", "model_outputs", ["model_output_id"]),
+    ]
+)
+
+
+def check_model_inputs_sql(start=DEFAULT_START, end=DEFAULT_AS_AT, min_frequency: int = model.DEFAULT_MIN_FREQUENCY) -> str:
+    rows = [
+        f"SELECT 'not_null' AS \"check\", 'model_inputs' AS relation, '{c}' AS \"column\", "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS violations FROM mi"
+        for c in quality.MODEL_INPUT_COLUMNS
+    ] + [
+        f"SELECT 'non_negative', 'model_inputs', '{c}', CAST(count(*) FILTER (WHERE {c} < 0) AS BIGINT) FROM mi"
+        for c in quality.COUNT_COLUMNS
+    ]
+    return f"WITH mi AS ({model.model_window_sql(start, end, min_frequency)})\n" + "\nUNION ALL\n".join(rows)
+
+
+WAREHOUSE_TEST_SUITE_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({sql})"
+    for sql in (
+        CHECK_NOT_NULL_SQL,
+        CHECK_UNIQUE_SQL,
+        quality.CHECK_LENGTHS_SQL,
+        quality.CHECK_RUN_REFERENCES_SQL,
+        quality.CHECK_MODEL_OUTPUTS_SQL,
+    )
+)
