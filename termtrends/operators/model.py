@@ -183,3 +183,78 @@ def model_terms_sql(start, end, min_frequency: int = DEFAULT_MIN_FREQUENCY) -> s
 SELECT publication, headline_term, CAST(count(*) AS INTEGER) AS n_days
 FROM ({model_window_sql(start, end, min_frequency)}) GROUP BY 1, 2
 """
+
+
+def _erfc_sql(x: str) -> str:
+    """erfc(x) for x >= 0 as a SQL expression: Taylor series of erf below 3, continued fraction above."""
+    import math as _m
+
+    taylor = " + ".join(
+        f"({(-1) ** k / (_m.factorial(k) * (2 * k + 1))!r}) * pow({x}, {2 * k + 1})" for k in range(60)
+    )
+    fraction = f"{x}"
+    for k in range(80, 0, -1):
+        fraction = f"({x} + ({k / 2!r}) / {fraction})" if k != 80 else f"({x} + ({k / 2!r}) / {x})"
+    return (
+        f"CASE WHEN {x} <= 3 THEN 1 - ({2 / _m.sqrt(_m.pi)!r}) * ({taylor}) "
+        f"ELSE exp(-pow({x}, 2)) / ({_m.sqrt(_m.pi)!r}) / {fraction} END"
+    )
+
+
+def fit_trends_sql(inputs_sql: str, keys=TERM_KEYS, iterations: int = 40) -> str:
+    """Reference SQL for ``fit_trends`` over any model-inputs query (IRLS as a recursive CTE)."""
+    k = ", ".join(keys)
+    on = " AND ".join(f"d.{c} = i.{c}" for c in keys)
+    dk = ", ".join(f"d.{c}" for c in keys)
+    stats = """
+      sum(w) AS s0, sum(w * tc) AS s1, sum(w * tc * tc) AS s2, sum(r) AS r0, sum(r * tc) AS r1"""
+    return f"""
+WITH RECURSIVE src AS ({inputs_sql}),
+series AS (
+  SELECT {k}, count(*) AS days, min(cum_time_elapsed) AS t_lo, max(cum_time_elapsed) AS t_hi,
+         min(cum_time_elapsed) FILTER (WHERE failures > 0) AS f_lo, max(cum_time_elapsed) FILTER (WHERE failures > 0) AS f_hi,
+         avg(cum_time_elapsed) AS centre
+  FROM src GROUP BY {k}),
+status AS (
+  SELECT *, CASE WHEN t_lo = t_hi THEN 'too_few_days'
+                 WHEN f_lo IS NULL OR f_hi <= t_lo OR f_lo >= t_hi THEN 'not_converged' ELSE 'ok' END AS fit_status
+  FROM series),
+d AS (
+  SELECT s.{", s.".join(keys)}, CAST(s.cum_time_elapsed AS DOUBLE) - st.centre AS tc, CAST(s.successes AS DOUBLE) AS y,
+         CAST(s.successes + s.failures AS DOUBLE) AS n
+  FROM src s JOIN status st USING ({k}) WHERE st.fit_status = 'ok'),
+first AS (
+  SELECT {k}, s0, s1, s2, r0, r1 FROM (
+    SELECT {k}, {stats.strip()}
+    FROM (SELECT *, n * mu * (1 - mu) AS w, n * mu * (1 - mu) * ln(mu / (1 - mu)) + y - n * mu AS r
+          FROM (SELECT *, (y + 0.5) / (n + 1) AS mu FROM d)) GROUP BY {k})),
+iter AS (
+  SELECT {k}, 1 AS step, (s2 * r0 - s1 * r1) / (s0 * s2 - s1 * s1) AS b0, (s0 * r1 - s1 * r0) / (s0 * s2 - s1 * s1) AS b1
+  FROM first
+  UNION ALL
+  SELECT {k}, step + 1, (s2 * r0 - s1 * r1) / (s0 * s2 - s1 * s1), (s0 * r1 - s1 * r0) / (s0 * s2 - s1 * s1)
+  FROM (
+    SELECT {dk}, i.step, {stats.strip()}
+    FROM (SELECT d.*, i.step, d.n * m.mu * (1 - m.mu) AS w,
+                 d.n * m.mu * (1 - m.mu) * (i.b0 + i.b1 * d.tc) + d.y - d.n * m.mu AS r
+          FROM d JOIN iter i ON {on}
+          CROSS JOIN LATERAL (SELECT 1 / (1 + exp(-(i.b0 + i.b1 * d.tc))) AS mu) m
+          WHERE i.step < {iterations}) AS d
+    JOIN iter i ON {on} AND i.step = d.step
+    GROUP BY {dk}, i.step)),
+final AS (SELECT * FROM iter WHERE step = {iterations}),
+se AS (
+  SELECT {dk}, f.b0, f.b1, sqrt(sum(w) / (sum(w) * sum(w * d.tc * d.tc) - pow(sum(w * d.tc), 2))) AS se
+  FROM (SELECT d.*, d.n * mu * (1 - mu) AS w FROM (
+          SELECT d.*, 1 / (1 + exp(-(f.b0 + f.b1 * d.tc))) AS mu FROM d JOIN final f ON {on.replace('i.', 'f.')}) d) d
+  JOIN final f ON {on.replace('i.', 'f.')}
+  GROUP BY {dk}, f.b0, f.b1)
+SELECT {", ".join(f"st.{c}" for c in keys)},
+  CASE WHEN st.fit_status = 'ok' THEN se.b0 - se.b1 * st.centre END AS coef_intercept,
+  CASE WHEN st.fit_status = 'ok' THEN se.b1 END AS coef_time,
+  CASE WHEN st.fit_status = 'ok' THEN se.se END AS se_time,
+  CASE WHEN st.fit_status = 'ok' THEN CASE WHEN se.b1 = 0 THEN 'Infinity'::DOUBLE ELSE se.se / abs(se.b1) END END AS rse_time,
+  CASE WHEN st.fit_status = 'ok' THEN {_erfc_sql("(abs(se.b1) / (se.se * sqrt(2)))")} END AS p_value_time,
+  st.fit_status
+FROM status st LEFT JOIN se ON {" AND ".join(f"se.{c} = st.{c}" for c in keys)}
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, as_date, shift_months
 from termtrends.operators import model, quality
+from termtrends.operators.counts import TERM_TRIALS_SQL
 from termtrends.operators.runs import WINDOW_COLUMNS, new_runs, pending_windows, window_bounds
 from termtrends.plans.warehouse import Warehouse
 from termtrends.session import cut_lineage
@@ -164,3 +165,25 @@ def stored_fits(warehouse: Warehouse) -> DataFrame:
         return warehouse.spark.createDataFrame([], model_result_schema())
     joined = outputs.join(own_runs.select("model_run_id", *WINDOW_COLUMNS), "model_run_id")
     return joined.select(*RESULT_COLUMNS)
+
+
+def rolling_trend_fits_sql(first=dt.date(2024, 7, 1), last=dt.date(2025, 7, 1),
+                           horizon_months: int = DEFAULT_HORIZON_MONTHS,
+                           min_frequency: int = model.DEFAULT_MIN_FREQUENCY) -> str:
+    """Reference SQL for ``rolling_trend_fits`` (DuckDB, over the tables as views)."""
+    ends = ", ".join(f"(DATE '{d}')" for d in month_starts(first, last)) or "(NULL::DATE)"
+    inputs = f"""
+SELECT t.publication, CAST(w.e - to_months({int(horizon_months)}) AS DATE) AS min_publication_date,
+       w.e AS max_publication_date, t.headline_term,
+       CAST(date_diff('day', CAST(w.e - to_months({int(horizon_months)}) AS DATE), t.publication_date) AS INTEGER) AS cum_time_elapsed,
+       t.successes, t.failures
+FROM ({TERM_TRIALS_SQL}) t JOIN (VALUES {ends}) AS w(e)
+  ON t.publication_date BETWEEN CAST(w.e - to_months({int(horizon_months)}) AS DATE) AND w.e
+WHERE t.headline_term_frequency >= {int(min_frequency)} AND t.headline_term <> ''
+"""
+    keys = ("publication", "min_publication_date", "max_publication_date", "headline_term")
+    return f"""
+SELECT publication, min_publication_date, max_publication_date, headline_term,
+       coef_intercept, coef_time, se_time, rse_time, p_value_time
+FROM ({model.fit_trends_sql(inputs, keys)}) WHERE fit_status = 'ok'
+"""

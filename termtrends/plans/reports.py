@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, as_date, shift_months
 from termtrends.functions.text import MONTH_NAMES
 from termtrends.operators import model
+from termtrends.operators.counts import TERM_TRIALS_SQL
 from termtrends.operators.topics import DEFAULT_MAX_RSE, DEFAULT_TOP_N
 from termtrends.session import bounded_broadcast, cut_lineage
 
@@ -54,3 +55,29 @@ def growing_terms_report(trials: DataFrame, as_at, **kw) -> DataFrame:
 
 def shrinking_terms_report(trials: DataFrame, as_at, **kw) -> DataFrame:
     return terms_report(trials, as_at, "shrinking", **kw)
+
+
+def terms_report_sql(
+    as_at,
+    direction: str = "growing",
+    horizon_months: int = DEFAULT_HORIZON_MONTHS,
+    n: int = DEFAULT_TOP_N,
+    min_frequency: int = model.DEFAULT_MIN_FREQUENCY,
+    max_rse: float = DEFAULT_MAX_RSE,
+) -> str:
+    """Reference SQL for ``terms_report`` (DuckDB, over the tables as views)."""
+    end = as_date(as_at)
+    start = shift_months(end, -int(horizon_months))
+    order = "DESC" if direction == "growing" else "ASC"
+    months = ", ".join(f"'{m}'" for m in MONTH_NAMES)
+    fits = model.fit_trends_sql(model.model_window_sql(start, end, min_frequency))
+    return f"""
+WITH f AS ({fits}),
+kept AS (
+  SELECT publication, headline_term, coef_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY publication ORDER BY coef_time {order}, headline_term) AS rk
+    FROM f WHERE fit_status = 'ok' AND rse_time < {float(max_rse)} AND headline_term NOT IN ({months}))
+  WHERE rk <= {int(n)})
+SELECT t.publication, t.headline_term, t.publication_date, k.coef_time, t.p_estimate AS relative_frequency
+FROM ({TERM_TRIALS_SQL}) t JOIN kept k ON k.publication = t.publication AND k.headline_term = t.headline_term
+"""

@@ -127,3 +127,14 @@ def test_fits_split_by_window_key(spark):
     two = df.withColumn("w", F.lit(1)).unionByName(inputs(spark, {"rise": SERIES["fall"]}).withColumn("w", F.lit(2)))
     rows = {r["w"]: r for r in model.fit_trends(two, ["w", "publication", "headline_term"]).collect()}
     assert rows[1]["coef_time"] > 0 > rows[2]["coef_time"]
+
+
+def test_fits_match_reference_sql_on_many_terms(spark, small_root):
+    from termtrends.plans.pipeline import Sources
+
+    from .conftest import compare_with_sql
+
+    inputs = model.model_window(Sources(spark, small_root).trials(), "2024-01-01", "2024-10-31", 10)
+    fits = model.fit_trends(inputs)
+    assert fits.count() > 50
+    compare_with_sql(fits, small_root, model.fit_trends_sql(model.model_window_sql("2024-01-01", "2024-10-31", 10)), rel=1e-6)
