@@ -1,6 +1,5 @@
 """Streams end in the same tables as the batch jobs, and restart without loss or duplicates."""
 
-import datetime as dt
 
 from termtrends.operators.articles import present_articles, staged_versions
 from termtrends.plans.pipeline import Sources, counts_of

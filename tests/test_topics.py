@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from termtrends.operators import runs, topics
 from termtrends.schemas import MODEL_OUTPUTS, MODEL_RUNS
