@@ -57,6 +57,23 @@ def latest_per_url(raw_articles: DataFrame) -> DataFrame:
     )
 
 
+def latest_with_first_load(raw_articles: DataFrame) -> DataFrame:
+    """``latest_per_url`` plus ``_first_load``: the earliest load time of the URL."""
+    best = raw_articles.groupBy("publication", "url").agg(
+        F.min(version_rank(raw_articles)).alias("v"), F.min("_etl_loaded_at_date").alias("_first_load")
+    )
+    return best.select(
+        "publication",
+        "url",
+        F.col("v.k4").alias("headline"),
+        F.col("v.publication_date").alias("publication_date"),
+        F.col("v.k6").alias("author"),
+        F.col("v.k8").alias("news_desk"),
+        F.col("v._etl_loaded_at_date").alias("_etl_loaded_at_date"),
+        "_first_load",
+    )
+
+
 def drop_null_headlines(latest: DataFrame) -> DataFrame:
     """Drop winners without a headline. Runs after the version is chosen."""
     return latest.where(F.col("headline").isNotNull() & (F.col("headline") != ""))

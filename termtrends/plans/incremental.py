@@ -26,17 +26,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termtrends import schemas
-from termtrends.operators.articles import RAW_COLUMNS, drop_null_headlines, latest_per_url, present_articles
+from termtrends.operators.articles import RAW_COLUMNS, drop_null_headlines, latest_with_first_load, present_articles
 from termtrends.operators.counts import daily_term_counts, daily_totals, term_totals
 from termtrends.operators.terms import clean_terms
-from termtrends.plans.warehouse import Warehouse, load_key, with_month, with_term_bucket, with_url_bucket
+from termtrends.plans.warehouse import HOME_FIELD, Warehouse, load_key, month_number, with_month, with_term_bucket
 from termtrends.session import cut_lineage
 
 DAY_KEYS = ("publication", "publication_date")
+HOMED_VERSIONS = T.StructType(schemas.RAW_ARTICLES.fields + [HOME_FIELD])
 TERM_KEYS = ("publication", "headline_term")
 URL_KEYS = ("publication", "url")
 
 
+def _null_safe_join_keep(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Left join on null-safe key equality, keeping the right side's non-key columns."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    extra = [right[c] for c in right.columns if c not in keys]
+    return left.join(right, cond, "left").select(left["*"], *extra)
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
     cond = None
     for k in keys:
@@ -68,13 +79,19 @@ class ChangePlan:
         return self.read("complete", T.StructType([T.StructField("ok", T.BooleanType())])) is not None
 
     def store(self, new_rows: DataFrame) -> None:
-        versions = self.wh.or_empty(self.wh.versions(), schemas.RAW_ARTICLES)
+        versions = self.wh.or_empty(self.wh.versions_with_home(), HOMED_VERSIONS)
         keys = new_rows.select(*URL_KEYS).distinct()
         # Stored once: the pre-merge versions feed the winners, the days and the terms.
-        old = cut_lineage(_null_safe_join(versions, keys, URL_KEYS, "left_semi").select(*RAW_COLUMNS))
-        winners = latest_per_url(old.unionByName(new_rows.select(*RAW_COLUMNS)))
-        winners.write.mode("overwrite").parquet(self._path("winners"))
-        winners = self.wh.spark.read.schema(schemas.RAW_ARTICLES).parquet(self._path("winners"))
+        old_homed = cut_lineage(_null_safe_join(versions, keys, URL_KEYS, "left_semi"))
+        old = old_homed.select(*RAW_COLUMNS)
+        latest = latest_with_first_load(old.unionByName(new_rows.select(*RAW_COLUMNS)))
+        # A URL keeps its home partition; a new URL lives under the month it was first loaded.
+        homes = old_homed.select(*URL_KEYS, F.col("_home").alias("_old_home"))
+        winners = _null_safe_join_keep(latest, homes, URL_KEYS).withColumn(
+            "_home", F.coalesce(F.col("_old_home"), month_number(F.col("_first_load")))
+        )
+        winners.select(*RAW_COLUMNS, "_home").write.mode("overwrite").parquet(self._path("winners"))
+        winners = self.winners().select(*RAW_COLUMNS)
 
         touched = present_articles(drop_null_headlines(old)).unionByName(present_articles(drop_null_headlines(winners)))
         touched.select(*DAY_KEYS).distinct().write.mode("overwrite").parquet(self._path("days"))
@@ -83,7 +100,7 @@ class ChangePlan:
         self.wh.spark.createDataFrame([(True,)], "ok boolean").write.mode("overwrite").parquet(self._path("complete"))
 
     def winners(self) -> DataFrame:
-        return self.read("winners", schemas.RAW_ARTICLES)
+        return self.read("winners", HOMED_VERSIONS)
 
     def days(self) -> DataFrame:
         return self.read("days", T.StructType([schemas.DAILY_TOTALS["publication"], schemas.DAILY_TOTALS["publication_date"]]))
@@ -109,10 +126,11 @@ def _replace_groups(current: DataFrame, fresh: DataFrame, keys, partition: str)
 
 
 def merge_versions(warehouse: Warehouse, plan: ChangePlan) -> DataFrame:
-    winners = with_url_bucket(plan.winners())
-    current = with_url_bucket(warehouse.or_empty(warehouse.versions(), schemas.RAW_ARTICLES))
-    merged = cut_lineage(_replace_groups(current, winners, URL_KEYS, "_bucket"))
-    warehouse.write_partitions(merged, "versions", "_bucket")
+    """Rewrite only the home partitions of the URLs this load touched."""
+    winners = plan.winners()
+    current = warehouse.or_empty(warehouse.versions_with_home(), HOMED_VERSIONS)
+    merged = cut_lineage(_replace_groups(current, winners, URL_KEYS, "_home"))
+    warehouse.write_partitions(merged, "versions", "_home")
     return warehouse.versions()
 
 

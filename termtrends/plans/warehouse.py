@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termtrends import schemas
-from termtrends.operators.articles import latest_per_url
+from termtrends.operators.articles import latest_with_first_load
 from termtrends.operators.quality import DataQualityError
 from termtrends.plans.pipeline import Marts, counts_of
 from termtrends.sources import archives
@@ -33,24 +33,28 @@ from termtrends.sources.stopwords import stop_words as trimmed_stop_words
 from termtrends.sources.tables import read_table
 
 LOAD_KEY_FORMAT = "%Y%m%dT%H%M%S%f"
-BUCKETS = 16  # hash buckets of the versions and term-total tables; raise with the data
+BUCKETS = 16  # hash buckets of the term-total table; raise with the vocabulary
 MONTH_FIELD = T.StructField("_month", T.IntegerType())
+HOME_FIELD = T.StructField("_home", T.IntegerType())
 LOAD_FIELD = T.StructField("_load", T.StringType())
 BUCKET_FIELD = T.StructField("_bucket", T.IntegerType())
 
 
+def month_number(day) -> F.Column:
+    """yyyymm of a date or timestamp, 0 for null."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)).cast("int")
+
+
 def with_month(df: DataFrame) -> DataFrame:
     """Partition column: yyyymm of the day, 0 for the null day."""
-    day = F.col("publication_date")
-    return df.withColumn("_month", F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)).cast("int"))
+    return df.withColumn("_month", month_number(F.col("publication_date")))
 
 
 def with_term_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     return df.withColumn("_bucket", F.pmod(F.xxhash64("publication", "headline_term"), F.lit(buckets)).cast("int"))
 
 
-def with_url_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    return df.withColumn("_bucket", F.pmod(F.xxhash64("publication", "url"), F.lit(buckets)).cast("int"))
+
 OUTPUT_SCHEMA = T.StructType(schemas.MODEL_OUTPUTS.fields + [T.StructField("se_time", T.DoubleType(), True)])
 
 
@@ -136,7 +140,11 @@ class Warehouse:
 
     def versions(self) -> DataFrame | None:
         """The winning version of every (publication, url), headline or not."""
-        return self._read_partitioned("versions", schemas.RAW_ARTICLES, BUCKET_FIELD)
+        return self._read_partitioned("versions", schemas.RAW_ARTICLES, HOME_FIELD)
+
+    def versions_with_home(self) -> DataFrame | None:
+        """Stored versions with ``_home``: the partition (yyyymm of first load) a URL lives in."""
+        return self._read("versions", T.StructType(schemas.RAW_ARTICLES.fields + [HOME_FIELD]))
 
     def empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
@@ -173,9 +181,10 @@ class Warehouse:
         return stored
 
     def rebuild_versions(self) -> DataFrame:
-        """Store the winning version of every URL of the raw history."""
-        latest = latest_per_url(self.raw_history())
-        self.write_partitions(with_url_bucket(latest), "versions", "_bucket", dynamic=False)
+        """Store the winning version of every URL of the raw history, under its home month."""
+        latest = latest_with_first_load(self.raw_history())
+        homed = latest.withColumn("_home", month_number(F.col("_first_load"))).drop("_first_load")
+        self.write_partitions(homed, "versions", "_home", dynamic=False)
         return self.versions()
 
     # --- ingest ---------------------------------------------------------------------

@@ -138,3 +138,24 @@ def test_rolling_fits_equal_single_windows(spark, small_root):
     a = {(r["publication"], r["headline_term"]): r["coef_time"] for r in window.collect()}
     b = {(r["publication"], r["headline_term"]): r["coef_time"] for r in one.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) <= 1e-9 * max(1.0, abs(b[k])) for k in a)
+
+
+def test_merge_rewrites_only_home_partitions_of_touched_urls(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    spark.createDataFrame([("the",)], "stop_word string").write.parquet(wh.path("stop_list"))
+    def row(url, day, load):
+        return ("P", f"Headline {url}", dt.datetime(2024, day[0], day[1], 9), "A", "D", url, load)
+    july = [row(f"u{i}", (7, 1 + i), dt.datetime(2024, 8, 1)) for i in range(5)]
+    incremental.merge_rows(wh, spark.createDataFrame(july, RAW_ARTICLES), "load-1")
+    home = tmp_path / "wh" / "versions" / "_home=202408"
+    before = {p.name: p.stat().st_mtime_ns for p in home.iterdir()}
+    august = [row(f"v{i}", (8, 1 + i), dt.datetime(2024, 9, 1)) for i in range(3)]
+    incremental.merge_rows(wh, spark.createDataFrame(august, RAW_ARTICLES), "load-2")
+    assert {p.name: p.stat().st_mtime_ns for p in home.iterdir()} == before
+    homes = sorted(p.name for p in (tmp_path / "wh" / "versions").iterdir() if p.name.startswith("_home="))
+    assert homes == ["_home=202408", "_home=202409"]
+    revised = [("P", "Headline u1 revised", dt.datetime(2024, 8, 20, 9), "A", "D", "u1", dt.datetime(2024, 9, 2))]
+    incremental.merge_rows(wh, spark.createDataFrame(revised, RAW_ARTICLES), "load-3")
+    stored = {r["url"]: r for r in wh.versions_with_home().collect()}
+    assert stored["u1"]["_home"] == 202408 and stored["u1"]["headline"] == "Headline u1 revised"
+    assert wh.versions().count() == 8
