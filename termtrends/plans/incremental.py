@@ -2,17 +2,19 @@
 
 A newer version of a URL can move its terms to another day, even in an earlier
 month, so a merge must retract the old version's terms as well as add the new ones.
-Every step reads only a change plan stored for the load plus tables written by
-earlier steps, and overwrites only the partitions it touches, so rerunning a stopped
-merge gives the same tables:
+The work is proportional to the load and the partitions it touches, not to the
+history:
 
 1. the load's raw rows are appended under their own ``_load`` partition;
-2. the change plan (new winning versions, affected days, affected terms) is computed
-   from the state before the merge and stored once;
-3. stored versions: winners are the least of stored and new versions per URL;
-4. counts of every affected (publication, day) are recomputed from stored versions;
-5. daily totals of affected days and term totals of affected terms are recomputed
-   from the counts.
+2. the change plan is computed from the state before the merge and stored once: the
+   stored versions the load replaces (found by a key-column scan, then read only from
+   their home partitions) and the winning versions;
+3. stored versions: winners replace their keys in their home partitions;
+4. the signed term counts of winners minus replaced versions are added to the count
+   marts, partition by partition, each partition recording the loads it has applied.
+
+Every step reads only the stored plan and tables written by earlier steps, so
+rerunning a stopped merge gives the same tables.
 """
 
 from __future__ import annotations
@@ -27,43 +29,48 @@ from pyspark.sql import types as T
 
 from termtrends import schemas
 from termtrends.operators.articles import RAW_COLUMNS, drop_null_headlines, latest_with_first_load, present_articles
-from termtrends.operators.counts import daily_term_counts, daily_totals, term_totals
+from termtrends.operators.counts import COUNT_KEYS, flag_stop_words
 from termtrends.operators.terms import clean_terms
 from termtrends.plans.warehouse import HOME_FIELD, Warehouse, load_key, month_number, with_month, with_term_bucket
 from termtrends.session import cut_lineage
 
 DAY_KEYS = ("publication", "publication_date")
-HOMED_VERSIONS = T.StructType(schemas.RAW_ARTICLES.fields + [HOME_FIELD])
 TERM_KEYS = ("publication", "headline_term")
 URL_KEYS = ("publication", "url")
+HOMED_VERSIONS = T.StructType(schemas.RAW_ARTICLES.fields + [HOME_FIELD])
+# Publication value of the zero-count rows that record which loads a partition has applied.
+MARKER_PREFIX = "\u0000applied:"
 
 
-def _null_safe_join_keep(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    """Left join on null-safe key equality, keeping the right side's non-key columns."""
+def _null_safe_condition(left: DataFrame, right: DataFrame, keys):
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
-    extra = [right[c] for c in right.columns if c not in keys]
-    return left.join(right, cond, "left").select(left["*"], *extra)
+    return cond
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    joined = left.join(right, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined
-    return joined.select(left["*"])
+    """Semi or anti join on null-safe key equality (null URLs form one group)."""
+    return left.join(right, _null_safe_condition(left, right, keys), how)
+
+
+def _null_safe_join_keep(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Left join on null-safe key equality, keeping the right side's non-key columns."""
+    extra = [right[c] for c in right.columns if c not in keys]
+    return left.join(right, _null_safe_condition(left, right, keys), "left").select(left["*"], *extra)
 
 
 class ChangePlan:
-    """What a load changes, stored under ``<warehouse>/staging/<load>/``."""
+    """What a load changes, stored once under ``<warehouse>/staging/<load>/``.
+
+    ``replaced`` holds the stored versions of the load's URLs before the merge and
+    ``winners`` the versions that win after it, each with its home partition.
+    """
 
     def __init__(self, warehouse: Warehouse, key: str):
         self.wh = warehouse
+        self.key = key
         self.folder = os.path.join(warehouse.root, "staging", key)
 
     def _path(self, name: str) -> str:
@@ -78,43 +85,106 @@ class ChangePlan:
     def stored(self) -> bool:
         return self.read("complete", T.StructType([T.StructField("ok", T.BooleanType())])) is not None
 
+    def _stored_versions_of(self, keys: DataFrame) -> DataFrame:
+        """Stored versions of ``keys``: a key-column scan finds their home partitions, and
+        only those partitions are read in full."""
+        versions = self.wh.versions_with_home()
+        if versions is None:
+            return self.wh.empty(HOMED_VERSIONS)
+        located = _null_safe_join(versions.select(*URL_KEYS, "_home"), keys, URL_KEYS, "left_semi")
+        homes = [r[0] for r in located.select("_home").distinct().collect()]  # at most one per month
+        return _null_safe_join(versions.where(F.col("_home").isin(homes)), keys, URL_KEYS, "left_semi")
+
     def store(self, new_rows: DataFrame) -> None:
-        versions = self.wh.or_empty(self.wh.versions_with_home(), HOMED_VERSIONS)
         keys = new_rows.select(*URL_KEYS).distinct()
-        # Stored once: the pre-merge versions feed the winners, the days and the terms.
-        old_homed = cut_lineage(_null_safe_join(versions, keys, URL_KEYS, "left_semi"))
-        old = old_homed.select(*RAW_COLUMNS)
-        latest = latest_with_first_load(old.unionByName(new_rows.select(*RAW_COLUMNS)))
+        replaced = cut_lineage(self._stored_versions_of(keys))
+        latest = latest_with_first_load(replaced.select(*RAW_COLUMNS).unionByName(new_rows.select(*RAW_COLUMNS)))
         # A URL keeps its home partition; a new URL lives under the month it was first loaded.
-        homes = old_homed.select(*URL_KEYS, F.col("_home").alias("_old_home"))
+        homes = replaced.select(*URL_KEYS, F.col("_home").alias("_old_home"))
         winners = _null_safe_join_keep(latest, homes, URL_KEYS).withColumn(
             "_home", F.coalesce(F.col("_old_home"), month_number(F.col("_first_load")))
         )
         winners.select(*RAW_COLUMNS, "_home").write.mode("overwrite").parquet(self._path("winners"))
-        winners = self.winners().select(*RAW_COLUMNS)
-
-        touched = present_articles(drop_null_headlines(old)).unionByName(present_articles(drop_null_headlines(winners)))
-        touched.select(*DAY_KEYS).distinct().write.mode("overwrite").parquet(self._path("days"))
-        terms = clean_terms(touched).select(*TERM_KEYS).distinct()
-        terms.write.mode("overwrite").parquet(self._path("terms"))
+        replaced.write.mode("overwrite").parquet(self._path("replaced"))
         self.wh.spark.createDataFrame([(True,)], "ok boolean").write.mode("overwrite").parquet(self._path("complete"))
 
     def winners(self) -> DataFrame:
         return self.read("winners", HOMED_VERSIONS)
 
-    def days(self) -> DataFrame:
-        return self.read("days", T.StructType([schemas.DAILY_TOTALS["publication"], schemas.DAILY_TOTALS["publication_date"]]))
-
-    def terms(self) -> DataFrame:
-        return self.read("terms", T.StructType([schemas.TERM_TOTALS["publication"], schemas.TERM_TOTALS["headline_term"]]))
-
-
-def _with_markers(rows: DataFrame, parts: DataFrame, partition: str, measure: str) -> DataFrame:
-    """Add one zero-measure row per touched partition, so a partition emptied by the
-    merge is still overwritten (readers drop rows whose measure is 0)."""
-    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name not in (partition, measure)]
-    markers = parts.select(*others, F.lit(0).cast(rows.schema[measure].dataType).alias(measure), F.col(partition))
-    return rows.unionByName(markers)
+    def replaced(self) -> DataFrame:
+        return self.read("replaced", HOMED_VERSIONS)
+
+    def count_delta(self, stop: DataFrame) -> DataFrame:
+        """Signed change of every (publication, day, term) count, with its stop flag."""
+
+        def signed(versions: DataFrame, sign: int) -> DataFrame:
+            terms = clean_terms(present_articles(drop_null_headlines(versions.select(*RAW_COLUMNS))))
+            return terms.withColumn("_sign", F.lit(sign))
+
+        changes = signed(self.winners(), 1).unionByName(signed(self.replaced(), -1))
+        delta = changes.groupBy(*COUNT_KEYS).agg(F.sum("_sign").alias("frequency")).where(F.col("frequency") != 0)
+        return flag_stop_words(delta, stop)
+
+
+def _marker_name(key: str) -> str:
+    return f"{MARKER_PREFIX}{key}"
+
+
+def _apply_delta(
+    warehouse: Warehouse,
+    name: str,
+    current: DataFrame | None,
+    delta: DataFrame,
+    keys,
+    measure: str,
+    partition: str,
+    key: str,
+    carried=(),
+) -> None:
+    """Add ``delta`` to the partitions it touches, once per load.
+
+    Each rewritten partition keeps a zero-measure marker row per applied load (the
+    marker's publication names the load); a partition that already has this load's
+    marker is left alone, so rerunning a stopped merge applies the load exactly once.
+    Groups whose measure drops to 0 disappear.
+    """
+    touched = delta.select(partition).distinct()
+    if current is None:
+        current = warehouse.empty(delta.schema)
+    in_touched = current.join(F.broadcast(touched), partition, "left_semi")
+    is_marker = F.col(measure) == 0
+    done = in_touched.where(is_marker & (F.col("publication") == _marker_name(key))).select(partition).distinct()
+    pending = touched.join(done, partition, "left_anti")
+    rows = in_touched.join(F.broadcast(pending), partition, "left_semi")
+    markers = rows.where(is_marker)
+    # Fresh names on each side: both descend from ``pending``.
+    data = rows.where(~is_marker).select(*[F.col(c).alias(f"_d_{c}") for c in rows.columns])
+    change = delta.join(F.broadcast(pending), partition, "left_semi")
+    change = change.select(*[F.col(c).alias(f"_c_{c}") for c in change.columns])
+    cond = None
+    for k in list(keys) + [partition]:
+        c = F.col(f"_d_{k}").eqNullSafe(F.col(f"_c_{k}"))
+        cond = c if cond is None else cond & c
+    total = F.coalesce(F.col(f"_d_{measure}"), F.lit(0)) + F.coalesce(F.col(f"_c_{measure}"), F.lit(0))
+    merged = data.join(change, cond, "full_outer").select(
+        *[F.coalesce(F.col(f"_d_{k}"), F.col(f"_c_{k}")).alias(k) for k in keys],
+        *[F.coalesce(F.col(f"_d_{c}"), F.col(f"_c_{c}")).alias(c) for c in carried],
+        total.cast("long").alias(measure),
+        F.coalesce(F.col(f"_d_{partition}"), F.col(f"_c_{partition}")).alias(partition),
+    ).where(F.col(measure) > 0)
+    columns = merged.columns
+    blank = {f.name: F.lit(None).cast(f.dataType) for f in merged.schema.fields}
+    new_marker = pending.select(
+        *[
+            F.lit(_marker_name(key)).alias(c) if c == "publication"
+            else F.lit(0).cast("long").alias(c) if c == measure
+            else F.col(c) if c == partition
+            else blank[c].alias(c)
+            for c in columns
+        ]
+    )
+    out = merged.unionByName(markers.select(*columns)).unionByName(new_marker)
+    warehouse.write_partitions(cut_lineage(out), name, partition)
 
 
 def _replace_groups(current: DataFrame, fresh: DataFrame, keys, partition: str) -> DataFrame:
@@ -135,36 +205,22 @@ def merge_versions(warehouse: Warehouse, plan: ChangePlan) -> DataFrame:
 
 
 def merge_counts(warehouse: Warehouse, plan: ChangePlan) -> None:
-    days = plan.days()
-    # Every stored article of an affected day, counted afresh.
-    day_articles = present_articles(drop_null_headlines(warehouse.versions()))
-    affected = _null_safe_join(day_articles, days, DAY_KEYS, "left_semi")
-    fresh_counts = with_month(daily_term_counts(clean_terms(affected), warehouse.stop_words()))
-    # Groups of an affected day that lost every occurrence must disappear: replace by day.
-    month_of_days = with_month(days)
-    parts = fresh_counts.select("_month").unionByName(month_of_days.select("_month")).distinct()
-    current = with_month(warehouse.or_empty(warehouse.counts(), schemas.DAILY_TERM_COUNTS))
-    current = current.join(F.broadcast(parts), "_month", "left_semi")
-    kept = _null_safe_join(current, days, DAY_KEYS, "left_anti")
-    merged = cut_lineage(_with_markers(kept.unionByName(fresh_counts), parts, "_month", "frequency"))
-    warehouse.write_partitions(merged, "daily_term_counts", "_month")
-
-    counts = warehouse.counts()
-    fresh_days = with_month(daily_totals(_null_safe_join(counts, days, DAY_KEYS, "left_semi")))
-    current_days = with_month(warehouse.or_empty(warehouse.totals_by_day(), schemas.DAILY_TOTALS))
-    current_days = current_days.join(F.broadcast(parts), "_month", "left_semi")
-    kept_days = _null_safe_join(current_days, days, DAY_KEYS, "left_anti")
-    merged_days = _with_markers(kept_days.unionByName(fresh_days), parts, "_month", "total_frequency")
-    warehouse.write_partitions(cut_lineage(merged_days), "daily_totals", "_month")
-
-    terms = plan.terms()
-    fresh_terms = with_term_bucket(term_totals(counts.join(terms, list(TERM_KEYS), "left_semi")))
-    buckets = with_term_bucket(terms).select("_bucket").distinct()
-    current_terms = with_term_bucket(warehouse.or_empty(warehouse.totals_by_term(), schemas.TERM_TOTALS))
-    current_terms = current_terms.join(F.broadcast(buckets), "_bucket", "left_semi")
-    kept_terms = current_terms.join(terms, list(TERM_KEYS), "left_anti")
-    merged_terms = _with_markers(kept_terms.unionByName(fresh_terms), buckets, "_bucket", "total_frequency")
-    warehouse.write_partitions(cut_lineage(merged_terms), "term_totals", "_bucket")
+    """Apply the load's signed count changes to the three count marts."""
+    delta = cut_lineage(plan.count_delta(warehouse.stop_words()))
+    _apply_delta(
+        warehouse, "daily_term_counts", warehouse.raw_counts(), with_month(delta),
+        list(COUNT_KEYS), "frequency", "_month", plan.key, carried=["stop_word"],
+    )
+    by_day = delta.groupBy(*DAY_KEYS).agg(F.sum("frequency").alias("total_frequency"))
+    _apply_delta(
+        warehouse, "daily_totals", warehouse.raw_totals_by_day(), with_month(by_day),
+        list(DAY_KEYS), "total_frequency", "_month", plan.key,
+    )
+    by_term = delta.groupBy(*TERM_KEYS).agg(F.sum("frequency").alias("total_frequency"))
+    _apply_delta(
+        warehouse, "term_totals", warehouse.raw_totals_by_term(), with_term_bucket(by_term),
+        list(TERM_KEYS), "total_frequency", "_bucket", plan.key,
+    )
 
 
 def prepare(warehouse: Warehouse) -> None:

@@ -129,6 +129,16 @@ class Warehouse:
         # Rows with a zero measure only mark a partition that a merge emptied.
         return None if df is None else df.where(F.col(measure) > 0)
 
+    def raw_counts(self) -> DataFrame | None:
+        """Stored counts with their month partition and merge markers."""
+        return self._read("daily_term_counts", T.StructType(schemas.DAILY_TERM_COUNTS.fields + [MONTH_FIELD]))
+
+    def raw_totals_by_day(self) -> DataFrame | None:
+        return self._read("daily_totals", T.StructType(schemas.DAILY_TOTALS.fields + [MONTH_FIELD]))
+
+    def raw_totals_by_term(self) -> DataFrame | None:
+        return self._read("term_totals", T.StructType(schemas.TERM_TOTALS.fields + [BUCKET_FIELD]))
+
     def counts(self) -> DataFrame | None:
         return self._read_counted("daily_term_counts", schemas.DAILY_TERM_COUNTS, MONTH_FIELD, "frequency")
 
