@@ -45,9 +45,14 @@ def iso_offset(pub_date: Column) -> Column:
     return F.concat(F.substring(pub_date, 1, 19), normalized)
 
 
+def wall_clock_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal, built from text so no session time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, as a long."""
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", wall_clock_literal(dt.datetime(1970, 1, 1)), ts)
 
 
 def months_before(day: Column, months: Column) -> Column:

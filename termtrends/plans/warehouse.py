@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termtrends import schemas
+from termtrends.functions.dates import wall_clock_literal
 from termtrends.operators.articles import latest_with_first_load
 from termtrends.operators.quality import DataQualityError
 from termtrends.plans.pipeline import Marts, counts_of
@@ -214,7 +215,7 @@ class Warehouse:
         if loaded_at is None:
             stamp = F.greatest(F.localtimestamp(), F.col("_landed"))
         else:
-            stamp = F.lit(loaded_at).cast("timestamp_ntz")
+            stamp = wall_clock_literal(loaded_at)
         accepted = accepted.withColumn("_etl_loaded_at_date", stamp).drop("_landed")
         rejects = archives.archive_rejects(chosen)
         key = key or load_key(loaded_at)

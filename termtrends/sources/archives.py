@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termtrends.functions.dates import iso_offset, wall_clock
+from termtrends.functions.dates import iso_offset, wall_clock, wall_clock_literal
 from termtrends.functions.text import null_if_empty, strip_byline
 from termtrends.schemas import ARCHIVE_FILE
 
@@ -137,7 +137,7 @@ def select_periods(archive_docs: DataFrame, periods: Iterable[tuple[int, int]] |
 
 def with_load_time(records: DataFrame, loaded_at) -> DataFrame:
     """Stamp raw article rows with their load time."""
-    stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None else F.localtimestamp()
+    stamp = wall_clock_literal(loaded_at) if loaded_at is not None else F.localtimestamp()
     return records.withColumn("_etl_loaded_at_date", stamp)
 
 

@@ -100,3 +100,16 @@ def test_stop_words_trimmed_and_distinct(spark):
     assert sorted(r[0] for r in stop_words(raw).collect()) == ["May", "its", "ours", "whom"]
     defaults = {r[0] for r in default_stop_words(spark).collect()}
     assert {"its", "dont", "were"} <= defaults and not {"can", "will", "just"} & defaults
+
+
+def test_load_time_is_wall_clock_in_any_session_zone(spark, odd_root):
+    docs = spark.read.parquet(os.path.join(odd_root, "archive_docs.parquet"))
+    loaded = dt.datetime(2025, 7, 1, 0, 0, 0)
+    try:
+        for zone in ("America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            accepted, _ = archives.ingest_rows(docs, loaded)
+            stamps = {r[0] for r in accepted.select("_etl_loaded_at_date").distinct().collect()}
+            assert stamps == {loaded}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
