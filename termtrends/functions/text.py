@@ -24,10 +24,23 @@ def has_digit(token: Column) -> Column:
     return token.rlike("[0-9]")
 
 
+def strip_possessives(token: Column) -> Column:
+    """Remove every curly apostrophe followed by a lower-case s, anywhere in the token."""
+    return F.replace(token, F.lit(CURLY_POSSESSIVE), F.lit(""))
+
+
+def strip_specials(token: Column) -> Column:
+    """Delete every character that is not an ASCII letter or digit (nothing is split)."""
+    return F.regexp_replace(token, "[^A-Za-z0-9]", "")
+
+
+def lowercase_terms(token: Column) -> Column:
+    return F.lower(token)
+
+
 def clean_term(token: Column) -> Column:
     """Remove curly possessives, then every non-alphanumeric ASCII character, then lower-case."""
-    without_possessive = F.replace(token, F.lit(CURLY_POSSESSIVE), F.lit(""))
-    return F.lower(F.regexp_replace(without_possessive, "[^A-Za-z0-9]", ""))
+    return lowercase_terms(strip_specials(strip_possessives(token)))
 
 
 def strip_byline(byline: Column, prefix_only: bool = False) -> Column:

@@ -79,6 +79,16 @@ def drop_null_headlines(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("headline").isNotNull() & (F.col("headline") != ""))
 
 
+def tag_publication(df: DataFrame, name: str) -> DataFrame:
+    """Add the outlet label that keys every mart."""
+    return df.withColumn("publication", F.lit(name))
+
+
+def publication_day(df: DataFrame, column: str = "publication_date") -> DataFrame:
+    """Truncate the wall-clock timestamp to its calendar day (null stays null)."""
+    return df.withColumn(column, F.to_date(column))
+
+
 def fill_unknown(df: DataFrame) -> DataFrame:
     return df.withColumn("author", F.coalesce("author", F.lit(UNKNOWN))).withColumn(
         "news_desk", F.coalesce("news_desk", F.lit(UNKNOWN))
@@ -92,13 +102,8 @@ def staged_versions(raw_articles: DataFrame) -> DataFrame:
 
 def present_articles(staged: DataFrame) -> DataFrame:
     """Day grain and 'Unknown' fill: the staged article columns without an id."""
-    return fill_unknown(staged).select(
-        "publication",
-        "url",
-        "headline",
-        F.to_date("publication_date").alias("publication_date"),
-        "author",
-        "news_desk",
+    return publication_day(fill_unknown(staged)).select(
+        "publication", "url", "headline", "publication_date", "author", "news_desk"
     )
 
 

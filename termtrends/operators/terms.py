@@ -23,9 +23,20 @@ def raw_tokens(articles: DataFrame) -> DataFrame:
     )
 
 
+def drop_missing_tokens(tokens: DataFrame, drop_empty: bool = False) -> DataFrame:
+    """Drop null tokens; empty tokens stay unless ``drop_empty`` (they count as trials)."""
+    kept = tokens.where(F.col("token").isNotNull())
+    return kept.where(F.col("token") != "") if drop_empty else kept
+
+
+def drop_numeric_tokens(tokens: DataFrame) -> DataFrame:
+    """Drop every token that holds an ASCII digit."""
+    return tokens.where(~has_digit(F.col("token")))
+
+
 def clean_tokens(tokens: DataFrame) -> DataFrame:
     """Drop tokens with an ASCII digit; strip curly possessives and non-ASCII-alphanumerics; lower-case."""
-    return tokens.where(~has_digit(F.col("token"))).select(
+    return drop_numeric_tokens(drop_missing_tokens(tokens)).select(
         "publication", "publication_date", clean_term(F.col("token")).alias("headline_term")
     )
 

@@ -26,12 +26,20 @@ OUTPUT_COLUMNS = (
 )
 
 
+def exclude_terms(outputs: DataFrame, terms: Sequence[str] = MONTH_NAMES) -> DataFrame:
+    """Remove outputs whose term equals a listed term exactly (case-sensitive)."""
+    return outputs.where(~F.col("headline_term").isin(list(terms))) if terms else outputs
+
+
 def reliable_fits(outputs: DataFrame, max_rse: float = DEFAULT_MAX_RSE, excluded: Sequence[str] = MONTH_NAMES) -> DataFrame:
     """Outputs with rse_time strictly below ``max_rse`` (NaN and infinity fail), month names out."""
-    keep = (F.col("rse_time") < F.lit(float(max_rse))) & ~F.isnan("rse_time")
-    if excluded:
-        keep = keep & ~F.col("headline_term").isin(list(excluded))
-    return outputs.where(keep)
+    precise = outputs.where((F.col("rse_time") < F.lit(float(max_rse))) & ~F.isnan("rse_time"))
+    return exclude_terms(precise, excluded)
+
+
+def sort_series(series: DataFrame) -> DataFrame:
+    """Present a share series by term, then day."""
+    return series.orderBy("headline_term", "publication_date")
 
 
 def _slope_order(direction: str):

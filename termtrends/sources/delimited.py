@@ -52,6 +52,13 @@ def load_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     )
 
 
+def append_delimited(spark: SparkSession, path: str, schema: T.StructType, target: str, sep: str = "|") -> DataFrame:
+    """Bulk-append a staged delimited file to a Parquet table; return the appended rows."""
+    rows = load_delimited(spark, path, schema, sep)
+    rows.write.mode("append").parquet(target)
+    return rows
+
+
 def round_trip(df: DataFrame, columns: Sequence[str], path: str, sep: str = "|") -> DataFrame:
     """Write ``df`` as delimited text to a new folder and read it back with the same schema."""
     schema = T.StructType([df.schema[c] for c in columns])

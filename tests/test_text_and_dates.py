@@ -99,3 +99,17 @@ def test_month_shift_clamps_to_month_end(spark):
     assert shift_months(dt.date(2025, 1, 1), -6) == dt.date(2024, 7, 1)
     row = spark.sql("SELECT add_months(DATE'2024-08-31', -6) AS d").first()
     assert row["d"] == dt.date(2024, 2, 29)
+
+
+def test_token_filters_and_cleaning_steps(spark):
+    from termtrends.functions.text import lowercase_terms, strip_possessives, strip_specials
+    from termtrends.operators.terms import drop_missing_tokens, drop_numeric_tokens
+
+    tokens = spark.createDataFrame([(None,), ("",), ("Covid-19",), ("Mayor’s",)], "token string")
+    assert drop_missing_tokens(tokens).count() == 3
+    assert drop_missing_tokens(tokens, drop_empty=True).count() == 2
+    assert [r[0] for r in drop_numeric_tokens(drop_missing_tokens(tokens)).collect()] == ["", "Mayor’s"]
+    row = tokens.where("token = 'Mayor’s'").select(
+        strip_possessives(F.col("token")).alias("a"), strip_specials(F.col("token")).alias("b"),
+        lowercase_terms(F.col("token")).alias("c")).first()
+    assert (row["a"], row["b"], row["c"]) == ("Mayor", "Mayors", "mayor’s")
