@@ -74,12 +74,12 @@ def stream_daily_term_counts(spark: SparkSession, versions_folder: str, warehous
 
 
 def stream_window_requests(spark: SparkSession, requests_folder: str, warehouse: Warehouse, trials: DataFrame,
-                           checkpoint: str, max_files: int = 64) -> DataFrame:
+                           checkpoint: str, max_files: int = 64, min_frequency: int = 50) -> DataFrame:
     """Fit each newly requested window that has no run; outputs first, then the run row."""
     requests = _stream(spark, requests_folder, schemas.WINDOW_REQUESTS, max_files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        modeling.backfill_trend_models(warehouse, trials, batch)
+        modeling.backfill_trend_models(warehouse, trials, batch, min_frequency)
 
     run_available(requests.writeStream.foreachBatch(apply), checkpoint)
     return modeling.stored_fits(warehouse)

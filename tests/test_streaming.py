@@ -51,3 +51,65 @@ def test_replayed_batch_does_not_duplicate(spark, odd_root):
     incremental.merge_rows(wh, batch, jobs.batch_key(0))
     assert rows(wh.counts()) == first
     assert rows(wh.counts()) == rows(counts_of(batch, src.stop_words))
+
+
+def test_stream_ingest_equals_batch_flatten_and_restarts(spark, tmp_path):
+    import json
+    import os
+
+    from termtrends.sources import archives
+
+    landing = tmp_path / "landing"
+    # Made-up archive documents for the test; the third has no offset, the fourth no time.
+    docs = [
+        {"headline": {"main": "Storm Nears"}, "pub_date": "2024-09-01T23:25:54-0500", "byline": {"original": "By Ada"},
+         "news_desk": "Metro", "web_url": "https://x.example/1"},
+        {"headline": {"main": "Storm Nears"}, "pub_date": "2024-09-01T23:25:54-0500", "byline": {"original": "By Ada"},
+         "news_desk": "Metro", "web_url": "https://x.example/1"},
+        {"headline": {"main": "Late"}, "pub_date": "2024-09-02T10:00:00", "web_url": "https://x.example/2"},
+        {"headline": {"main": "Undated"}, "web_url": "https://x.example/3"},
+    ]
+    for month, landed in ((9, "20241001T000000"), (10, "20241101T000000"), (11, "20241201T000000")):
+        folder = landing / "publication=Ledger" / "archive_year=2024" / f"archive_month={month}" / f"landed={landed}"
+        os.makedirs(folder)
+        (folder / "a.json").write_text(json.dumps({"response": {"docs": docs}}))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    checkpoint = str(tmp_path / "ckpt")
+    got = jobs.stream_ingest_archives(spark, str(landing), wh, checkpoint, max_files=1)
+    batch = archives.scan_archives(spark, str(landing))
+    expected = archives.flatten_archives(batch)
+    assert rows(got.drop("_etl_loaded_at_date")) == rows(expected)
+    assert got.where("_etl_loaded_at_date IS NULL").count() == 0
+    assert rows(wh.quarantine().drop("reason")) == rows(archives.archive_rejects(batch).drop("reason"))
+    again = jobs.stream_ingest_archives(spark, str(landing), wh, checkpoint, max_files=1)
+    assert again.count() == got.count() == 6
+
+
+def test_stream_window_requests_equals_backfill(spark, small_root):
+    from termtrends.plans import modeling
+    from termtrends.plans.pipeline import Marts
+
+    src = Sources(spark, small_root)
+    trials = Marts.of(src.counts()).trials
+    folder = scratch_path(spark, "requests")
+    src.requests.repartitionByRange(3, "requested_at").write.parquet(folder)
+    streamed_wh = Warehouse(spark, scratch_path(spark, "stream-wh"), base_root=small_root)
+    streamed = jobs.stream_window_requests(spark, folder, streamed_wh, trials, scratch_path(spark, "ckpt"), 1, 5)
+    batch_wh = Warehouse(spark, scratch_path(spark, "batch-wh"), base_root=small_root)
+    batch = modeling.backfill_trend_models(batch_wh, trials, src.requests, 5)
+    assert batch.count() > 0
+    assert rows(streamed) == rows(batch)
+    assert rows(streamed_wh.own_runs().drop("created_at")) == rows(batch_wh.own_runs().drop("created_at"))
+
+
+def test_register_runs_once(spark, small_root):
+    from termtrends.plans import queries as q
+
+    wh = q.scratch_warehouse(spark, small_root)
+    added = q.register_runs(spark, small_root, wh)
+    pending = q.pending_windows(spark, small_root).count()
+    assert added.count() == pending
+    ids = {r["model_run_id"] for r in added.collect()}
+    assert len(ids) == pending and not ids & {r[0] for r in Sources(spark, small_root).runs.select("model_run_id").collect()}
+    assert q.register_runs(spark, small_root, wh).count() == 0
+    assert wh.runs().groupBy("publication", "min_publication_date", "max_publication_date").count().where("count > 1").count() == 0
