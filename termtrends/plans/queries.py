@@ -8,6 +8,7 @@ Jobs over stored runs use the end date shared by most stored runs (latest on tie
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -249,16 +250,30 @@ def check_lengths(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    src = Sources(spark, root)
-    staged = articles.stage_articles(src.raw_articles)
-    day_articles = articles_of(src.raw_articles)
-    marts = src.marts()
+@dataclass
+class BuiltRelations:
+    """The staged relations the data tests inspect, built once from the raw history."""
+
+    staged: DataFrame
+    day_articles: DataFrame
+    marts: Marts
+
+    @classmethod
+    def of(cls, src: Sources) -> "BuiltRelations":
+        staged = articles.stage_articles(src.raw_articles)
+        day_articles = cut_lineage(articles_of(src.raw_articles))
+        counts_ = cut_lineage(counts.daily_term_counts(terms.clean_terms(day_articles), src.stop_words))
+        return cls(staged, day_articles, Marts.of(counts_))
+
+
+def check_not_null(spark: SparkSession, root: str, built: BuiltRelations | None = None) -> DataFrame:
+    built = built or BuiltRelations.of(Sources(spark, root))
+    marts = built.marts
     return quality.union_all(
         [
-            quality.null_checks(staged, "stage_articles", ["headline_id", "publication_date", "url"]),
-            quality.null_checks(terms.raw_tokens(day_articles), "raw_tokens", ["publication_date"]),
-            quality.null_checks(terms.clean_terms(day_articles), "clean_terms", ["publication_date"]),
+            quality.null_checks(built.staged, "stage_articles", ["headline_id", "publication_date", "url"]),
+            quality.null_checks(terms.raw_tokens(built.day_articles), "raw_tokens", ["publication_date"]),
+            quality.null_checks(terms.clean_terms(built.day_articles), "clean_terms", ["publication_date"]),
             quality.null_checks(
                 marts.counts, "daily_term_counts", ["publication", "headline_term", "stop_word", "publication_date"]
             ),
@@ -269,10 +284,10 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def check_unique(spark: SparkSession, root: str) -> DataFrame:
+def check_unique(spark: SparkSession, root: str, built: BuiltRelations | None = None) -> DataFrame:
     src = Sources(spark, root)
-    staged = articles.stage_articles(src.raw_articles)
-    marts = src.marts()
+    built = built or BuiltRelations.of(src)
+    staged, marts = built.staged, built.marts
     return quality.union_all(
         [
             quality.duplicate_keys(staged, "stage_articles", ["headline_id"]),
@@ -288,10 +303,11 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_test_suite(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Every declared data test in one report; strict mode raises after reporting."""
+    built = BuiltRelations.of(Sources(spark, root))
     report = quality.union_all(
         [
-            check_not_null(spark, root),
-            check_unique(spark, root),
+            check_not_null(spark, root, built),
+            check_unique(spark, root, built),
             check_lengths(spark, root),
             check_run_references(spark, root),
             check_model_outputs(spark, root),
