@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of input tables: each takes (spark, root) -> DataFrame.
 
-``root`` holds the tables as ``<name>.parquet``. Parameters default to the reference
-report window: the six months to 2025-01-01 and outlet ``DEFAULT_PUBLICATION``.
+``root`` holds the tables as ``<name>.parquet``. Parameters default to a six-month
+report window ending on 2025-01-01 and to outlet ``DEFAULT_PUBLICATION``.
 Jobs over stored runs use the end date shared by most stored runs (latest on ties).
 """
 
