@@ -228,7 +228,7 @@ def prepare(warehouse: Warehouse) -> None:
     if warehouse.versions() is None:
         warehouse.rebuild_versions()
     if warehouse.counts() is None:
-        warehouse.rebuild_marts()
+        warehouse.rebuild_marts(from_versions=True)
 
 
 def merge_rows(warehouse: Warehouse, new_rows: DataFrame, key: str, update_marts: bool = True) -> ChangePlan:

@@ -26,7 +26,9 @@ from pyspark.sql import types as T
 
 from termtrends import schemas
 from termtrends.functions.dates import wall_clock_literal
-from termtrends.operators.articles import latest_with_first_load
+from termtrends.operators.articles import drop_null_headlines, latest_with_first_load, present_articles
+from termtrends.operators.counts import daily_term_counts
+from termtrends.operators.terms import clean_terms
 from termtrends.operators.quality import DataQualityError
 from termtrends.plans.pipeline import Marts, counts_of
 from termtrends.sources import archives
@@ -181,9 +183,17 @@ class Warehouse:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
 
-    def rebuild_marts(self) -> DataFrame:
-        """Rebuild the three count marts in full from all raw history; return the counts."""
-        counts = counts_of(self.raw_history(), self.stop_words())
+    def rebuild_marts(self, from_versions: bool = False) -> DataFrame:
+        """Rebuild the three count marts in full from all raw history; return the counts.
+
+        With ``from_versions`` the stored winning versions are counted instead of
+        choosing them again from the raw history (same result, one shuffle less).
+        """
+        if from_versions:
+            articles = present_articles(drop_null_headlines(self.versions()))
+            counts = daily_term_counts(clean_terms(articles), self.stop_words())
+        else:
+            counts = counts_of(self.raw_history(), self.stop_words())
         self.write_partitions(with_month(counts), "daily_term_counts", "_month", dynamic=False)
         stored = self.counts()
         built = Marts.of(stored)
