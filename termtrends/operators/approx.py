@@ -28,10 +28,14 @@ MG_EPSILON = 0.001
 
 
 def approx_vocabulary_size(terms: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct non-empty terms per outlet and dated day, stop words included."""
-    dated = terms.where(F.col("publication_date").isNotNull() & (F.col("headline_term") != ""))
+    """Estimated distinct non-empty terms per outlet and dated day, stop words included.
+
+    Every dated day with any term gets a row; a day whose only term is the empty one
+    estimates 0 (the sketch skips nulls).
+    """
+    dated = terms.where(F.col("publication_date").isNotNull())
     sketches = dated.groupBy("publication", "publication_date").agg(
-        F.hll_sketch_agg("headline_term", lg_k).alias("_sketch")
+        F.hll_sketch_agg(F.nullif(F.col("headline_term"), F.lit("")), lg_k).alias("_sketch")
     )
     return sketches.select(
         "publication", "publication_date", F.hll_sketch_estimate("_sketch").cast("long").alias("distinct_terms")

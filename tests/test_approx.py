@@ -12,8 +12,8 @@ def _terms(spark, root):
 
 def test_vocabulary_size_within_bounds(spark, small_root):
     t = _terms(spark, small_root)
-    exact = t.where("publication_date IS NOT NULL AND headline_term != ''").groupBy("publication", "publication_date").agg(
-        F.countDistinct("headline_term").alias("exact"))
+    exact = t.where("publication_date IS NOT NULL").groupBy("publication", "publication_date").agg(
+        F.countDistinct(F.nullif(F.col("headline_term"), F.lit(""))).alias("exact"))
     joined = approx.approx_vocabulary_size(t).join(exact, ["publication", "publication_date"], "full")
     bad = joined.where(
         F.col("exact").isNull() | F.col("distinct_terms").isNull()
@@ -97,3 +97,14 @@ def test_summary_reduction_keeps_k_counters():
     reduced = approx._reduce_summary(summary, 2)
     got = {(r.publication, r.headline_term): r.count for r in reduced.itertuples()}
     assert got == {("P", "a"): 2, ("Q", "f"): 4}
+
+
+def test_vocabulary_size_keeps_days_with_only_the_empty_term(spark):
+    import datetime as dt
+
+    t = spark.createDataFrame(
+        [("P", dt.date(2024, 7, 1), ""), ("P", dt.date(2024, 7, 2), "a"), ("P", dt.date(2024, 7, 2), ""), ("P", None, "b")],
+        "publication string, publication_date date, headline_term string",
+    )
+    got = {r["publication_date"]: r["distinct_terms"] for r in approx.approx_vocabulary_size(t).collect()}
+    assert got == {dt.date(2024, 7, 1): 0, dt.date(2024, 7, 2): 1}
