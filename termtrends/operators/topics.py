@@ -209,3 +209,35 @@ SELECT t.publication, t.headline_term, p.popularity_rank, t.publication_date, t.
 FROM ({TERM_TRIALS_SQL}) t JOIN ({popular_sql}) p ON p.publication = t.publication AND p.headline_term = t.headline_term
 ORDER BY t.publication, p.popularity_rank, t.publication_date
 """
+
+
+def term_lifecycle(trials: DataFrame, min_frequency: int = 50) -> DataFrame:
+    """First and last day, active days and peak daily share of each frequent non-empty term.
+
+    The peak day is the earliest day with the highest share. Grouping by (outlet, term)
+    reuses the partitioning of the trials' all-time-frequency window.
+    """
+    frequent = trials.where((F.col("headline_term_frequency") >= min_frequency) & (F.col("headline_term") != ""))
+    peak = F.min(F.struct((-F.col("p_estimate")).alias("neg_share"), F.col("publication_date").alias("day")))
+    grouped = frequent.groupBy("publication", "headline_term").agg(
+        F.min("publication_date").alias("first_day"),
+        F.max("publication_date").alias("last_day"),
+        F.count(F.lit(1)).cast("long").alias("active_days"),
+        F.max("headline_term_frequency").alias("total_frequency"),
+        peak.alias("_peak"),
+    )
+    return grouped.select(
+        "publication", "headline_term", "first_day", "last_day", "active_days", "total_frequency",
+        (-F.col("_peak.neg_share")).alias("peak_share"), F.col("_peak.day").alias("peak_day"),
+    )
+
+
+def term_lifecycle_sql(min_frequency: int = 50) -> str:
+    return f"""
+SELECT publication, headline_term, min(publication_date) AS first_day, max(publication_date) AS last_day,
+       CAST(count(*) AS BIGINT) AS active_days, max(headline_term_frequency) AS total_frequency,
+       max(p_estimate) AS peak_share, arg_min(publication_date, (-p_estimate, publication_date)) AS peak_day
+FROM ({TERM_TRIALS_SQL})
+WHERE headline_term_frequency >= {int(min_frequency)} AND headline_term <> ''
+GROUP BY publication, headline_term
+"""

@@ -476,3 +476,8 @@ WAREHOUSE_TEST_SUITE_SQL = "\nUNION ALL\n".join(
         quality.CHECK_MODEL_OUTPUTS_SQL,
     )
 )
+
+
+def term_lifecycle(spark: SparkSession, root: str, min_frequency: int = model.DEFAULT_MIN_FREQUENCY) -> DataFrame:
+    """First and last day, active days and peak daily share of each frequent term per outlet."""
+    return topics.term_lifecycle(Sources(spark, root).trials(), min_frequency)

@@ -30,3 +30,23 @@ def test_popular_series_matches_sql(spark, odd_root):
 
     got = q.popular_topics_series(spark, odd_root, "2024-01-01", "2024-12-31", 3)
     compare_with_sql(got, odd_root, topics.popular_series_sql(counts.popular_topics_sql("2024-01-01", "2024-12-31", 3)))
+
+
+def test_term_lifecycle_peaks_and_bounds(spark):
+    rows = [
+        ("P", "a", dt.date(2024, 7, 1), 1, 9, 10, 0.1, 60),
+        ("P", "a", dt.date(2024, 7, 3), 5, 5, 10, 0.5, 60),
+        ("P", "a", dt.date(2024, 7, 2), 5, 5, 10, 0.5, 60),
+        ("P", "rare", dt.date(2024, 7, 2), 1, 9, 10, 0.1, 3),
+        ("P", "", dt.date(2024, 7, 2), 1, 9, 10, 0.1, 99),
+    ]
+    trials = spark.createDataFrame(rows, "publication string, headline_term string, publication_date date, successes long, failures long, trials long, p_estimate double, headline_term_frequency long")
+    got = topics.term_lifecycle(trials, 50).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["first_day"], r["last_day"], r["active_days"], r["peak_share"], r["peak_day"]) == (
+        dt.date(2024, 7, 1), dt.date(2024, 7, 3), 3, 0.5, dt.date(2024, 7, 2))
+
+
+def test_term_lifecycle_matches_sql(spark, small_root):
+    compare_with_sql(q.term_lifecycle(spark, small_root, 10), small_root, topics.term_lifecycle_sql(10))
