@@ -74,13 +74,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per application).
+    """Make this package importable by Python workers in local mode (once per application).
 
     Stages that run Python (``mapInPandas``) unpickle functions by module reference,
-    so the workers need the package; it is zipped and distributed with ``addPyFile``.
+    so the workers need the package. In local mode it is zipped and added with
+    ``addPyFile``; on a cluster ship it with the application (``--py-files`` or an
+    installed wheel), as no machine-local folder is used there.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     import zipfile
 
