@@ -25,6 +25,7 @@ HLL_LG_K = 14  # relative standard error about 0.8%; exact for small sets
 CMS_EPSILON = 0.001
 CMS_DELTA = 0.001
 MG_EPSILON = 0.001
+SKETCH_BROADCAST_CELLS = 1_000_000
 
 
 def approx_vocabulary_size(terms: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -67,7 +68,8 @@ def approx_term_totals(terms: DataFrame, epsilon: float = CMS_EPSILON, delta: fl
         F.count(F.lit(1)).alias("_cell")
     )
     present = _cms_cells(occurrences.distinct(), width, depth)
-    probed = present.join(sketch, ["publication", "_row", "_bucket"], "inner")
+    # The sketch has width x depth cells per outlet; broadcast it while a count proves it small.
+    probed = present.join(bounded_broadcast(sketch, SKETCH_BROADCAST_CELLS), ["publication", "_row", "_bucket"], "inner")
     return probed.groupBy("publication", "headline_term").agg(F.min("_cell").cast("long").alias("estimated_frequency"))
 
 
