@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -228,7 +229,8 @@ class Warehouse:
             stamp = wall_clock_literal(loaded_at)
         accepted = accepted.withColumn("_etl_loaded_at_date", stamp).drop("_landed")
         rejects = archives.archive_rejects(chosen)
-        key = key or load_key(loaded_at)
+        if key is None:
+            key = load_key(loaded_at) if loaded_at is not None else f"load-{uuid.uuid4().hex}"
         if strict:
             n_bad = rejects.count()
             if n_bad:
