@@ -236,7 +236,15 @@ class Warehouse:
             if n_bad:
                 raise DataQualityError(f"{n_bad} archive documents have no valid publication time")
         self._write_load(rejects, "quarantine", key)
-        self._write_load(accepted.select(*schemas.RAW_ARTICLES.fieldNames()), "raw_articles", key)
+        return self.append_raw(accepted, key)
+
+    def append_raw(self, records: DataFrame, key: str) -> DataFrame:
+        """Append raw article rows (already stamped with their load time) as load ``key``.
+
+        Rerunning the same key replaces its rows; a new key adds rows, so loading a month
+        twice duplicates raw rows (and, by design, no count). Returns the stored rows.
+        """
+        self._write_load(records.select(*schemas.RAW_ARTICLES.fieldNames()), "raw_articles", key)
         return self.load_rows(key)
 
     def load_rows(self, key: str) -> DataFrame:

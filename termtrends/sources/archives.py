@@ -30,15 +30,15 @@ LANDED_FORMAT = "yyyyMMdd'T'HHmmss"
 LANDED_FILE = T.StructType(ARCHIVE_FILE.fields + PARTITIONS.fields)
 
 
-def scan_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Read every landed file below ``root`` into ``archive_docs`` rows.
+def scan_archives(spark: SparkSession, root: str, periods: Iterable[tuple[int, int]] | None = None) -> DataFrame:
+    """Read the landed files below ``root`` (those of ``periods``, default all) into ``archive_docs`` rows.
 
-    Files sit in ``publication=P/archive_year=Y/archive_month=M/landed=yyyyMMddTHHmmss/``.
-    Each file is one JSON document (``multiLine``), so a file is one task; parallelism
-    comes from the number of outlets and months.
+    Files sit in ``publication=P/archive_year=Y/archive_month=M/landed=yyyyMMddTHHmmss/``,
+    so choosing periods prunes whole folders. Each file is one JSON document
+    (``multiLine``), so a file is one task; parallelism comes from outlets and months.
     """
     files = spark.read.schema(LANDED_FILE).option("multiLine", "true").option("mode", "FAILFAST").json(root)
-    return archive_docs_of(files)
+    return archive_docs_of(select_periods(files, periods))
 
 
 def archive_docs_of(files: DataFrame) -> DataFrame:

@@ -113,3 +113,20 @@ def test_load_time_is_wall_clock_in_any_session_zone(spark, odd_root):
             assert stamps == {loaded}
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_scan_prunes_to_chosen_periods(spark, tmp_path):
+    # Made-up documents for the test.
+    doc = {"headline": {"main": "A"}, "pub_date": "2024-09-01T10:00:00+0000", "web_url": "https://x.example/1"}
+    _write_archive(str(tmp_path), "Ledger", 2024, 9, "20241001T000000", [doc])
+    _write_archive(str(tmp_path), "Ledger", 2024, 10, "20241101T000000", [doc, doc])
+    import contextlib
+    import io
+
+    chosen = archives.scan_archives(spark, str(tmp_path), periods=[(2024, 10)])
+    assert chosen.count() == 2
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        chosen.explain()
+    plan = text.getvalue()
+    assert "PartitionFilters: [" in plan and "archive_month" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
