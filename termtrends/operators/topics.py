@@ -128,9 +128,7 @@ def shrinking_topics(outputs, runs, trials, as_at, n=DEFAULT_TOP_N, max_rse=DEFA
 def term_series(trials: DataFrame, publication: str, terms: Sequence[str]) -> DataFrame:
     """Daily share of the listed terms of one outlet over all history, by term then day."""
     rows = trials.where((F.col("publication") == publication) & F.col("headline_term").isin(sorted(set(terms))))
-    return rows.select(
-        "headline_term", "publication_date", F.col("p_estimate").alias("relative_frequency")
-    ).orderBy("headline_term", "publication_date")
+    return sort_series(rows.select("headline_term", "publication_date", F.col("p_estimate").alias("relative_frequency")))
 
 
 _MONTHS_SQL = ", ".join(f"'{m}'" for m in MONTH_NAMES)
