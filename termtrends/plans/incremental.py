@@ -9,7 +9,8 @@ history:
 2. the change plan is computed from the state before the merge and stored once: the
    stored versions the load replaces (found by a key-column scan, then read only from
    their home partitions) and the winning versions;
-3. stored versions: winners replace their keys in their home partitions;
+3. stored versions: winners replace their keys in their home partitions (outlet slot and month
+   of first load);
 4. the signed term counts of winners minus replaced versions are added to the count
    marts, partition by partition, each partition recording the loads it has applied.
 
@@ -31,7 +32,7 @@ from termtrends import schemas
 from termtrends.operators.articles import RAW_COLUMNS, drop_null_headlines, latest_with_first_load, present_articles
 from termtrends.operators.counts import COUNT_KEYS, flag_stop_words
 from termtrends.operators.terms import clean_terms
-from termtrends.plans.warehouse import HOME_FIELD, Warehouse, load_key, month_number, with_month, with_term_bucket
+from termtrends.plans.warehouse import HOME_FIELD, Warehouse, load_key, outlet_month, with_month, with_term_bucket
 from termtrends.session import cut_lineage
 
 DAY_KEYS = ("publication", "publication_date")
@@ -92,17 +93,17 @@ class ChangePlan:
         if versions is None:
             return self.wh.empty(HOMED_VERSIONS)
         located = _null_safe_join(versions.select(*URL_KEYS, "_home"), keys, URL_KEYS, "left_semi")
-        homes = [r[0] for r in located.select("_home").distinct().collect()]  # at most one per month
+        homes = [r[0] for r in located.select("_home").distinct().collect()]  # at most one per outlet slot and month
         return _null_safe_join(versions.where(F.col("_home").isin(homes)), keys, URL_KEYS, "left_semi")
 
     def store(self, new_rows: DataFrame) -> None:
         keys = new_rows.select(*URL_KEYS).distinct()
         replaced = cut_lineage(self._stored_versions_of(keys))
         latest = latest_with_first_load(replaced.select(*RAW_COLUMNS).unionByName(new_rows.select(*RAW_COLUMNS)))
-        # A URL keeps its home partition; a new URL lives under the month it was first loaded.
+        # A URL keeps its home partition; a new URL lives under its outlet slot and first-load month.
         homes = replaced.select(*URL_KEYS, F.col("_home").alias("_old_home"))
         winners = _null_safe_join_keep(latest, homes, URL_KEYS).withColumn(
-            "_home", F.coalesce(F.col("_old_home"), month_number(F.col("_first_load")))
+            "_home", F.coalesce(F.col("_old_home"), outlet_month(F.col("_first_load")))
         )
         winners.select(*RAW_COLUMNS, "_home").write.mode("overwrite").parquet(self._path("winners"))
         replaced.write.mode("overwrite").parquet(self._path("replaced"))

@@ -37,25 +37,39 @@ from termtrends.sources.stopwords import stop_words as trimmed_stop_words
 from termtrends.sources.tables import read_table
 
 LOAD_KEY_FORMAT = "%Y%m%dT%H%M%S%f"
-BUCKETS = 16  # hash buckets of the term-total table; raise with the vocabulary
+BUCKETS = 16  # hash buckets of the term-total table per outlet slot; raise with the vocabulary
+OUTLET_SLOTS = 64  # outlet hash slots, the outer level of every partition value
 MONTH_FIELD = T.StructField("_month", T.IntegerType())
 HOME_FIELD = T.StructField("_home", T.IntegerType())
 LOAD_FIELD = T.StructField("_load", T.StringType())
 BUCKET_FIELD = T.StructField("_bucket", T.IntegerType())
 
 
+def outlet_slot() -> F.Column:
+    """Hash slot of the outlet: the outer level of every partition value, so a load of one
+    outlet rewrites only that outlet's partitions."""
+    return F.pmod(F.xxhash64("publication"), F.lit(OUTLET_SLOTS)).cast("int")
+
+
 def month_number(day) -> F.Column:
     """yyyymm of a date or timestamp, 0 for null."""
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)).cast("int")
 
 
+def outlet_month(day) -> F.Column:
+    """Partition value: outlet slot * 1,000,000 + yyyymm (0 for the null day)."""
+    return (outlet_slot() * 1_000_000 + month_number(day)).cast("int")
+
+
 def with_month(df: DataFrame) -> DataFrame:
-    """Partition column: yyyymm of the day, 0 for the null day."""
-    return df.withColumn("_month", month_number(F.col("publication_date")))
+    """Partition column ``_month``: the outlet slot and month of the day."""
+    return df.withColumn("_month", outlet_month(F.col("publication_date")))
 
 
 def with_term_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    return df.withColumn("_bucket", F.pmod(F.xxhash64("publication", "headline_term"), F.lit(buckets)).cast("int"))
+    """Partition column ``_bucket``: the outlet slot and a hash bucket of the term."""
+    term = F.pmod(F.xxhash64("publication", "headline_term"), F.lit(buckets))
+    return df.withColumn("_bucket", (outlet_slot() * 10_000 + term).cast("int"))
 
 
 
@@ -157,7 +171,7 @@ class Warehouse:
         return self._read_partitioned("versions", schemas.RAW_ARTICLES, HOME_FIELD)
 
     def versions_with_home(self) -> DataFrame | None:
-        """Stored versions with ``_home``: the partition (yyyymm of first load) a URL lives in."""
+        """Stored versions with ``_home``: the partition a URL lives in (outlet slot and month of first load)."""
         return self._read("versions", T.StructType(schemas.RAW_ARTICLES.fields + [HOME_FIELD]))
 
     def empty(self, schema: T.StructType) -> DataFrame:
@@ -205,7 +219,7 @@ class Warehouse:
     def rebuild_versions(self) -> DataFrame:
         """Store the winning version of every URL of the raw history, under its home month."""
         latest = latest_with_first_load(self.raw_history())
-        homed = latest.withColumn("_home", month_number(F.col("_first_load"))).drop("_first_load")
+        homed = latest.withColumn("_home", outlet_month(F.col("_first_load"))).drop("_first_load")
         self.write_partitions(homed, "versions", "_home", dynamic=False)
         return self.versions()
 
