@@ -32,7 +32,7 @@ from termtrends import schemas
 from termtrends.operators.articles import RAW_COLUMNS, drop_null_headlines, latest_with_first_load, present_articles
 from termtrends.operators.counts import COUNT_KEYS, flag_stop_words
 from termtrends.operators.terms import clean_terms
-from termtrends.plans.warehouse import HOME_FIELD, Warehouse, load_key, outlet_month, with_month, with_term_bucket
+from termtrends.plans.warehouse import HOME_FIELD, Warehouse, load_key
 from termtrends.session import cut_lineage
 
 DAY_KEYS = ("publication", "publication_date")
@@ -103,7 +103,7 @@ class ChangePlan:
         # A URL keeps its home partition; a new URL lives under its outlet slot and first-load month.
         homes = replaced.select(*URL_KEYS, F.col("_home").alias("_old_home"))
         winners = _null_safe_join_keep(latest, homes, URL_KEYS).withColumn(
-            "_home", F.coalesce(F.col("_old_home"), outlet_month(F.col("_first_load")))
+            "_home", F.coalesce(F.col("_old_home"), self.wh.home_of(F.col("_first_load")))
         )
         winners.select(*RAW_COLUMNS, "_home").write.mode("overwrite").parquet(self._path("winners"))
         replaced.write.mode("overwrite").parquet(self._path("replaced"))
@@ -209,17 +209,17 @@ def merge_counts(warehouse: Warehouse, plan: ChangePlan) -> None:
     """Apply the load's signed count changes to the three count marts."""
     delta = cut_lineage(plan.count_delta(warehouse.stop_words()))
     _apply_delta(
-        warehouse, "daily_term_counts", warehouse.raw_counts(), with_month(delta),
+        warehouse, "daily_term_counts", warehouse.raw_counts(), warehouse.with_month(delta),
         list(COUNT_KEYS), "frequency", "_month", plan.key, carried=["stop_word"],
     )
     by_day = delta.groupBy(*DAY_KEYS).agg(F.sum("frequency").alias("total_frequency"))
     _apply_delta(
-        warehouse, "daily_totals", warehouse.raw_totals_by_day(), with_month(by_day),
+        warehouse, "daily_totals", warehouse.raw_totals_by_day(), warehouse.with_month(by_day),
         list(DAY_KEYS), "total_frequency", "_month", plan.key,
     )
     by_term = delta.groupBy(*TERM_KEYS).agg(F.sum("frequency").alias("total_frequency"))
     _apply_delta(
-        warehouse, "term_totals", warehouse.raw_totals_by_term(), with_term_bucket(by_term),
+        warehouse, "term_totals", warehouse.raw_totals_by_term(), warehouse.with_term_bucket(by_term),
         list(TERM_KEYS), "total_frequency", "_bucket", plan.key,
     )
 

@@ -37,18 +37,22 @@ from termtrends.sources.stopwords import stop_words as trimmed_stop_words
 from termtrends.sources.tables import read_table
 
 LOAD_KEY_FORMAT = "%Y%m%dT%H%M%S%f"
-BUCKETS = 16  # hash buckets of the term-total table per outlet slot; raise with the vocabulary
-OUTLET_SLOTS = 64  # outlet hash slots, the outer level of every partition value
+# Partition granularity of a warehouse, to be sized to the data: outlet hash slots lead every
+# partition value (with many slots a load of one outlet rewrites only its own slot's
+# partitions), and term totals are hash-bucketed within a slot. The defaults suit small
+# warehouses; large ones raise both (for example 64 slots and 64 buckets).
+OUTLET_SLOTS = 1
+BUCKETS = 16
 MONTH_FIELD = T.StructField("_month", T.IntegerType())
 HOME_FIELD = T.StructField("_home", T.IntegerType())
 LOAD_FIELD = T.StructField("_load", T.StringType())
 BUCKET_FIELD = T.StructField("_bucket", T.IntegerType())
 
 
-def outlet_slot() -> F.Column:
+def outlet_slot(slots: int = OUTLET_SLOTS) -> F.Column:
     """Hash slot of the outlet: the outer level of every partition value, so a load of one
-    outlet rewrites only that outlet's partitions."""
-    return F.pmod(F.xxhash64("publication"), F.lit(OUTLET_SLOTS)).cast("int")
+    outlet rewrites only the partitions of its slot."""
+    return F.pmod(F.xxhash64("publication"), F.lit(slots)).cast("int")
 
 
 def month_number(day) -> F.Column:
@@ -56,20 +60,20 @@ def month_number(day) -> F.Column:
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)).cast("int")
 
 
-def outlet_month(day) -> F.Column:
+def outlet_month(day, slots: int = OUTLET_SLOTS) -> F.Column:
     """Partition value: outlet slot * 1,000,000 + yyyymm (0 for the null day)."""
-    return (outlet_slot() * 1_000_000 + month_number(day)).cast("int")
+    return (outlet_slot(slots) * 1_000_000 + month_number(day)).cast("int")
 
 
-def with_month(df: DataFrame) -> DataFrame:
+def with_month(df: DataFrame, slots: int = OUTLET_SLOTS) -> DataFrame:
     """Partition column ``_month``: the outlet slot and month of the day."""
-    return df.withColumn("_month", outlet_month(F.col("publication_date")))
+    return df.withColumn("_month", outlet_month(F.col("publication_date"), slots))
 
 
-def with_term_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def with_term_bucket(df: DataFrame, slots: int = OUTLET_SLOTS, buckets: int = BUCKETS) -> DataFrame:
     """Partition column ``_bucket``: the outlet slot and a hash bucket of the term."""
     term = F.pmod(F.xxhash64("publication", "headline_term"), F.lit(buckets))
-    return df.withColumn("_bucket", (outlet_slot() * 10_000 + term).cast("int"))
+    return df.withColumn("_bucket", (outlet_slot(slots) * 10_000 + term).cast("int"))
 
 
 
@@ -83,10 +87,22 @@ def load_key(loaded_at: dt.datetime) -> str:
 class Warehouse:
     """Tables of one warehouse folder, optionally layered over a base input folder."""
 
-    def __init__(self, spark: SparkSession, root: str, base_root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base_root: str | None = None,
+                 outlet_slots: int = OUTLET_SLOTS, term_buckets: int = BUCKETS):
         self.spark = spark
         self.root = root
         self.base_root = base_root
+        self.outlet_slots = outlet_slots
+        self.term_buckets = term_buckets
+
+    def with_month(self, df: DataFrame) -> DataFrame:
+        return with_month(df, self.outlet_slots)
+
+    def with_term_bucket(self, df: DataFrame) -> DataFrame:
+        return with_term_bucket(df, self.outlet_slots, self.term_buckets)
+
+    def home_of(self, first_load) -> F.Column:
+        return outlet_month(first_load, self.outlet_slots)
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -209,17 +225,17 @@ class Warehouse:
             counts = daily_term_counts(clean_terms(articles), self.stop_words())
         else:
             counts = counts_of(self.raw_history(), self.stop_words())
-        self.write_partitions(with_month(counts), "daily_term_counts", "_month", dynamic=False)
+        self.write_partitions(self.with_month(counts), "daily_term_counts", "_month", dynamic=False)
         stored = self.counts()
         built = Marts.of(stored)
-        self.write_partitions(with_month(built.totals_by_day), "daily_totals", "_month", dynamic=False)
-        self.write_partitions(with_term_bucket(built.totals_by_term), "term_totals", "_bucket", dynamic=False)
+        self.write_partitions(self.with_month(built.totals_by_day), "daily_totals", "_month", dynamic=False)
+        self.write_partitions(self.with_term_bucket(built.totals_by_term), "term_totals", "_bucket", dynamic=False)
         return stored
 
     def rebuild_versions(self) -> DataFrame:
         """Store the winning version of every URL of the raw history, under its home month."""
         latest = latest_with_first_load(self.raw_history())
-        homed = latest.withColumn("_home", outlet_month(F.col("_first_load"))).drop("_first_load")
+        homed = latest.withColumn("_home", self.home_of(F.col("_first_load"))).drop("_first_load")
         self.write_partitions(homed, "versions", "_home", dynamic=False)
         return self.versions()
 

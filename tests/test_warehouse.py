@@ -164,7 +164,7 @@ def test_merge_rewrites_only_home_partitions_of_touched_urls(spark, tmp_path):
 
 
 def test_load_of_one_outlet_leaves_other_outlets_partitions(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh = Warehouse(spark, str(tmp_path / "wh"), outlet_slots=64)
     spark.createDataFrame([("the",)], "stop_word string").write.parquet(wh.path("stop_list"))
     def row(pub, url, load):
         return (pub, f"Storm {url}", dt.datetime(2024, 7, 5, 9), "A", "D", url, load)
