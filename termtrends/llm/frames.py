@@ -49,6 +49,14 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def _with_fields(df: DataFrame, fields: str) -> tuple[list[str], StructType]:
+    names, schema = list(df.columns), StructType(list(df.schema.fields))
+    for field in StructType.fromDDL(fields).fields:
+        names.append(fresh_name(df, field.name))
+        schema = schema.add(names[-1], field.dataType, True)
+    return names, schema
+
+
 def map_texts(
     docs: DataFrame, text_col: str, make: Callable[[], Callable[[pa.RecordBatch, pa.Array], list]], fields: str
 ) -> DataFrame:
@@ -59,12 +67,7 @@ def map_texts(
     column whose name is taken gets underscores before it.
     """
     ship_package(docs.sparkSession)
-    added = StructType.fromDDL(fields)
-    names, schema = list(docs.columns), StructType(list(docs.schema.fields))
-    for field in added.fields:
-        name = fresh_name(docs, field.name)
-        names.append(name)
-        schema = schema.add(name, field.dataType, True)
+    names, schema = _with_fields(docs, fields)
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,3 +78,18 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays([*part.columns, *work(part, part.column(at))], names=names)
 
     return docs.mapInArrow(run, schema)
+
+
+def map_rows(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], list]], fields: str, rows: int = 500) -> DataFrame:
+    """``df`` with the columns ``fields`` computed from slices of ``rows`` rows."""
+    ship_package(df.sparkSession)
+    names, schema = _with_fields(df, fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = make()
+        for batch in batches:
+            for low in range(0, len(batch), rows):
+                part = batch.slice(low, rows)
+                yield pa.RecordBatch.from_arrays([*part.columns, *work(part)], names=names)
+
+    return df.mapInArrow(run, schema)
