@@ -9,8 +9,9 @@
 3. Pairs that meet are confirmed on their full shingle sets. First every class is compared
    with the class nearest to it among the least of its keys, then with the other least
    ones, then with every remaining class under a common key. Pairs that confirmed links
-   already connect are left out of each later step, so a large group of near copies costs
-   one comparison per class, not one per pair.
+   already connect are left out of each later step. In the last one, shingles that stand in
+   one connected group only bound what a class can share with others, which rules out
+   nearly all pairs of a large family of copies before they are formed.
 """
 
 from __future__ import annotations
@@ -115,12 +116,30 @@ def _pack(rows: pa.RecordBatch, texts: pa.Array) -> list:
     return [pa.array([pa.compress(t, "zstd", asbytes=True) for t in raw], pa.binary()), pa.array([len(t) for t in raw], pa.int64())]
 
 
+def _unpack(packed: pa.Array, sizes: pa.Array) -> pa.Array:
+    raw = [pa.decompress(p, n, "zstd", asbytes=True) if n else b"" for p, n in zip(packed.to_pylist(), sizes.to_pylist())]
+    return pa.array(raw, pa.large_binary()).cast(pa.large_string())
+
+
+def _list_shingles(size: int):
+    """The distinct shingles of compressed texts ``(node, component, packed, bytes)``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for low in range(0, len(whole), 256):
+                batch = whole.slice(low, 256)
+                hashes, bounds = _shingles(_unpack(batch.column("packed"), batch.column("bytes")), size)
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("component"), lists], names=["node", "component", "shingles"])
+
+    return run
+
+
 def _confirm(size: int, percent: int):
     """Keep the pairs whose full shingle sets are similar enough."""
 
     def texts(batch: pa.RecordBatch, side: str) -> pa.Array:
-        packed = zip(batch.column(f"packed_{side}").to_pylist(), batch.column(f"bytes_{side}").to_pylist())
-        return pa.array([pa.decompress(p, n, "zstd", asbytes=True) if n else b"" for p, n in packed], pa.large_binary()).cast(pa.large_string())
+        return _unpack(batch.column(f"packed_{side}"), batch.column(f"bytes_{side}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -206,8 +225,18 @@ def near_duplicate_groups(
     labelled = shared.select("key", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     open_keys = stored(labelled.join(mixed, "key"), "open-keys")
-    left, right = (open_keys.select("key", F.col("node").alias(s), F.col("component").alias(f"c_{s}")) for s in "ab")
-    rest = left.join(right, "key").where("c_a < c_b").select("a", "b").distinct()
+    members = open_keys.select("node", "component").distinct().join(texts.withColumnRenamed("id", "node"), "node")
+    shingles = members.mapInArrow(_list_shingles(shingle_words), "node long, component long, shingles array<long>")
+    shingles = shingles.select("node", "component", F.explode("shingles").alias("shingle"))
+    several = shingles.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    reach = shingles.join(several, "shingle").groupBy("node").agg(F.countDistinct("shingle").alias("reach"))
+    reach = reach.join(classes.select("node", "n_shingles"), "node").where(100 * F.col("reach") >= min_percent * F.col("n_shingles"))
+    open_keys = open_keys.join(stored(reach, "reach"), "node")
+    sides = {"node": "{}", "component": "c_{}", "reach": "reach_{}", "n_shingles": "n_{}"}
+    left, right = (open_keys.select("key", *(F.col(c).alias(name.format(s)) for c, name in sides.items())) for s in "ab")
+    most = F.least("reach_a", "reach_b")
+    possible = 100 * most >= min_percent * (F.col("n_a") + F.col("n_b") - most)
+    rest = left.join(right, "key").where((F.col("c_a") < F.col("c_b")) & possible).select("a", "b").distinct()
     rest = _near(rest, classes, min_percent).select("a", "b").join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
     last = stored(confirmed(rest), "links")
     edges = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(last).unionByName(same_id)
