@@ -18,8 +18,12 @@ import numpy as np
 
 OK, TOO_FEW_DAYS, NOT_CONVERGED = "ok", "too_few_days", "not_converged"
 
-MAX_ITER = 100
-TOL = 1e-12
+MAX_ITER = 200
+MAX_HALVINGS = 60
+# Largest change of any day's log-odds in one step; beyond it weights would vanish.
+MAX_CHANGE = 30.0
+# A Newton step this small leaves an error of about its square.
+TOL = 1e-9
 
 
 def _sums(seg, weights, n_seg):
@@ -83,37 +87,55 @@ def fit_series(t: np.ndarray, y: np.ndarray, f: np.ndarray, lengths: np.ndarray)
     centre = _sums(s, tt, k) / np.bincount(s, minlength=k)
     tc = tt - centre[s]
 
-    mu = (yy + 0.5) / (nn + 1.0)
-    eta = np.log(mu / (1.0 - mu))
-    b0 = np.zeros(k)
-    b1 = np.zeros(k)
+    def likelihood(b0, b1):
+        """Log-likelihood of every series; large values of ``eta`` do not overflow."""
+        eta = b0[s] + b1[s] * tc
+        return _sums(s, yy * eta - nn * np.logaddexp(0.0, eta), k)
+
+    def weighted_days(w):
+        """Total weight, weighted mean day and weighted spread around it, free of cancellation."""
+        total = _sums(s, w, k)
+        middle = _sums(s, w * tc, k) / total
+        return total, middle, _sums(s, w * (tc - middle[s]) ** 2, k)
+
+    # Newton steps from the flat line; a step that lowers the likelihood is halved until it
+    # does not, so every series with a finite maximum reaches it.
+    total_y, total_n = _sums(s, yy, k), _sums(s, nn, k)
+    b0, b1 = np.log(total_y / (total_n - total_y)), np.zeros(k)
+    best = likelihood(b0, b1)
     active = np.ones(k, dtype=bool)
     for _ in range(MAX_ITER):
-        w = nn * mu * (1.0 - mu)
-        r = w * eta + yy - nn * mu
-        s0, s1, s2 = _sums(s, w, k), _sums(s, w * tc, k), _sums(s, w * tc * tc, k)
-        r0, r1 = _sums(s, r, k), _sums(s, r * tc, k)
-        det = s0 * s2 - s1 * s1
+        mu = 1.0 / (1.0 + np.exp(-(b0[s] + b1[s] * tc)))
+        w, r = nn * mu * (1.0 - mu), yy - nn * mu
+        total, middle, spread = weighted_days(w)
         with np.errstate(divide="ignore", invalid="ignore"):
-            nb0 = (s2 * r0 - s1 * r1) / det
-            nb1 = (s0 * r1 - s1 * r0) / det
-        nb0 = np.where(active, nb0, b0)
-        nb1 = np.where(active, nb1, b1)
-        step = np.maximum(np.abs(nb0 - b0) / (1.0 + np.abs(nb0)), np.abs(nb1 - b1) / (1.0 + np.abs(nb1)))
-        b0, b1 = nb0, nb1
-        eta = b0[s] + b1[s] * tc
-        mu = 1.0 / (1.0 + np.exp(-eta))
+            d1 = np.where(active, _sums(s, r * (tc - middle[s]), k) / spread, 0.0)
+            d0 = np.where(active, _sums(s, r, k) / total, 0.0) - d1 * middle
+        reach = np.zeros(k)
+        np.maximum.at(reach, s, np.abs(d0[s] + d1[s] * tc))
+        within = MAX_CHANGE / np.maximum(reach, MAX_CHANGE)
+        d0, d1 = d0 * within, d1 * within
+        step = np.maximum(np.abs(d0) / (1.0 + np.abs(b0)), np.abs(d1) / (1.0 + np.abs(b1)))
+        slack = 1e-12 * np.abs(best)
+        for _ in range(MAX_HALVINGS):
+            reached = likelihood(b0 + d0, b1 + d1)
+            worse = active & ~(reached >= best - slack)
+            if not worse.any():
+                break
+            d0[worse] /= 2.0
+            d1[worse] /= 2.0
+        b0, b1, best = b0 + d0, b1 + d1, np.maximum(best, reached)
         active &= ~(step <= TOL)
         if not active.any():
             break
+    mu = 1.0 / (1.0 + np.exp(-(b0[s] + b1[s] * tc)))
 
     w = nn * mu * (1.0 - mu)
-    s0, s1, s2 = _sums(s, w, k), _sums(s, w * tc, k), _sums(s, w * tc * tc, k)
-    det = s0 * s2 - s1 * s1
+    _, _, spread = weighted_days(w)
     with np.errstate(divide="ignore", invalid="ignore"):
-        se = np.sqrt(s0 / det)
+        se = np.sqrt(1.0 / spread)
         rse = se / np.abs(b1)
-    finite = np.isfinite(b0) & np.isfinite(b1) & np.isfinite(se) & (det > 0) & ~active
+    finite = np.isfinite(b0) & np.isfinite(b1) & np.isfinite(se) & (spread > 0) & ~active
     intercept = b0 - b1 * centre
     z = np.abs(b1) / (se * math.sqrt(2.0))
     p = np.array([math.erfc(v) if np.isfinite(v) else np.nan for v in z])

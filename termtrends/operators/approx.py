@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termtrends.functions.dates import as_date
-from termtrends.session import bounded_broadcast, ship_package
+from termtrends.session import ship_package
 
 HLL_LG_K = 14  # relative standard error about 0.8%; exact for small sets
 CMS_EPSILON = 0.001
 CMS_DELTA = 0.001
 MG_EPSILON = 0.001
-SKETCH_BROADCAST_CELLS = 1_000_000
 
 
 def approx_vocabulary_size(terms: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -68,8 +67,7 @@ def approx_term_totals(terms: DataFrame, epsilon: float = CMS_EPSILON, delta: fl
         F.count(F.lit(1)).alias("_cell")
     )
     present = _cms_cells(occurrences.distinct(), width, depth)
-    # The sketch has width x depth cells per outlet; broadcast it while a count proves it small.
-    probed = present.join(bounded_broadcast(sketch, SKETCH_BROADCAST_CELLS), ["publication", "_row", "_bucket"], "inner")
+    probed = present.join(sketch, ["publication", "_row", "_bucket"], "inner")
     return probed.groupBy("publication", "headline_term").agg(F.min("_cell").cast("long").alias("estimated_frequency"))
 
 
@@ -129,7 +127,7 @@ def approx_popular_topics(
     ranked = summed.withColumn("_rank", F.row_number().over(order))
     # The (k+1)-th largest summed counter of each outlet, subtracted from all (0 if fewer).
     cut = ranked.where(F.col("_rank") == k + 1).select("publication", F.col("count").alias("_cut"))
-    top = ranked.where(F.col("_rank") <= n).join(bounded_broadcast(cut), "publication", "left")
+    top = ranked.where(F.col("_rank") <= n).join(cut, "publication", "left")
     estimate = (F.col("count") - F.coalesce(F.col("_cut"), F.lit(0))).cast("long")
     kept = top.withColumn("estimated_frequency", estimate).where(F.col("estimated_frequency") > 0)
     rank = F.row_number().over(Window.partitionBy("publication").orderBy(F.desc("estimated_frequency"), F.asc("headline_term")))

@@ -14,7 +14,6 @@ from termtrends.operators.terms import CLEAN_TERMS_SQL
 from termtrends.sources.stopwords import STOP_WORDS_SQL
 
 COUNT_KEYS = ("publication", "publication_date", "headline_term")
-NULL_DAY_SPREAD = 4096
 
 
 def count_terms(terms: DataFrame) -> DataFrame:
@@ -73,12 +72,9 @@ def term_trials(counts: DataFrame, totals_by_day: DataFrame | None = None) -> Da
     all_time = Window.partitionBy("publication", "headline_term")
     if totals_by_day is None:
         # Undated rows are dropped from trials but count towards all-time frequency; their
-        # day key is spread by term so an outlet's undated group is never one task.
-        day_key = F.coalesce(
-            F.datediff("publication_date", F.lit("1970-01-01").cast("date")),
-            -1 - F.pmod(F.xxhash64("headline_term"), F.lit(NULL_DAY_SPREAD)),
-        )
-        per_day = Window.partitionBy("publication", day_key)
+        # group is spread by term so an outlet's undated rows are never one task.
+        spread = F.when(F.col("publication_date").isNull(), F.xxhash64("headline_term"))
+        per_day = Window.partitionBy("publication", "publication_date", spread)
         with_totals = counts.withColumn("trials", F.sum("frequency").over(per_day)).withColumn(
             "headline_term_frequency", F.sum("frequency").over(all_time)
         )
@@ -141,15 +137,12 @@ FROM ({DAILY_TERM_COUNTS_SQL}) GROUP BY publication, headline_term
 """
 
 TERM_TRIALS_SQL = f"""
-WITH c AS ({DAILY_TERM_COUNTS_SQL}),
-d AS (SELECT publication, publication_date, CAST(sum(frequency) AS BIGINT) AS trials FROM c GROUP BY 1, 2),
-t AS (SELECT publication, headline_term, CAST(sum(frequency) AS BIGINT) AS total FROM c GROUP BY 1, 2)
-SELECT c.publication, c.headline_term, c.publication_date,
-       c.frequency AS successes, d.trials - c.frequency AS failures, d.trials AS trials,
-       c.frequency / d.trials AS p_estimate, t.total AS headline_term_frequency
-FROM c JOIN d ON c.publication = d.publication AND c.publication_date = d.publication_date
-JOIN t ON c.publication = t.publication AND c.headline_term = t.headline_term
-WHERE c.stop_word = 0
+SELECT publication, headline_term, publication_date, frequency AS successes, trials - frequency AS failures, trials,
+       frequency / trials AS p_estimate, headline_term_frequency
+FROM (SELECT *, CAST(sum(frequency) OVER (PARTITION BY publication, publication_date) AS BIGINT) AS trials,
+             CAST(sum(frequency) OVER (PARTITION BY publication, headline_term) AS BIGINT) AS headline_term_frequency
+      FROM ({DAILY_TERM_COUNTS_SQL}))
+WHERE stop_word = 0 AND publication_date IS NOT NULL
 """
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from termtrends.functions.dates import as_date, elapsed_days
 from termtrends.functions.trend import fit_series
 from termtrends.operators.counts import TERM_TRIALS_SQL
-from termtrends.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, ship_package
+from termtrends.session import ship_package
 
 DEFAULT_MIN_FREQUENCY = 50
 FIT_STATS = ("coef_intercept", "coef_time", "se_time", "rse_time", "p_value_time")
@@ -60,23 +60,20 @@ def windows_inputs(
     trials: DataFrame,
     windows: DataFrame,
     min_frequency: int = DEFAULT_MIN_FREQUENCY,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Model inputs of many windows at once: a range join of trials to windows.
 
     ``windows`` has publication, min_publication_date and max_publication_date. Each
     window is expanded into the calendar months it covers and joined to trials on
     (publication, month), so a trial row meets only the windows that overlap its month,
-    however many windows an outlet has. The expanded windows are broadcast when a count
-    proves them small; otherwise both sides shuffle on (publication, month), where AQE
-    splits a hot month.
+    however many windows an outlet has. Adaptive execution picks the join from the sizes it
+    finds and splits a hot month.
     """
     rows = trials.where((F.col("headline_term_frequency") >= min_frequency) & (F.col("headline_term") != ""))
     months = F.sequence(
         F.trunc("min_publication_date", "month"), F.trunc("max_publication_date", "month"), F.expr("INTERVAL 1 MONTH")
     )
     win = windows.select(*WINDOW_KEYS).distinct().withColumn("_month", F.explode(months))
-    win = bounded_broadcast(win, max_broadcast_rows)
     rows_m = rows.withColumn("_month", F.trunc("publication_date", "month"))
     in_window = F.col("publication_date").between(F.col("min_publication_date"), F.col("max_publication_date"))
     joined = rows_m.join(win, ["publication", "_month"]).where(in_window)

@@ -11,7 +11,6 @@ from termtrends.functions.text import MONTH_NAMES
 from termtrends.operators.counts import TERM_TRIALS_SQL
 from termtrends.operators.numbering import number_rows
 from termtrends.operators.runs import fits_as_at, fits_as_at_sql
-from termtrends.session import bounded_broadcast
 
 DEFAULT_MAX_RSE = 0.30
 DEFAULT_TOP_N = 10
@@ -96,7 +95,7 @@ def top_fits(
 
 def series_of(kept: DataFrame, trials: DataFrame, keys: Sequence[str] = ("model_run_id", "publication", "headline_term")) -> DataFrame:
     """Every trials row (all history) of each kept (key, term), as a daily share series."""
-    chosen = bounded_broadcast(kept.select(*keys).distinct())
+    chosen = kept.select(*keys).distinct()
     joined = trials.join(chosen, ["publication", "headline_term"], "inner")
     return joined.select(*keys, "publication_date", F.col("p_estimate").alias("relative_frequency"))
 
@@ -183,7 +182,7 @@ def run_history(runs: DataFrame, outputs: DataFrame, max_rse: float = DEFAULT_MA
 
 def popular_series(popular: DataFrame, trials: DataFrame) -> DataFrame:
     """Daily share over all history of each outlet's popular terms, by outlet, rank and day."""
-    kept = bounded_broadcast(popular.select("publication", "headline_term", "popularity_rank"))
+    kept = popular.select("publication", "headline_term", "popularity_rank")
     series = trials.join(kept, ["publication", "headline_term"], "inner")
     return series.select(
         "publication", "headline_term", "popularity_rank", "publication_date",

@@ -23,7 +23,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,15 +31,14 @@ from termtrends import schemas
 from termtrends.operators.articles import RAW_COLUMNS, drop_null_headlines, latest_with_first_load, present_articles
 from termtrends.operators.counts import COUNT_KEYS, flag_stop_words
 from termtrends.operators.terms import clean_terms
-from termtrends.plans.warehouse import HOME_FIELD, Warehouse, load_key
+from termtrends.plans.warehouse import HOME_FIELD, Warehouse, load_key, read_if_present
 from termtrends.session import cut_lineage
+from termtrends.sources.archives import select_periods
 
 DAY_KEYS = ("publication", "publication_date")
 TERM_KEYS = ("publication", "headline_term")
 URL_KEYS = ("publication", "url")
 HOMED_VERSIONS = T.StructType(schemas.RAW_ARTICLES.fields + [HOME_FIELD])
-# Publication value of the zero-count rows that record which loads a partition has applied.
-MARKER_PREFIX = "\u0000applied:"
 
 
 def _null_safe_condition(left: DataFrame, right: DataFrame, keys):
@@ -74,17 +72,20 @@ class ChangePlan:
         self.key = key
         self.folder = os.path.join(warehouse.root, "staging", key)
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 
     def read(self, name: str, schema: T.StructType) -> DataFrame | None:
-        try:
-            return self.wh.spark.read.schema(schema).parquet(self._path(name))
-        except AnalysisException:
-            return None
+        return read_if_present(self.wh.spark, self.path(name), schema)
+
+    def done(self, step: str) -> bool:
+        return self.read(f"{step}_done", T.StructType([T.StructField("ok", T.BooleanType())])) is not None
+
+    def finish(self, step: str) -> None:
+        self.wh.spark.createDataFrame([(True,)], "ok boolean").write.mode("overwrite").parquet(self.path(f"{step}_done"))
 
     def stored(self) -> bool:
-        return self.read("complete", T.StructType([T.StructField("ok", T.BooleanType())])) is not None
+        return self.done("plan")
 
     def _stored_versions_of(self, keys: DataFrame) -> DataFrame:
         """Stored versions of ``keys``: a key-column scan finds their home partitions, and
@@ -105,9 +106,9 @@ class ChangePlan:
         winners = _null_safe_join_keep(latest, homes, URL_KEYS).withColumn(
             "_home", F.coalesce(F.col("_old_home"), self.wh.home_of(F.col("_first_load")))
         )
-        winners.select(*RAW_COLUMNS, "_home").write.mode("overwrite").parquet(self._path("winners"))
-        replaced.write.mode("overwrite").parquet(self._path("replaced"))
-        self.wh.spark.createDataFrame([(True,)], "ok boolean").write.mode("overwrite").parquet(self._path("complete"))
+        winners.select(*RAW_COLUMNS, "_home").write.mode("overwrite").parquet(self.path("winners"))
+        replaced.write.mode("overwrite").parquet(self.path("replaced"))
+        self.finish("plan")
 
     def winners(self) -> DataFrame:
         return self.read("winners", HOMED_VERSIONS)
@@ -127,65 +128,14 @@ class ChangePlan:
         return flag_stop_words(delta, stop)
 
 
-def _marker_name(key: str) -> str:
-    return f"{MARKER_PREFIX}{key}"
-
-
-def _apply_delta(
-    warehouse: Warehouse,
-    name: str,
-    current: DataFrame | None,
-    delta: DataFrame,
-    keys,
-    measure: str,
-    partition: str,
-    key: str,
-    carried=(),
-) -> None:
-    """Add ``delta`` to the partitions it touches, once per load.
-
-    Each rewritten partition keeps a zero-measure marker row per applied load (the
-    marker's publication names the load); a partition that already has this load's
-    marker is left alone, so rerunning a stopped merge applies the load exactly once.
-    Groups whose measure drops to 0 disappear.
-    """
-    touched = delta.select(partition).distinct()
+def _changed_partitions(current: DataFrame | None, delta: DataFrame, keys, measure: str, partition: str, carried=()) -> DataFrame:
+    """The partitions that ``delta`` touches, with its changes added; groups that fall to 0 go."""
     if current is None:
-        current = warehouse.empty(delta.schema)
-    in_touched = current.join(F.broadcast(touched), partition, "left_semi")
-    is_marker = F.col(measure) == 0
-    done = in_touched.where(is_marker & (F.col("publication") == _marker_name(key))).select(partition).distinct()
-    pending = touched.join(done, partition, "left_anti")
-    rows = in_touched.join(F.broadcast(pending), partition, "left_semi")
-    markers = rows.where(is_marker)
-    # Fresh names on each side: both descend from ``pending``.
-    data = rows.where(~is_marker).select(*[F.col(c).alias(f"_d_{c}") for c in rows.columns])
-    change = delta.join(F.broadcast(pending), partition, "left_semi")
-    change = change.select(*[F.col(c).alias(f"_c_{c}") for c in change.columns])
-    cond = None
-    for k in list(keys) + [partition]:
-        c = F.col(f"_d_{k}").eqNullSafe(F.col(f"_c_{k}"))
-        cond = c if cond is None else cond & c
-    total = F.coalesce(F.col(f"_d_{measure}"), F.lit(0)) + F.coalesce(F.col(f"_c_{measure}"), F.lit(0))
-    merged = data.join(change, cond, "full_outer").select(
-        *[F.coalesce(F.col(f"_d_{k}"), F.col(f"_c_{k}")).alias(k) for k in keys],
-        *[F.coalesce(F.col(f"_d_{c}"), F.col(f"_c_{c}")).alias(c) for c in carried],
-        total.cast("long").alias(measure),
-        F.coalesce(F.col(f"_d_{partition}"), F.col(f"_c_{partition}")).alias(partition),
-    ).where(F.col(measure) > 0)
-    columns = merged.columns
-    blank = {f.name: F.lit(None).cast(f.dataType) for f in merged.schema.fields}
-    new_marker = pending.select(
-        *[
-            F.lit(_marker_name(key)).alias(c) if c == "publication"
-            else F.lit(0).cast("long").alias(c) if c == measure
-            else F.col(c) if c == partition
-            else blank[c].alias(c)
-            for c in columns
-        ]
-    )
-    out = merged.unionByName(markers.select(*columns)).unionByName(new_marker)
-    warehouse.write_partitions(cut_lineage(out), name, partition)
+        current = delta.limit(0)
+    touched = current.join(delta.select(partition).distinct(), partition, "left_semi")
+    both = touched.select(*delta.columns).unionByName(delta)
+    total = F.sum(measure).cast("long").alias(measure)
+    return both.groupBy(*keys, partition).agg(*(F.max(c).alias(c) for c in carried), total).where(F.col(measure) > 0)
 
 
 def _replace_groups(current: DataFrame, fresh: DataFrame, keys, partition: str) -> DataFrame:
@@ -206,49 +156,69 @@ def merge_versions(warehouse: Warehouse, plan: ChangePlan) -> DataFrame:
 
 
 def merge_counts(warehouse: Warehouse, plan: ChangePlan) -> None:
-    """Apply the load's signed count changes to the three count marts."""
+    """Apply the load's signed count changes to the three count marts.
+
+    The new content of every touched partition is staged before any mart is written, so a
+    rerun after a stop writes the same content again.
+    """
     delta = cut_lineage(plan.count_delta(warehouse.stop_words()))
-    _apply_delta(
-        warehouse, "daily_term_counts", warehouse.raw_counts(), warehouse.with_month(delta),
-        list(COUNT_KEYS), "frequency", "_month", plan.key, carried=["stop_word"],
-    )
     by_day = delta.groupBy(*DAY_KEYS).agg(F.sum("frequency").alias("total_frequency"))
-    _apply_delta(
-        warehouse, "daily_totals", warehouse.raw_totals_by_day(), warehouse.with_month(by_day),
-        list(DAY_KEYS), "total_frequency", "_month", plan.key,
-    )
     by_term = delta.groupBy(*TERM_KEYS).agg(F.sum("frequency").alias("total_frequency"))
-    _apply_delta(
-        warehouse, "term_totals", warehouse.raw_totals_by_term(), warehouse.with_term_bucket(by_term),
-        list(TERM_KEYS), "total_frequency", "_bucket", plan.key,
-    )
-
-
-def prepare(warehouse: Warehouse) -> None:
-    """Build stored versions and marts from the raw history when they do not exist yet."""
-    if warehouse.versions() is None:
+    marts = {
+        "daily_term_counts": (warehouse.raw_counts(), warehouse.with_month(delta), COUNT_KEYS, "frequency", "_month", ["stop_word"]),
+        "daily_totals": (warehouse.raw_totals_by_day(), warehouse.with_month(by_day), DAY_KEYS, "total_frequency", "_month"),
+        "term_totals": (warehouse.raw_totals_by_term(), warehouse.with_term_bucket(by_term), TERM_KEYS, "total_frequency", "_bucket"),
+    }
+    if not plan.done("staged"):
+        for name, (current, change, *rest) in marts.items():
+            _changed_partitions(current, change, *rest).write.mode("overwrite").parquet(plan.path(name))
+            change.select(rest[2]).distinct().write.mode("overwrite").parquet(plan.path(f"{name}_touched"))
+        plan.finish("staged")
+    for name, (current, _, _, _, partition, *_) in marts.items():
+        staged, touched = (warehouse.spark.read.parquet(plan.path(n)) for n in (name, f"{name}_touched"))
+        if current is None or touched.join(staged, partition, "left_anti").isEmpty():
+            warehouse.write_partitions(staged, name, partition)
+            continue
+        # A partition lost its last row, which only a full overwrite can express.
+        others = current.join(touched, partition, "left_anti").select(*staged.columns)
+        warehouse.write_partitions(cut_lineage(others.unionByName(staged)), name, partition, dynamic=False)
+
+
+def prepare(warehouse: Warehouse, key: str | None = None) -> None:
+    """Make stored versions and marts hold every raw load but ``key``, which is to be merged.
+
+    They are rebuilt from the raw history if they were never completed, or if loads were
+    appended without being merged.
+    """
+    state = warehouse.state()
+    if state is None or warehouse.versions() is None or warehouse.raw_loads() - {key} - set(state["loads"]):
         warehouse.rebuild_versions()
-    if warehouse.counts() is None:
         warehouse.rebuild_marts(from_versions=True)
 
 
 def merge_rows(warehouse: Warehouse, new_rows: DataFrame, key: str, update_marts: bool = True) -> ChangePlan:
-    """Merge raw article versions, named by ``key``, into stored versions (and marts)."""
+    """Merge raw article versions, named by ``key``, into stored versions (and marts), once."""
     plan = ChangePlan(warehouse, key)
+    state = warehouse.state()
+    loads = set(state["loads"]) if state else set()
+    if key in loads:
+        return plan
     if not plan.stored():
         plan.store(new_rows)
     merge_versions(warehouse, plan)
     if update_marts:
         merge_counts(warehouse, plan)
+        warehouse.record(loads | {key})
     return plan
 
 
 def merge_load(warehouse: Warehouse, archive_docs: DataFrame, loaded_at: dt.datetime, periods=None,
                update_marts: bool = True, strict: bool = False) -> ChangePlan:
     """Append one load of archive documents and merge it into stored versions (and marts)."""
-    prepare(warehouse)
-    new_rows = warehouse.ingest(archive_docs, loaded_at, periods, strict)
-    return merge_rows(warehouse, new_rows, load_key(loaded_at), update_marts)
+    key = load_key(loaded_at, select_periods(archive_docs, periods))
+    prepare(warehouse, key)
+    new_rows = warehouse.ingest(archive_docs, loaded_at, periods, strict, key)
+    return merge_rows(warehouse, new_rows, key, update_marts)
 
 
 def staged_view(versions: DataFrame) -> DataFrame:

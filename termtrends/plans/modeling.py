@@ -80,7 +80,7 @@ def run_trend_model(
         return spark.createDataFrame([], model_result_schema())
     inputs = model.model_window(trials, start, end, min_frequency, publication)
     inputs = inputs.withColumn("min_publication_date", F.lit(start)).withColumn("max_publication_date", F.lit(end))
-    inputs = inputs.join(F.broadcast(windows.select("model_run_id", *WINDOW_COLUMNS)), list(WINDOW_COLUMNS))
+    inputs = inputs.join(windows.select("model_run_id", *WINDOW_COLUMNS), list(WINDOW_COLUMNS))
     return _fit_and_store(warehouse, _validated_inputs(inputs), windows)
 
 
@@ -94,7 +94,7 @@ def backfill_trend_models(
     runs = warehouse.runs()
     windows = cut_lineage(new_runs(pending_windows(window_bounds(requests), runs), runs))
     inputs = model.windows_inputs(trials, windows, min_frequency)
-    inputs = inputs.join(F.broadcast(windows.select("model_run_id", *WINDOW_COLUMNS)), list(WINDOW_COLUMNS))
+    inputs = inputs.join(windows.select("model_run_id", *WINDOW_COLUMNS), list(WINDOW_COLUMNS))
     return _fit_and_store(warehouse, _validated_inputs(inputs), windows)
 
 

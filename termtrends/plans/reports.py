@@ -15,7 +15,7 @@ from termtrends.functions.text import MONTH_NAMES
 from termtrends.operators import model
 from termtrends.operators.counts import TERM_TRIALS_SQL
 from termtrends.operators.topics import DEFAULT_MAX_RSE, DEFAULT_TOP_N
-from termtrends.session import bounded_broadcast, cut_lineage
+from termtrends.session import cut_lineage
 
 
 def terms_report(
@@ -38,7 +38,7 @@ def terms_report(
     rank = F.row_number().over(Window.partitionBy("publication").orderBy(slope, F.col("headline_term").asc()))
     kept = reliable.withColumn("_rank", rank).where(F.col("_rank") <= n).select("publication", "headline_term", "coef_time")
     # n rows per outlet: stored once so the series join does not refit.
-    kept = bounded_broadcast(cut_lineage(kept))
+    kept = cut_lineage(kept)
     series = trials.join(kept, ["publication", "headline_term"], "inner")
     return series.select(
         "publication",

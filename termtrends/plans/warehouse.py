@@ -8,8 +8,10 @@ appended, and likewise for runs and outputs.
 Writes are idempotent so a job stopped at any point can simply be rerun:
 
 * raw rows and rejects of a load go to their own ``_load`` partition, overwritten
-  as a whole by a rerun of the same load;
+  as a whole by a rerun of the same load; a load is named by its time and its content;
 * marts are rebuilt in full (overwrite) from the raw history;
+* a ``state`` row, written last, names the loads that the stored versions and marts hold
+  and the partition settings they were written with;
 * model outputs go to their run's partition (dynamic overwrite), and the run row is
   appended last, as the commit marker.
 """
@@ -33,6 +35,7 @@ from termtrends.operators.terms import clean_terms
 from termtrends.operators.quality import DataQualityError
 from termtrends.plans.pipeline import Marts, counts_of
 from termtrends.sources import archives
+from termtrends.sources.stopwords import default_stop_words
 from termtrends.sources.stopwords import stop_words as trimmed_stop_words
 from termtrends.sources.tables import read_table
 
@@ -80,20 +83,68 @@ def with_term_bucket(df: DataFrame, slots: int = OUTLET_SLOTS, buckets: int = BU
 OUTPUT_SCHEMA = T.StructType(schemas.MODEL_OUTPUTS.fields + [T.StructField("se_time", T.DoubleType(), True)])
 
 
-def load_key(loaded_at: dt.datetime) -> str:
-    return loaded_at.strftime(LOAD_KEY_FORMAT)
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("step", T.LongType()),
+        T.StructField("outlet_slots", T.IntegerType()),
+        T.StructField("term_buckets", T.IntegerType()),
+        T.StructField("loads", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def load_key(loaded_at: dt.datetime, rows: DataFrame) -> str:
+    """Name of a load: its time and a checksum of its rows, whatever their order.
+
+    Different loads with one time stay apart, and a rerun of a stopped load finds its own
+    rows again.
+    """
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    total, count = rows.agg(checksum, F.count(F.lit(1))).first()
+    return f"{loaded_at.strftime(LOAD_KEY_FORMAT)}-{int(total or 0) % (1 << 64):016x}-{count}"
+
+
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` if there is none; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 class Warehouse:
-    """Tables of one warehouse folder, optionally layered over a base input folder."""
+    """Tables of one warehouse folder, optionally layered over a base input folder.
+
+    ``outlet_slots`` and ``term_buckets`` count for a new warehouse only; one that holds
+    versions or marts is always opened with the settings it was written with.
+    """
 
     def __init__(self, spark: SparkSession, root: str, base_root: str | None = None,
                  outlet_slots: int = OUTLET_SLOTS, term_buckets: int = BUCKETS):
         self.spark = spark
         self.root = root
         self.base_root = base_root
-        self.outlet_slots = outlet_slots
-        self.term_buckets = term_buckets
+        state = self.state()
+        self.outlet_slots = state["outlet_slots"] if state else outlet_slots
+        self.term_buckets = state["term_buckets"] if state else term_buckets
+
+    def state(self) -> T.Row | None:
+        """The last recorded state, or ``None`` before the first build."""
+        states = self._read("state", STATE_SCHEMA)
+        return None if states is None else states.orderBy(F.desc("step")).first()
+
+    def record(self, loads: set[str]) -> None:
+        """Commit that stored versions and marts hold exactly these loads and the base table."""
+        last = self.state()
+        row = ((last["step"] if last else 0) + 1, self.outlet_slots, self.term_buckets, sorted(loads))
+        self.spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("state"))
+
+    def raw_loads(self) -> set[str]:
+        """Names of the loads in the raw table: one per load, from its partition values."""
+        raw = self._read("raw_articles", T.StructType(schemas.RAW_ARTICLES.fields + [LOAD_FIELD]))
+        return set() if raw is None else {r[0] for r in raw.select("_load").distinct().collect()}
 
     def with_month(self, df: DataFrame) -> DataFrame:
         return with_month(df, self.outlet_slots)
@@ -108,10 +159,7 @@ class Warehouse:
         return os.path.join(self.root, name)
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, self.path(name), schema)
 
     def _base(self, name: str) -> DataFrame | None:
         if self.base_root is None:
@@ -135,8 +183,11 @@ class Warehouse:
         return self._layered("loaded_articles", "raw_articles", schemas.RAW_ARTICLES)
 
     def stop_words(self) -> DataFrame:
+        """The warehouse's own stop list, else that of the base folder, else the default one."""
         own = self._read("stop_list", schemas.STOP_LIST)
-        return trimmed_stop_words(own if own is not None else self._base("stop_list"))
+        if own is None and self.base_root is not None:
+            own = read_if_present(self.spark, os.path.join(self.base_root, "stop_list.parquet"), schemas.STOP_LIST)
+        return trimmed_stop_words(own if own is not None else default_stop_words(self.spark))
 
     def runs(self) -> DataFrame:
         return self._layered("model_runs", "runs", schemas.MODEL_RUNS)
@@ -158,13 +209,8 @@ class Warehouse:
         df = self._read(name, T.StructType(schema.fields + [partition]))
         return None if df is None else df.select(*[f.name for f in schema.fields])
 
-    def _read_counted(self, name: str, schema: T.StructType, partition: T.StructField, measure: str) -> DataFrame | None:
-        df = self._read_partitioned(name, schema, partition)
-        # Rows with a zero measure only mark a partition that a merge emptied.
-        return None if df is None else df.where(F.col(measure) > 0)
-
     def raw_counts(self) -> DataFrame | None:
-        """Stored counts with their month partition and merge markers."""
+        """Stored counts with their month partition."""
         return self._read("daily_term_counts", T.StructType(schemas.DAILY_TERM_COUNTS.fields + [MONTH_FIELD]))
 
     def raw_totals_by_day(self) -> DataFrame | None:
@@ -174,13 +220,13 @@ class Warehouse:
         return self._read("term_totals", T.StructType(schemas.TERM_TOTALS.fields + [BUCKET_FIELD]))
 
     def counts(self) -> DataFrame | None:
-        return self._read_counted("daily_term_counts", schemas.DAILY_TERM_COUNTS, MONTH_FIELD, "frequency")
+        return self._read_partitioned("daily_term_counts", schemas.DAILY_TERM_COUNTS, MONTH_FIELD)
 
     def totals_by_day(self) -> DataFrame | None:
-        return self._read_counted("daily_totals", schemas.DAILY_TOTALS, MONTH_FIELD, "total_frequency")
+        return self._read_partitioned("daily_totals", schemas.DAILY_TOTALS, MONTH_FIELD)
 
     def totals_by_term(self) -> DataFrame | None:
-        return self._read_counted("term_totals", schemas.TERM_TOTALS, BUCKET_FIELD, "total_frequency")
+        return self._read_partitioned("term_totals", schemas.TERM_TOTALS, BUCKET_FIELD)
 
     def versions(self) -> DataFrame | None:
         """The winning version of every (publication, url), headline or not."""
@@ -218,8 +264,13 @@ class Warehouse:
         """Rebuild the three count marts in full from all raw history; return the counts.
 
         With ``from_versions`` the stored winning versions are counted instead of
-        choosing them again from the raw history (same result, one shuffle less).
+        choosing them again from the raw history (same result, one shuffle less). Versions
+        that are stored already are brought up to date first.
         """
+        loads = self.raw_loads()
+        if not from_versions and self.versions() is not None:
+            self.rebuild_versions()
+            from_versions = True
         if from_versions:
             articles = present_articles(drop_null_headlines(self.versions()))
             counts = daily_term_counts(clean_terms(articles), self.stop_words())
@@ -230,6 +281,7 @@ class Warehouse:
         built = Marts.of(stored)
         self.write_partitions(self.with_month(built.totals_by_day), "daily_totals", "_month", dynamic=False)
         self.write_partitions(self.with_term_bucket(built.totals_by_term), "term_totals", "_bucket", dynamic=False)
+        self.record(loads)
         return stored
 
     def rebuild_versions(self) -> DataFrame:
@@ -245,7 +297,7 @@ class Warehouse:
                key: str | None = None) -> DataFrame:
         """Append flattened archive rows under their load; quarantine undated documents.
 
-        ``key`` names the load (default: from ``loaded_at``); rerunning a load with the
+        ``key`` names the load (default: from ``loaded_at`` and the documents); rerunning a load with the
         same key replaces its rows instead of adding them again. A null ``loaded_at``
         stamps the processing time, never earlier than the file's landing. Returns the
         rows of this load as stored. In strict mode any reject fails the job before
@@ -260,7 +312,7 @@ class Warehouse:
         accepted = accepted.withColumn("_etl_loaded_at_date", stamp).drop("_landed")
         rejects = archives.archive_rejects(chosen)
         if key is None:
-            key = load_key(loaded_at) if loaded_at is not None else f"load-{uuid.uuid4().hex}"
+            key = load_key(loaded_at, chosen) if loaded_at is not None else f"load-{uuid.uuid4().hex}"
         if strict:
             n_bad = rejects.count()
             if n_bad:

@@ -1,4 +1,4 @@
-"""Session helpers: scratch locations, bounded broadcasts and lineage cuts."""
+"""Session helpers: scratch locations and lineage cuts."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A side is broadcast only when a count proves it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -40,18 +36,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The count is one cheap job over a side that is small by design (a lookup list, a
-    set of runs or windows, a top-n). Beyond the bound the frame is returned as is and
-    Spark plans a shuffle join, which AQE may still turn into a broadcast at runtime.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
     """Publish a stage: a temporary view, or a Parquet table written in full and read back."""
     if kind == "view":

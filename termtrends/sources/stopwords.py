@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtrends.functions.text import trimmed
 
-# Words of Spark's English stop list kept as terms (they carry meaning in headlines).
-KEPT_FROM_DEFAULT = ("can", "don", "just", "now", "s", "t", "will")
-
 
 def stop_words(stop_list: DataFrame) -> DataFrame:
     """One row per distinct trimmed, non-empty ``stop_word``."""
@@ -18,13 +16,9 @@ def stop_words(stop_list: DataFrame) -> DataFrame:
 
 
 def default_stop_words(spark: SparkSession) -> DataFrame:
-    """Spark's English stop list with apostrophes removed, less ``KEPT_FROM_DEFAULT``."""
-    from pyspark.ml.feature import StopWordsRemover
-
-    words = sorted(
-        {w.replace("'", "") for w in StopWordsRemover.loadDefaultStopWords("english")} - set(KEPT_FROM_DEFAULT)
-    )
-    return spark.createDataFrame([(w,) for w in words], "stop_word string")
+    """Spark's English stop list, without apostrophes as in cleaned terms."""
+    words = {w.replace("'", "") for w in StopWordsRemover.loadDefaultStopWords("english")}
+    return spark.createDataFrame([(w,) for w in sorted(words)], "stop_word string")
 
 
 STOP_WORDS_SQL = """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,6 @@ def read_relation(spark: SparkSession, name_or_query: str, args: dict | None = N
 
     The result stays a distributed, typed DataFrame.
     """
-    if name_or_query.strip().lower().startswith(("select", "with")):
+    if re.match(r"\s*(select|with)\b", name_or_query, re.IGNORECASE):
         return spark.sql(name_or_query, args=args)
     return spark.table(name_or_query)

@@ -18,14 +18,16 @@ from termtrends.plans.warehouse import Warehouse
 from termtrends.sources.archives import LANDED_FILE, archive_docs_of
 
 
-def batch_key(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+def batch_key(batch: DataFrame, batch_id: int) -> str:
+    """Name of a micro-batch's load: the stream's own id, which its checkpoint keeps, and the batch."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{stream}-{batch_id:012d}"
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process every file available now, then stop (a restartable, scheduled stream)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination(timeout_s)
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -43,7 +45,7 @@ def stream_ingest_archives(spark: SparkSession, landing: str, warehouse: Warehou
     files = _stream(spark, landing, LANDED_FILE, max_files, fmt="json", multiLine="true", mode="FAILFAST")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        warehouse.ingest(batch, loaded_at=None, key=batch_key(batch_id))
+        warehouse.ingest(batch, loaded_at=None, key=batch_key(batch, batch_id))
 
     run_available(archive_docs_of(files).writeStream.foreachBatch(apply), checkpoint)
     return warehouse.or_empty(warehouse.own_raw(), schemas.RAW_ARTICLES)
@@ -55,7 +57,7 @@ def stream_latest_articles(spark: SparkSession, versions_folder: str, warehouse:
     rows = _stream(spark, versions_folder, schemas.RAW_ARTICLES, max_files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_rows(warehouse, batch, batch_key(batch_id), update_marts=False)
+        incremental.merge_rows(warehouse, batch, batch_key(batch, batch_id), update_marts=False)
 
     run_available(rows.writeStream.foreachBatch(apply), checkpoint)
     return incremental.staged_view(warehouse.or_empty(warehouse.versions(), schemas.RAW_ARTICLES))
@@ -67,7 +69,7 @@ def stream_daily_term_counts(spark: SparkSession, versions_folder: str, warehous
     rows = _stream(spark, versions_folder, schemas.RAW_ARTICLES, max_files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_rows(warehouse, batch, batch_key(batch_id), update_marts=True)
+        incremental.merge_rows(warehouse, batch, batch_key(batch, batch_id), update_marts=True)
 
     run_available(rows.writeStream.foreachBatch(apply), checkpoint)
     return warehouse.or_empty(warehouse.counts(), schemas.DAILY_TERM_COUNTS)

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ EXPECTED = {
     "pair": (math.log(1 / 9), math.log(9 / 4) / 10, 0.0131761569, 0.162482007, 7.53016024e-10),
 }
 
+from termtrends.functions.trend import fit_series
+
 
 def inputs(spark, series=SERIES, publication="P", shift=0, flip=False):
     rows = []
@@ -138,3 +141,25 @@ def test_fits_match_reference_sql_on_many_terms(spark, small_root):
     fits = model.fit_trends(inputs)
     assert fits.count() > 50
     compare_with_sql(fits, small_root, model.fit_trends_sql(model.model_window_sql("2024-01-01", "2024-10-31", 10)), rel=1e-6)
+
+
+def test_fit_reaches_a_maximum_that_plain_steps_miss():
+    """Full Newton steps diverge on this series; its maximum is finite."""
+    days, successes, failures = (np.array(x) for x in ([8, 24, 138], [185, 596, 1], [17015, 8467, 1065]))
+    fit = fit_series(days, successes, failures, np.array([3]))
+    assert fit["fit_status"][0] == "ok"
+    assert abs(fit["coef_time"][0] - 0.0027938) < 1e-7 and abs(fit["coef_intercept"][0] + 3.5787) < 1e-4
+
+
+def test_every_series_with_a_finite_maximum_is_fitted():
+    rng = np.random.default_rng(0)
+    lengths = rng.integers(3, 9, 2000)
+    days = np.concatenate([np.sort(rng.choice(180, n, replace=False)) for n in lengths])
+    successes, failures = (rng.integers(1, 10 ** rng.integers(1, 6, len(days))) for _ in range(2))
+    fit = fit_series(days, successes, failures, lengths)
+    assert set(fit["fit_status"]) == {"ok"}
+    series = np.repeat(np.arange(len(lengths)), lengths)
+    share = 1 / (1 + np.exp(-(fit["coef_intercept"][series] + fit["coef_time"][series] * days)))
+    gradient = successes - (successes + failures) * share
+    total = np.bincount(series, successes)
+    assert np.all(np.abs(np.bincount(series, gradient)) < 1e-6 * total)

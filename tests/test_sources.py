@@ -99,7 +99,7 @@ def test_stop_words_trimmed_and_distinct(spark):
     raw = spark.createDataFrame([("its",), ("its",), ("ours\t",), (" whom ",), ("  ",), ("May",)], "stop_word string")
     assert sorted(r[0] for r in stop_words(raw).collect()) == ["May", "its", "ours", "whom"]
     defaults = {r[0] for r in default_stop_words(spark).collect()}
-    assert {"its", "dont", "were"} <= defaults and not {"can", "will", "just"} & defaults
+    assert {"its", "dont", "were", "can"} <= defaults and not any("'" in word for word in defaults)
 
 
 def test_load_time_is_wall_clock_in_any_session_zone(spark, odd_root):

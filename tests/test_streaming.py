@@ -46,9 +46,9 @@ def test_replayed_batch_does_not_duplicate(spark, odd_root):
     wh = Warehouse(spark, scratch_path(spark, "replay-wh"))
     src.table("stop_list").write.parquet(wh.path("stop_list"))
     batch = src.raw_articles.where("_etl_loaded_at_date < TIMESTAMP_NTZ'2024-06-01 00:00:00'")
-    incremental.merge_rows(wh, batch, jobs.batch_key(0))
+    incremental.merge_rows(wh, batch, "batch-0")
     first = rows(wh.counts())
-    incremental.merge_rows(wh, batch, jobs.batch_key(0))
+    incremental.merge_rows(wh, batch, "batch-0")
     assert rows(wh.counts()) == first
     assert rows(wh.counts()) == rows(counts_of(batch, src.stop_words))
 

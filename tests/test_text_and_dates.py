@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termtrends.functions.dates import iso_offset, shift_months, wall_clock
 from termtrends.functions.text import clean_term, has_digit, split_tokens, strip_byline, trimmed
+from termtrends.operators.counts import term_trials
 
 CLEANING = [
     ("Mayor’s", "mayor"),
@@ -113,3 +114,15 @@ def test_token_filters_and_cleaning_steps(spark):
         strip_possessives(F.col("token")).alias("a"), strip_specials(F.col("token")).alias("b"),
         lowercase_terms(F.col("token")).alias("c")).first()
     assert (row["a"], row["b"], row["c"]) == ("Mayor", "Mayors", "mayor’s")
+
+
+def test_nothing_may_follow_a_time(spark):
+    times = ["2024-09-01T23:25:54Z", "2024-09-01T23:25:54Z\n", "2024-09-01T23:25:54+0000\n", " 2024-09-01T23:25:54Z"]
+    df = spark.createDataFrame([(t,) for t in times], "t string").select(wall_clock(F.col("t")).isNotNull())
+    assert [r[0] for r in df.collect()] == [True, False, False, False]
+
+
+def test_trials_of_days_before_1970_ignore_undated_rows(spark):
+    counts = [("P", dt.date(1965, 5, 1), "storm", 0, 2)] + [("P", None, f"w{i}", 0, 6) for i in range(5000)]
+    df = spark.createDataFrame(counts, "publication string, publication_date date, headline_term string, stop_word int, frequency long")
+    assert [(r["headline_term"], r["trials"]) for r in term_trials(df).collect()] == [("storm", 2)]
