@@ -236,8 +236,8 @@ def near_duplicate_groups(
     left, right = (open_keys.select("key", *(F.col(c).alias(name.format(s)) for c, name in sides.items())) for s in "ab")
     most = F.least("reach_a", "reach_b")
     possible = 100 * most >= min_percent * (F.col("n_a") + F.col("n_b") - most)
-    rest = left.join(right, "key").where((F.col("c_a") < F.col("c_b")) & possible).select("a", "b").distinct()
-    rest = _near(rest, classes, min_percent).select("a", "b").join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
+    rest = left.join(right, "key").where((F.col("c_a") < F.col("c_b")) & possible).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    rest = rest.join(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
     last = stored(confirmed(rest), "links")
     edges = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(last).unionByName(same_id)
     labels = connected_components(edges)
