@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, shift_months
 from termtrends.operators import approx, articles, counts, model, quality, runs, terms, topics
 from termtrends.plans import modeling, reports
-from termtrends.plans.pipeline import Marts, Sources, articles_of
+from termtrends.plans.pipeline import Marts, Sources, articles_of, counts_of
 from termtrends.plans.warehouse import Warehouse
+from termtrends.schemas import RAW_ARTICLES
 from termtrends.session import cut_lineage, scratch_path
 from termtrends.sources import archives
 from termtrends.sources.delimited import round_trip
@@ -331,6 +332,13 @@ def shrinking_terms_report(spark: SparkSession, root: str, as_at=DEFAULT_AS_AT,
     return reports.shrinking_terms_report(_materialized_trials(Sources(spark, root)), as_at, **kw)
 
 
+def outlet_term_overlap(spark: SparkSession, root: str, as_at=dt.date(2024, 12, 1), **kw) -> DataFrame:
+    """Terms growing in several outlets at once, over the history in ``wire_articles``."""
+    articles = spark.read.schema(RAW_ARTICLES).parquet(f"{root}/wire_articles.parquet")
+    trials = Marts.of(counts_of(articles, Sources(spark, root).stop_words)).trials
+    return reports.outlet_term_overlap(trials, as_at, **kw)
+
+
 def rolling_trend_fits(spark: SparkSession, root: str, first=dt.date(2024, 7, 1), last=dt.date(2025, 7, 1),
                        horizon_months: int = DEFAULT_HORIZON_MONTHS,
                        min_frequency: int = model.DEFAULT_MIN_FREQUENCY) -> DataFrame:

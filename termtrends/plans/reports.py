@@ -18,6 +18,26 @@ from termtrends.operators.topics import DEFAULT_MAX_RSE, DEFAULT_TOP_N
 from termtrends.session import cut_lineage
 
 
+def outlet_term_overlap(
+    trials: DataFrame,
+    as_at,
+    horizon_months: int = DEFAULT_HORIZON_MONTHS,
+    min_frequency: int = model.DEFAULT_MIN_FREQUENCY,
+    max_rse: float = DEFAULT_MAX_RSE,
+) -> DataFrame:
+    """Terms that grow reliably in two or more outlets over one window, with their mean slope.
+
+    Outlets in which the term shrinks, is rare or fits too loosely count for nothing.
+    """
+    end = as_date(as_at)
+    fits = model.ok_fits(model.fit_trends(model.model_window(trials, shift_months(end, -int(horizon_months)), end, min_frequency)))
+    growing = fits.where((F.col("rse_time") < F.lit(float(max_rse))) & (F.col("coef_time") > 0) & ~F.col("headline_term").isin(list(MONTH_NAMES)))
+    shared = growing.groupBy("headline_term").agg(
+        F.count(F.lit(1)).cast("int").alias("outlets"), F.avg("coef_time").alias("mean_coef_time")
+    )
+    return shared.where(F.col("outlets") >= 2)
+
+
 def terms_report(
     trials: DataFrame,
     as_at,
