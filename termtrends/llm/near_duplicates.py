@@ -11,7 +11,8 @@
    ones, then with every remaining class under a common key. Pairs that confirmed links
    already connect are left out of each later step. In the last one, shingles that stand in
    one connected group only bound what a class can share with others, which rules out
-   nearly all pairs of a large family of copies before they are formed.
+   nearly all pairs of a large family of copies before they are formed. A pair is formed
+   under the least of its common keys only.
 """
 
 from __future__ import annotations
@@ -232,11 +233,14 @@ def near_duplicate_groups(
     reach = shingles.join(several, "shingle").groupBy("node").agg(F.countDistinct("shingle").alias("reach"))
     reach = reach.join(classes.select("node", "n_shingles"), "node").where(100 * F.col("reach") >= min_percent * F.col("n_shingles"))
     open_keys = open_keys.join(stored(reach, "reach"), "node")
-    sides = {"node": "{}", "component": "c_{}", "reach": "reach_{}", "n_shingles": "n_{}"}
+    node_keys = open_keys.groupBy("node").agg(F.collect_list("key").alias("keys"))
+    open_keys = stored(open_keys.join(node_keys, "node"), "open-keys")
+    sides = {"node": "{}", "component": "c_{}", "reach": "reach_{}", "n_shingles": "n_{}", "keys": "keys_{}"}
     left, right = (open_keys.select("key", *(F.col(c).alias(name.format(s)) for c, name in sides.items())) for s in "ab")
     most = F.least("reach_a", "reach_b")
     possible = 100 * most >= min_percent * (F.col("n_a") + F.col("n_b") - most)
-    rest = left.join(right, "key").where((F.col("c_a") < F.col("c_b")) & possible).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    first_met = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
+    rest = left.join(right, "key").where((F.col("c_a") < F.col("c_b")) & possible & first_met).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     rest = rest.join(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
     last = stored(confirmed(rest), "links")
     edges = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(last).unionByName(same_id)
