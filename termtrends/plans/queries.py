@@ -19,7 +19,7 @@ from termtrends.plans import modeling, reports
 from termtrends.plans.pipeline import Marts, Sources, articles_of, counts_of
 from termtrends.plans.warehouse import Warehouse
 from termtrends.schemas import RAW_ARTICLES
-from termtrends.session import cut_lineage, scratch_path
+from termtrends.session import cut_lineage, materialize, scratch_path
 from termtrends.sources import archives
 from termtrends.sources.delimited import round_trip
 
@@ -74,15 +74,16 @@ def clean_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_term_counts(spark: SparkSession, root: str) -> DataFrame:
-    return Sources(spark, root).counts()
+    """The count mart, written as a table; the totals are made from it."""
+    return materialize(Sources(spark, root).counts(), "daily_term_counts", "table")
 
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    return Sources(spark, root).marts().totals_by_day
+    return materialize(counts.daily_totals(daily_term_counts(spark, root)), "daily_totals", "table")
 
 
 def term_totals(spark: SparkSession, root: str) -> DataFrame:
-    return Sources(spark, root).marts().totals_by_term
+    return materialize(counts.term_totals(daily_term_counts(spark, root)), "term_totals", "table")
 
 
 def term_trials(spark: SparkSession, root: str) -> DataFrame:
@@ -339,6 +340,12 @@ def outlet_term_overlap(spark: SparkSession, root: str, as_at=dt.date(2024, 12,
     return reports.outlet_term_overlap(trials, as_at, **kw)
 
 
+def trend_backtest(spark: SparkSession, root: str, first=dt.date(2024, 9, 1), last=dt.date(2024, 11, 1), **kw) -> DataFrame:
+    """Trends fitted at each month start, tested against the month that followed in ``wire_articles``."""
+    articles = spark.read.schema(RAW_ARTICLES).parquet(f"{root}/wire_articles.parquet")
+    return reports.trend_backtest(articles, Sources(spark, root).stop_words, modeling.month_starts(first, last), **kw)
+
+
 def rolling_trend_fits(spark: SparkSession, root: str, first=dt.date(2024, 7, 1), last=dt.date(2025, 7, 1),
                        horizon_months: int = DEFAULT_HORIZON_MONTHS,
                        min_frequency: int = model.DEFAULT_MIN_FREQUENCY) -> DataFrame:

@@ -2,11 +2,14 @@
 
 Every outlet's terms are fitted over the window ending on ``as_at``; the n fastest
 growing (or shrinking) reliable terms of each outlet are returned with their daily
-share over all history.
+share over all history. A backtest compares fits with what was published afterwards.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, as_date, shift_mo
 from termtrends.functions.text import MONTH_NAMES
 from termtrends.operators import model
 from termtrends.operators.counts import TERM_TRIALS_SQL
-from termtrends.operators.topics import DEFAULT_MAX_RSE, DEFAULT_TOP_N
+from termtrends.operators.topics import DEFAULT_MAX_RSE, DEFAULT_TOP_N, reliable_fits
+from termtrends.plans.pipeline import Marts, counts_of
 from termtrends.session import cut_lineage
 
 
@@ -38,6 +42,52 @@ def outlet_term_overlap(
     return shared.where(F.col("outlets") >= 2)
 
 
+def trend_backtest(
+    articles: DataFrame,
+    stop_words: DataFrame,
+    as_ats: list[dt.date],
+    horizon_months: int = 3,
+    min_frequency: int = model.DEFAULT_MIN_FREQUENCY,
+    max_rse: float = DEFAULT_MAX_RSE,
+) -> DataFrame:
+    """What each reliable trend predicts for the month after its window, and what came.
+
+    The fit for an ``as_at`` sees only article versions loaded by the end of that day, as it
+    would have then. The month that follows is counted from all versions. A day's prediction
+    is the fitted share of all its term occurrences, on days without the term too.
+    """
+
+    def fits_of(as_at: dt.date) -> DataFrame:
+        loaded_by = F.lit(str(as_at + dt.timedelta(days=1))).cast("timestamp_ntz")
+        trials = Marts.of(counts_of(articles.where(F.col("_etl_loaded_at_date") < loaded_by), stop_words)).trials
+        inputs = model.model_window(trials, shift_months(as_at, -int(horizon_months)), as_at, min_frequency)
+        return reliable_fits(model.ok_fits(model.fit_trends(inputs)), max_rse).withColumn("as_at", F.lit(as_at))
+
+    fits = functools.reduce(DataFrame.unionByName, map(fits_of, as_ats))
+    fits = cut_lineage(fits.select("publication", "as_at", "headline_term", "coef_intercept", "coef_time"))
+
+    tested = F.explode(F.array(*map(F.lit, as_ats)))
+    in_month = (F.col("publication_date") > F.col("as_at")) & (F.col("publication_date") <= F.add_months("as_at", 1))
+    counts = cut_lineage(counts_of(articles, stop_words).withColumn("as_at", tested).where(in_month))
+    elapsed = F.datediff("publication_date", F.add_months("as_at", -int(horizon_months)))
+    days = counts.groupBy("publication", "as_at", "publication_date").agg(F.sum("frequency").alias("total"))
+    months = days.groupBy("publication", "as_at").agg(F.sort_array(F.collect_list(F.struct(elapsed.alias("t"), "total"))).alias("days"))
+    came = counts.groupBy("publication", "as_at", "headline_term").agg(F.sum("frequency").alias("came"))
+
+    def expected(total, day):
+        return total + day["total"] / (1 + F.exp(-(F.col("coef_intercept") + F.col("coef_time") * day["t"])))
+
+    found = fits.join(months, ["publication", "as_at"], "left").join(came, ["publication", "as_at", "headline_term"], "left")
+    return found.select(
+        "publication",
+        "as_at",
+        "headline_term",
+        "coef_time",
+        F.coalesce(F.aggregate("days", F.lit(0.0), expected), F.lit(0.0)).alias("predicted_frequency"),
+        F.coalesce("came", F.lit(0)).cast("long").alias("actual_frequency"),
+    )
+
+
 def terms_report(
     trials: DataFrame,
     as_at,
