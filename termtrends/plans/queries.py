@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, shift_months
 from termtrends.operators import approx, articles, counts, model, quality, runs, terms, topics
-from termtrends.plans import modeling, reports
+from termtrends.plans import modeling, monthly, reports
 from termtrends.plans.pipeline import Marts, Sources, articles_of, counts_of
 from termtrends.plans.warehouse import Warehouse
 from termtrends.schemas import RAW_ARTICLES
@@ -346,6 +346,14 @@ def trend_backtest(spark: SparkSession, root: str, first=dt.date(2024, 9, 1), la
     return reports.trend_backtest(articles, Sources(spark, root).stop_words, modeling.month_starts(first, last), **kw)
 
 
+def monthly_trend_cycle(spark: SparkSession, root: str, as_at=DEFAULT_AS_AT, **kw) -> DataFrame:
+    """One monthly run in a new warehouse that holds the history in ``wire_articles``."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.append_raw(spark.read.schema(RAW_ARTICLES).parquet(f"{root}/wire_articles.parquet"), "history")
+    Sources(spark, root).table("stop_list").write.parquet(warehouse.path("stop_list"))
+    return monthly.monthly_trend_cycle(warehouse, spark.read.parquet(f"{root}/wire_archives.parquet"), as_at, **kw)
+
+
 def rolling_trend_fits(spark: SparkSession, root: str, first=dt.date(2024, 7, 1), last=dt.date(2025, 7, 1),
                        horizon_months: int = DEFAULT_HORIZON_MONTHS,
                        min_frequency: int = model.DEFAULT_MIN_FREQUENCY) -> DataFrame:
