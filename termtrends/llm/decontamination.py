@@ -1,23 +1,40 @@
 """Search of training texts for passages of benchmark items.
 
-All items are merged into one generalised suffix automaton over normalised words. A text
-is streamed through it word by word; the automaton always knows the longest run of words,
-ending here, that stands in some item. Where that run reaches a window, the window's words
-are hits and its items are known from the state.
+1. A Bloom filter over the windows of all items picks the stretches of each text that may
+   hold one. Its size is bounded; a fuller filter lets more stretches through, never fewer.
+2. The items are dealt to blocks of about ``BLOCK_WORDS`` words, long items in overlapping
+   pieces, and the stretches to packs. A task takes one pack and one block, merges the
+   block's items into a generalised suffix automaton over normalised words and streams the
+   stretches through it word by word. The automaton always knows the longest run of words,
+   ending here, that stands in some item. Where that run reaches a window, the window's
+   words are hits and its items are known from the state.
+3. The hits of a text in all blocks are united.
+
+No step holds the whole benchmark in one process.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtrends.llm import wordscan
-from termtrends.llm.frames import fresh_name, map_texts
+from termtrends.llm.frames import fresh_name, map_rows, map_texts, stored
+from termtrends.session import ship_package
 
-#: Most characters of benchmark text that one automaton takes; it is sent to every executor.
-MAX_BENCHMARK_CHARS = 32_000_000
+#: Words of benchmark text in one automaton, which takes some 700 bytes a word.
+BLOCK_WORDS = 200_000
+#: Longest piece of an item; pieces are small against a block, so that blocks are of like size.
+PIECE_WORDS = 10_000
+#: Words of candidate stretches that are searched in one go.
+PACK_WORDS = 500_000
+#: The Bloom filter has 32 bits for each benchmark word, but at most 2 to the power of this.
+MAX_FILTER_POWER = 28
+_PROBES = 3
 
 
 class SuffixAutomaton:
@@ -118,69 +135,184 @@ def _normalised_words(texts: pa.Array) -> wordscan.Words:
     return wordscan.find_words(wordscan.lower_ascii(data), offsets, wordscan.NOT_ALPHANUMERIC)
 
 
-def _automaton(ids: list, texts: list[str | None], window: int) -> tuple[SuffixAutomaton, np.ndarray]:
-    """The automaton of all items, and the sorted hashes of their word pairs."""
-    words = _normalised_words(pa.array(texts, pa.string()))
-    first = np.searchsorted(words.text, np.arange(len(texts) + 1)).tolist()
-    hashes = words.hash.tolist()
-    runs = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
-    automaton = SuffixAutomaton(window)
-    for run in runs:
-        automaton.add(run)
-    for item, run in zip(ids, runs):
-        automaton.label(item, run)
-    inside = words.text[:-1] == words.text[1:]
-    return automaton, np.unique(wordscan.hash_windows(words.hash, 2)[inside])
+def _item_pieces(items: DataFrame, window: int) -> DataFrame:
+    """``(item, words)``: the word hashes of each item, cut so that every window is whole in a piece."""
+    longest = max(PIECE_WORDS, 2 * window)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in wordscan.slices(batch.column(1)):
+                words = _normalised_words(batch.column(1).slice(low, high - low))
+                hashes, first = words.hash.view(np.int64), np.searchsorted(words.text, np.arange(high - low + 1)).tolist()
+                ids, pieces = [], []
+                for item, start, end in zip(batch.column(0)[low:high].to_pylist(), first[:-1], first[1:]):
+                    for at in range(start, max(end - window + 1, min(start + 1, end)), longest - window + 1):
+                        ids.append(item)
+                        pieces.append(hashes[at : min(at + longest, end)])
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(pieces, pa.list_(pa.int64()))], names=["item", "words"])
+
+    return items.mapInArrow(run, "item long, words array<long>")
+
+
+def _bits(hashes: np.ndarray, owner: np.ndarray, size: int, power: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """First words of the windows of ``size`` words within one owner, and the filter bits of each."""
+    values = wordscan.hash_windows(hashes, size)
+    at = np.flatnonzero(owner[: len(values)] == owner[size - 1 :][: len(values)])
+    bits, values = [], values[at] ^ np.uint64(size)
+    for _ in range(_PROBES):
+        values = wordscan.mix(values)
+        bits.append((values >> np.uint64(64 - power)).astype(np.int64))
+    return at, bits
+
+
+def _filter(pieces: DataFrame, window: int, power: int) -> np.ndarray:
+    """Bloom filter of all windows; a piece of fewer words than ``window`` is one as a whole."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << power - 3, np.uint8)
+        for batch in batches:
+            number = batch.column(1).value_lengths().to_numpy()
+            owner = np.repeat(np.arange(len(batch)), number)
+            hashes = batch.column(1).flatten().to_numpy().view(np.uint64)
+            for size in np.unique(np.minimum(number, window)).tolist():
+                some = (np.minimum(number, window) == size)[owner]
+                for bits in _bits(hashes[some], owner[some], size, power)[1]:
+                    bits = np.unique(bits)
+                    places, first = np.unique(bits >> 3, return_index=True)
+                    if len(first):
+                        table[places] |= np.bitwise_or.reduceat((1 << (bits & 7)).astype(np.uint8), first)
+        yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], names=["bits"])
+
+    table = np.zeros(1 << power - 3, np.uint8)
+    for row in pieces.mapInArrow(run, "bits binary").toLocalIterator():
+        table |= np.frombuffer(row.bits, np.uint8)
+    return table
+
+
+def _edges(hit: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of every run of hits; runs end where a text does."""
+    edge = np.diff(np.concatenate(([False], hit, [False])).astype(np.int8))
+    inner = np.unique(first[(first > 0) & (first < len(hit))])
+    inner = inner[hit[inner] & hit[inner - 1]]
+    return np.sort(np.concatenate((np.flatnonzero(edge == 1), inner))), np.sort(np.concatenate((np.flatnonzero(edge == -1), inner)))
+
+
+def _stretches(table: np.ndarray, sizes: list[int], power: int):
+    """The stretches of each text that the filter lets through."""
+
+    def work(rows: pa.RecordBatch, texts: pa.Array) -> list:
+        words = _normalised_words(texts)
+        low, high = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for size in sizes:
+            at, probes = _bits(words.hash, words.text, size, power)
+            passed = np.ones(len(at), bool)
+            for bits in probes:
+                some = np.flatnonzero(passed)
+                passed[some] = table[bits[some] >> 3] >> (bits[some] & 7).astype(np.uint8) & 1
+            low.append(at[passed])
+            high.append(at[passed] + size)
+        hit = wordscan.covered(len(words.hash), np.concatenate(low), np.concatenate(high))
+        first = np.searchsorted(words.text, np.arange(len(texts) + 1))
+        begin, end = _edges(hit, first)
+        text = words.text[begin]
+        runs = pa.ListArray.from_arrays(
+            pa.array(np.concatenate(([0], np.cumsum(end - begin))).astype(np.int32)), pa.array(words.hash[hit].view(np.int64))
+        )
+        found = pa.StructArray.from_arrays([pa.array((begin - first[text]).astype(np.int32)), runs], names=["start", "words"])
+        return [pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)), found)]
+
+    return work
 
 
-def _member(values: np.ndarray, table: np.ndarray) -> np.ndarray:
-    if not len(table):
-        return np.zeros(len(values), bool)
-    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+def _united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Half-open ranges in order, with those that touch or overlap made one."""
+    out: list[tuple[int, int]] = []
+    for low, high in sorted(spans):
+        if out and low <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], high))
+        else:
+            out.append((low, high))
+    return out
+
+
+def _search(window: int):
+    """Hits of a pack of texts in a block of items, one row for each text that has some."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                pack, block = (batch.column(i)[row].values for i in (0, 1))
+                automaton, runs = SuffixAutomaton(window), [r.values.to_pylist() for r in block.field("words")]
+                for words in runs:
+                    automaton.add(words)
+                for item, words in zip(block.field("item").to_pylist(), runs):
+                    automaton.label(item, words)
+                found = []
+                for key, check, stretches in zip(*(pack.field(name) for name in ("key", "check", "stretches"))):
+                    spans, items = [], set()
+                    for start, words in zip(stretches.values.field("start").to_pylist(), stretches.values.field("words")):
+                        for end, size, names in automaton.occurrences(words.values.to_pylist()):
+                            spans.append((start + end - size, start + end))
+                            items.update(names)
+                    if spans:
+                        spans = [{"low": low, "high": high} for low, high in _united(spans)]
+                        found.append({"key": key.as_py(), "check": check.as_py(), "spans": spans, "items": sorted(items - {None})})
+                yield pa.RecordBatch.from_pylist(found, _FOUND)
+
+    return run
+
+
+_RANGES = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))
+_FOUND = pa.schema([("key", pa.int64()), ("check", pa.int64()), ("spans", _RANGES), ("items", pa.list_(pa.int64()))])
+
+
+def _unite():
+    def work(rows: pa.RecordBatch) -> list:
+        united = [_united([(s["low"], s["high"]) for s in spans]) for spans in rows.column(2).to_pylist()]
+        spans = [[{"start": low, "words": high - low} for low, high in u] for u in united]
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32())]))
+        return [pa.array([sum(high - low for low, high in u) for u in united], pa.int64()), pa.array(spans, kind)]
 
+    return work
 
-def _search(automaton: SuffixAutomaton, pairs: np.ndarray):
-    """Hits of each text. Only stretches whose word pairs all occur in items are streamed."""
 
+def _count_words():
     def work(rows: pa.RecordBatch, texts: pa.Array) -> list:
-        words = _normalised_words(texts)
-        total, count = len(words.hash), len(texts)
-        first = np.searchsorted(words.text, np.arange(count + 1))
-        joined = np.zeros(total + 1, bool)
-        if total > 1:
-            joined[1:total] = (words.text[1:] == words.text[:-1]) & _member(wordscan.hash_windows(words.hash, 2), pairs)
-        starts = np.flatnonzero(~joined[:total])
-        sizes = np.diff(np.append(starts, total))
-        long_enough = sizes >= automaton.shortest
-        found: list[set] = [set() for _ in range(count)]
-        low, high = [], []
-        for start, size in zip(starts[long_enough].tolist(), sizes[long_enough].tolist()):
-            text = int(words.text[start])
-            for end, length, items in automaton.occurrences(words.hash[start : start + size].tolist()):
-                low.append(start + end - length)
-                high.append(start + end)
-                found[text].update(items)
-        hit = wordscan.covered(total, np.array(low, np.int64), np.array(high, np.int64))
-        edge = np.diff(np.concatenate(([False], hit, [False])).astype(np.int8))
-        inner = first[(first > 0) & (first < total)]
-        inner = inner[hit[inner] & hit[inner - 1]]
-        begin = np.sort(np.concatenate((np.flatnonzero(edge == 1), inner)))
-        stop = np.sort(np.concatenate((np.flatnonzero(edge == -1), inner)))
-        text = words.text[begin]
-        spans = pa.StructArray.from_arrays(
-            [pa.array((begin - first[text]).astype(np.int32)), pa.array((stop - begin).astype(np.int32))], names=["start", "words"]
-        )
-        bounds = np.searchsorted(text, np.arange(count + 1)).astype(np.int32)
-        return [
-            pa.array(np.diff(first).astype(np.int64)),
-            pa.array(np.bincount(words.text[hit], minlength=count).astype(np.int64)),
-            pa.array([sorted(x - {None}) for x in found], pa.list_(pa.int64())),
-            pa.ListArray.from_arrays(pa.array(bounds), spans),
-        ]
+        data, offsets = wordscan.buffers(texts)
+        words = wordscan.find_words(data, offsets, wordscan.NOT_ALPHANUMERIC, hashed=False)
+        return [pa.array(np.bincount(words.text, minlength=len(texts)).astype(np.int64))]
 
     return work
 
 
+def _hits(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """``(key, check, items, n_hit, spans)`` of each text of ``(key, check, text)`` with a hit."""
+    spark = texts.sparkSession
+    ship_package(spark)
+    pieces = stored(_item_pieces(items, window), "benchmark_pieces")
+    size = F.size("words")
+    sizes = {r[0]: r[1] for r in pieces.groupBy(F.least(size, F.lit(window))).agg(F.sum(size)).collect()}
+    total = sum(sizes.values())
+    power = min(max(32 * total, 1 << 10).bit_length(), MAX_FILTER_POWER)
+    table = _filter(pieces, window, power)
+    chosen = map_texts(texts, "text", lambda: _stretches(table, sorted(sizes), power), "stretches array<struct<start: int, words: array<long>>>")
+    chosen = chosen.where(F.size("stretches") > 0).drop("text").dropDuplicates(["key", "check"])
+    chosen = stored(chosen, "benchmark_candidates")
+    words = F.aggregate("stretches", F.lit(0).cast("long"), lambda n, s: n + F.size(s["words"]))
+    n_packs = max(-(-(chosen.agg(F.sum(words)).first()[0] or 0) // PACK_WORDS), spark.sparkContext.defaultParallelism)
+    n_blocks = max(-(-total // BLOCK_WORDS), 1)
+    packs = chosen.groupBy(F.pmod("key", F.lit(n_packs)).alias("pack")).agg(F.collect_list(F.struct("key", "check", "stretches")).alias("texts"))
+    deal = F.pmod(F.xxhash64("item", "words"), F.lit(n_blocks))
+    blocks = pieces.groupBy(deal.alias("block")).agg(F.collect_list(F.struct("item", "words")).alias("pieces"))
+    pairs = packs.crossJoin(blocks).repartition(n_packs * n_blocks, "pack", "block").select("texts", "pieces")
+    found = pairs.mapInArrow(_search(window), "key long, check long, spans array<struct<low: int, high: int>>, items array<long>")
+    found = found.groupBy("key", "check").agg(
+        F.flatten(F.collect_list("spans")).alias("ranges"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
+    )
+    united = map_rows(found, _unite, "n_hit long, spans array<struct<start: int, words: int>>")
+    return stored(united.drop("ranges"), "benchmark_hits")
+
+
 def find_benchmark_text(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -202,23 +334,22 @@ def find_benchmark_text(
     nothing; an item without an id makes hits but is not listed; rows that share an item id
     are one item.
 
-    The items travel to every executor. A benchmark of over ``MAX_BENCHMARK_CHARS``
-    characters raises ``ValueError``: search it in parts.
+    The benchmark may be of any size. Texts are searched when this is called; the returned
+    rows are joined to what was found by two hashes of their text.
     """
-    size = benchmark.agg(F.coalesce(F.sum(F.length(item_text_col)), F.lit(0))).first()[0]
-    if size > MAX_BENCHMARK_CHARS:
-        raise ValueError(f"the benchmark has {size} characters, more than {MAX_BENCHMARK_CHARS}; search it in parts")
-    items = benchmark.select(F.col(item_col).cast("long"), F.col(item_text_col)).distinct().collect()
-    automaton, pairs = _automaton([r[0] for r in items], [r[1] for r in items], window)
-    found = map_texts(
-        docs,
-        text_col,
-        lambda: _search(automaton, pairs),
-        "n_words long, n_hit long, items array<long>, spans array<struct<start: int, words: int>>",
-    )
-    n_words, n_hit = found.columns[len(docs.columns) :][:2]
+    text = F.col(text_col)
+    keys = F.xxhash64(text), F.xxhash64(F.lit(1), text)
+    texts = docs.select(keys[0].alias("key"), keys[1].alias("check"), text.alias("text"))
+    hits = _hits(texts, benchmark.select(F.col(item_col).cast("long"), F.col(item_text_col)), window)
+    found = map_texts(docs, text_col, _count_words, "n_words long")
+    n_words = found.columns[-1]
+    key, check, items, n_hit, spans = names = [fresh_name(found, f"_{c}") for c in hits.columns]
+    found = found.join(hits.toDF(*names), (keys[0] == F.col(key)) & (keys[1] == F.col(check)), "left")
+    for name, value in ("n_hit", F.coalesce(n_hit, F.lit(0))), ("items", F.coalesce(items, F.array())), ("spans", F.coalesce(spans, F.array())):
+        found = found.withColumn(fresh_name(found, name), value)
+        n_hit = found.columns[-1] if name == "n_hit" else n_hit
     rule = (F.col(n_hit) > 0) & (F.col(n_hit) >= F.col(n_words) * F.lit(min_coverage))
-    return found.withColumn(fresh_name(found, "contaminated"), rule)
+    return found.withColumn(fresh_name(found, "contaminated"), rule).drop(*names)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
