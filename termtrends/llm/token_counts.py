@@ -1,6 +1,7 @@
 """Token counts by greedy longest match, in time linear in the text.
 
-The vocabulary is a byte trie with failure links. When a word leaves the trie at a node, the
+The vocabulary is a byte trie with failure links. The last byte of a word is a symbol of its
+own, so tokens that only end words match there and nowhere else. When a word leaves the trie at a node, the
 link says where reading goes on, and a stored number says how many tokens the greedy match
 has finished by then. Counting therefore reads each byte once and builds no token.
 """
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame
 
 from termtrends.llm.frames import map_texts
 
-_WORD_END = "</w>"
+#: Added to the last byte of a word.
+_LAST = 256
 #: Words whose counts a task keeps at most.
 _CACHED = 300_000
 
@@ -30,22 +32,34 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
+def _marked(word: bytes) -> list[int]:
+    symbols = list(word)
+    if symbols:
+        symbols[-1] += _LAST
+    return symbols
+
+
 class TokenCounter(dict):
-    """Number of tokens of a word; as a dict, of the words met lately."""
+    """Number of tokens of a word; as a dict, of the words met lately.
+
+    ``tokens`` match before the end of a word and ``last`` at its end; without ``last``,
+    ``tokens`` match there too.
+    """
 
-    def __init__(self, tokens: Iterable[bytes]):
+    def __init__(self, tokens: Iterable[bytes], last: Iterable[bytes] | None = None):
+        tokens = list(tokens)
         self.moves: list[dict[int, int]] = [{}]
         final = {0: False}
-        for token in tokens:
+        for token in [*map(list, tokens), *map(_marked, tokens if last is None else last)]:
             node = 0
             for byte in token:
                 node = self.moves[node].setdefault(byte, len(self.moves))
                 if node == len(self.moves):
                     self.moves.append({})
             final[node] = True
-        missing = [b for b in range(256) if not final.get(self.moves[0].get(b, 0))]
+        missing = [b for b in range(2 * _LAST) if not final.get(self.moves[0].get(b, 0))]
         if missing:
-            raise ValueError(f"{len(missing)} single bytes are no tokens, so some words have no count")
+            raise ValueError(f"{len(missing)} single bytes, inside or at the end of words, are no tokens, so some words have no count")
         self.link, self.done = [0] * len(self.moves), [0] * len(self.moves)
         queue = deque([0])
         while queue:
@@ -64,7 +78,7 @@ class TokenCounter(dict):
     def __missing__(self, word: str) -> int:
         node = count = 0
         moves, link, done = self.moves, self.link, self.done
-        for byte in word.encode():
+        for byte in _marked(word.encode()):
             while byte not in moves[node]:
                 count += done[node]
                 node = link[node]
@@ -78,28 +92,37 @@ class TokenCounter(dict):
         return count
 
 
-def load_vocabulary(path: str) -> tuple[set[bytes], str]:
-    """Tokens and word pattern of a byte-level ``tokenizer.json``; word-end marks are dropped."""
+def load_vocabulary(path: str) -> tuple[set[bytes], set[bytes], str]:
+    """Tokens inside words, tokens at their end, and word pattern of a byte-level ``tokenizer.json``.
+
+    In a vocabulary without word-end marks, all tokens are in both sets.
+    """
     with open(path, encoding="utf-8") as file:
         tokenizer = json.load(file)
     special = {t["content"] for t in tokenizer["added_tokens"]}
-    alphabet = _byte_alphabet()
-    tokens = {t.removesuffix(_WORD_END) for t in tokenizer["model"]["vocab"] if t not in special}
+    alphabet, mark = _byte_alphabet(), tokenizer["model"].get("end_of_word_suffix")
+    inside, last = set(), set()
+    for token in tokenizer["model"]["vocab"].keys() - special:
+        ends = bool(mark) and token.endswith(mark)
+        raw = bytes(alphabet[c] for c in (token.removesuffix(mark) if ends else token))
+        if raw:
+            (last if ends else inside).add(raw)
     split = tokenizer["pre_tokenizer"]["pretokenizers"][0]
-    return {bytes(alphabet[c] for c in t) for t in tokens if t}, split["pattern"]["Regex"]
+    return inside, last if mark else inside, split["pattern"]["Regex"]
 
 
 def count_tokens(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words`` and ``n_tokens`` of each whole text.
 
     Texts are composed (NFC), lower-cased and cut into words by the vocabulary's pattern;
-    each word is cut into the longest tokens from left to right. A null or empty text has
+    each word is cut into the longest tokens from left to right, where tokens with a word-end
+    mark match only at the end of a word and the others only before it. A null or empty text has
     no words. ``vocabulary_path`` is a file that the executors can open.
     """
 
     def make():
-        tokens, pattern = load_vocabulary(vocabulary_path)
-        counter, words = TokenCounter(tokens), regex.compile(pattern).findall
+        inside, last, pattern = load_vocabulary(vocabulary_path)
+        counter, words = TokenCounter(inside, last), regex.compile(pattern).findall
 
         def work(rows: pa.RecordBatch, texts: pa.Array) -> list:
             found = []

@@ -51,24 +51,26 @@ def test_ledger_measures_and_policies(spark):
 def test_token_counts_equal_greedy_matching(spark):
     rng = random.Random(1)
     tokens = {bytes([b]) for b in range(256)} | {"".join(rng.choice("abc") for _ in range(rng.randint(2, 6))).encode() for _ in range(60)}
-    counter = TokenCounter(tokens)
+    last = {bytes([b]) for b in range(256)} | {"".join(rng.choice("abc") for _ in range(rng.randint(2, 6))).encode() for _ in range(60)}
 
-    def greedy(raw):
+    def greedy(raw, tokens, last):
         count = at = 0
         while at < len(raw):
-            at = next(end for end in range(len(raw), at, -1) if raw[at:end] in tokens)
+            at = next(end for end in range(len(raw), at, -1) if raw[at:end] in (last if end == len(raw) else tokens))
             count += 1
         return count
 
-    for _ in range(3000):
-        word = "".join(rng.choice("abcé") for _ in range(rng.randint(1, 25)))
-        assert counter[word] == greedy(word.encode())
+    for counter, ends in (TokenCounter(tokens), tokens), (TokenCounter(tokens, last), last):
+        for _ in range(3000):
+            word = "".join(rng.choice("abcé") for _ in range(rng.randint(1, 25)))
+            assert counter[word] == greedy(word.encode(), tokens, ends)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokens, pattern = load_vocabulary(path)
-    texts = [None, "", "It's 42 Café—NAÏVE words\n" * 9]
+    tokens, last, pattern = load_vocabulary(path)
+    assert b"ation" in last and len(last) == 34_483 and len(tokens) == 49_406 - 34_483
+    texts = [None, "", "It's 42 Café—NAÏVE words\n" * 9, "thermonuclear kalomitu overwordsmith xqthe"]
     rows = count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
     found = [regex.findall(pattern, (t or "").lower()) for t in texts]
-    assert [(r["n_words"], r["n_tokens"]) for r in rows] == [(len(w), sum(greedy(x.encode()) for x in w)) for w in found]
+    assert [(r["n_words"], r["n_tokens"]) for r in rows] == [(len(w), sum(greedy(x.encode(), tokens, last) for x in w)) for w in found]
 
 
 def test_alignment_and_notices(spark):
