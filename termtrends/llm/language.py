@@ -212,7 +212,12 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", min_score: float = 0.0) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose language is known with at least ``min_score``."""
+    """The rows of ``docs``, unchanged, whose language is known with at least ``min_score``.
+
+    If ``model`` is ``None``, no language can be told apart, and every text with a letter stays.
+    """
+    if model is None:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     found = identify_language(docs, model, text_col)
     language, score = found.columns[-2:]
     return found.where((F.col(language) != UNDETERMINED) & (F.col(score) >= min_score)).select(*docs.columns)

@@ -10,6 +10,7 @@ from collections import Counter
 
 import regex
 
+import corpus_pipeline
 from termtrends.llm.language import identify_language, keep_identified, train_language_model
 from termtrends.llm.licenses import align, scan_licenses
 from termtrends.llm.quality import POLICIES, RULES, ablation, passes, policy_mask, quality_ledger
@@ -108,3 +109,6 @@ def test_languages_of_unseen_texts(spark):
     assert keep_identified(frame, model).columns == frame.columns and keep_identified(frame, model).count() == len(unseen) - 2
     assert train_language_model(frame.limit(0)) is None
     assert {r["lang_pred"] for r in identify_language(frame, None).collect()} == {"und"}
+    unlabelled = frame.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identified_language(spark, unlabelled, "")
+    assert {r["doc_id"] for r in kept.collect()} == {r[0] for r in unseen} - {900, 901}
