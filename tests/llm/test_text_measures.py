@@ -12,7 +12,7 @@ import regex
 
 import corpus_pipeline
 from termtrends.llm.language import identify_language, keep_identified, train_language_model
-from termtrends.llm.licenses import align, scan_licenses
+from termtrends.llm.licenses import TEMPLATES, align, scan_licenses
 from termtrends.llm.quality import POLICIES, RULES, ablation, passes, policy_mask, quality_ledger
 from termtrends.llm.token_counts import TokenCounter, count_tokens, load_vocabulary
 from pyspark.sql import functions as F
@@ -90,6 +90,30 @@ def test_alignment_and_notices(spark):
     assert rows[0]["licenses"][0]["start"] == 240 and rows[0]["licenses"][0]["words"] == 5
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    gnu, commons = "licensed under the GNU {}General Public License, version {}", "Licensed under CC BY{} 4.0"
+    cases = {
+        gnu.format("", 2): ["GPL-2.0"],
+        gnu.format("", 3): ["GPL-3.0"],
+        gnu.format("", 1): [],
+        gnu.format("Lesser ", "2.1"): ["LGPL-2.1"],
+        gnu.format("Lesser ", 3): ["LGPL-3.0"],
+        gnu.format("Affero ", 3): ["AGPL-3.0"],
+        commons.format(""): ["CC-BY-4.0"],
+        commons.format("-SA"): ["CC-BY-SA-4.0"],
+        commons.format("-NC"): ["CC-BY-NC-4.0"],
+        "the 2 nd " + commons.format("-NC"): ["CC-BY-NC-4.0"],
+        commons.format("-NC-SA"): ["CC-BY-NC-SA-4.0"],
+        "Licensed under CC BY 3.0": [],
+        "Licensed under the Educational Community License, Version 2.0": [],
+        "Licensed under the Apache License, Version 2.0, in 2 of 20 files": ["Apache-2.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software": ["LGPL-3.0"],
+        **{text: [name] for name, texts in TEMPLATES.items() for text in texts},
+    }
+    rows = scan_licenses(spark.createDataFrame([(t,) for t in cases], "text string")).collect()
+    assert {r["text"]: [x["license"] for x in r["licenses"]] for r in rows} == cases
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ei", "ung", "ver"], "cc": ["ção", "lh", "es", "os"]}
