@@ -1,9 +1,9 @@
 """Removal of word passages that already occur earlier in a collection.
 
-The collection is parsed relative to itself, as in relative Lempel-Ziv compression: a
-document becomes a list of *factors*, each a run of words that also stands earlier (in a
-document of smaller id, or further up in the same one). Factors of ``min_words`` words or
-more are duplicate spans.
+A passage of ``min_words`` words is a copy if it also stands earlier (in a document of
+smaller id, or further up in the same one). Equal hashes decide that; no longest match is
+sought. Copies that continue one source are joined into *factors*, the duplicate spans, so
+a long copy is split where the earliest source of its passages changes.
 
 1. Every document is cut into overlapping reference blocks. All passages of ``min_words``
    words that share their smallest 5-word hash, the anchor, start in one block, so equal
