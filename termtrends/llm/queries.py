@@ -21,6 +21,7 @@ from termtrends.llm.licenses import scan_licenses
 from termtrends.llm.near_duplicates import near_duplicate_groups
 from termtrends.llm.pieces import decode_pieces, encode_pieces
 from termtrends.llm.quality import POLICIES, passes, quality_ledger
+from termtrends.llm.ranking import rank_documents
 from termtrends.llm.substrings import remove_repeats
 from termtrends.llm.token_counts import count_tokens
 
@@ -106,6 +107,11 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def benchmark_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return rank_documents(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), k=20)
+
+
 def formatted_conversations(messages: DataFrame) -> DataFrame:
     """Formatted conversations, described by what their formatted text says when read back."""
     formatted = format_conversations(messages)
