@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtrends.llm.chats import format_conversations, parse, unescape
+from termtrends.llm.collocations import collocations
 from termtrends.llm.decontamination import find_benchmark_text
 from termtrends.llm.frames import map_rows
 from termtrends.llm.language import identify_language, train_language_model
@@ -112,6 +113,11 @@ def benchmark_rankings(spark: SparkSession, root: str) -> DataFrame:
     return rank_documents(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), k=20)
 
 
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_documents(spark, root, "lang"), max_words=3, min_count=10, top=2000)
+
+
 def formatted_conversations(messages: DataFrame) -> DataFrame:
     """Formatted conversations, described by what their formatted text says when read back."""
     formatted = format_conversations(messages)
