@@ -23,6 +23,7 @@ from termtrends.llm.near_duplicates import near_duplicate_groups
 from termtrends.llm.pieces import decode_pieces, encode_pieces
 from termtrends.llm.quality import POLICIES, passes, quality_ledger
 from termtrends.llm.ranking import rank_documents
+from termtrends.llm.repeats import remove_repeated_bytes
 from termtrends.llm.substrings import remove_repeats
 from termtrends.llm.token_counts import count_tokens
 
@@ -118,6 +119,12 @@ def document_collocations(spark: SparkSession, root: str) -> DataFrame:
     return collocations(_documents(spark, root, "lang"), max_words=3, min_count=10, top=2000)
 
 
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of every document lie in strings of 400 bytes that occur more than once."""
+    kept = remove_repeated_bytes(_documents(spark, root), min_bytes=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def formatted_conversations(messages: DataFrame) -> DataFrame:
     """Formatted conversations, described by what their formatted text says when read back."""
     formatted = format_conversations(messages)
