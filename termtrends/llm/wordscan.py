@@ -1,8 +1,9 @@
 """Vectorised word scanning of Arrow string columns.
 
 Texts stay in the Arrow buffers Spark hands over: words are found with byte masks and
-hashed with prefix sums, so no Python object is made per word. Word hashes are 64-bit
-polynomials over random byte values; sequences of words are hashed from the word hashes.
+hashed with prefix sums, so no Python object is made per word. A hash is a 64-bit sum of bytes,
+each multiplied by a random number of its place in the word; sequences of words are hashed from
+the word hashes in the same way.
 """
 
 from __future__ import annotations
@@ -14,10 +15,6 @@ import numpy as np
 import pyarrow as pa
 
 _SPAN = 1 << 20
-_rng = np.random.Generator(np.random.PCG64(20240607))
-_BYTE_VALUES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 #: Bytes that end a word: blank, tab, line feed, vertical tab, form feed, carriage return.
@@ -79,13 +76,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    out = np.full(count + 1, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+def _place_factors(count: int) -> np.ndarray:
+    """A random factor for each place in a word."""
+    return mix(mix(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
 
 
-_TABLES = {"up": _powers(_BASE, 2 * _SPAN), "down": _powers(_BASE_INVERSE, 2 * _SPAN)}
+_FACTORS = _place_factors(_SPAN)
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -97,14 +93,12 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
         high = max(int(np.searchsorted(end, base + _SPAN, side="right")), low + 1)
         stop = end[high - 1]
         size = int(stop - base)
-        if size < len(_TABLES["up"]):
-            up, down = _TABLES["up"], _TABLES["down"]
-        else:
-            up, down = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
-        total = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[base:stop]] * up[:size], out=total[1:])
         s, e = start[low:high] - base, end[low:high] - base
-        out[low:high] = mix((total[e] - total[s]) * down[s])
+        place = np.arange(size) - np.repeat(s, np.diff(s, append=size))
+        factors = _FACTORS if size <= _SPAN else _place_factors(size)
+        total = np.zeros(size + 1, np.uint64)
+        np.cumsum((data[base:stop] + np.uint64(1)) * factors[place], out=total[1:])
+        out[low:high] = mix(total[e] - total[s])
         low = high
     return out
 
@@ -130,10 +124,9 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     count = len(hashes) - size + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    total = hashes[:count].copy()
+    total = hashes[:count] * _FACTORS[0]
     for i in range(1, size):
-        total *= _BASE
-        total += hashes[i : i + count]
+        total += hashes[i : i + count] * _FACTORS[i]
     return mix(total)
 
 
