@@ -55,18 +55,17 @@ def fit_series(t: np.ndarray, y: np.ndarray, f: np.ndarray, lengths: np.ndarray)
     np.maximum.at(t_max, seg, t)
     distinct_days = t_max > t_min
 
-    # A finite maximum exists only when failures are not confined to one end day
-    # (successes occur on every day, so that is the only way the data separate).
-    has_fail = f > 0
-    fail_lo = np.full(n_seg, np.inf)
-    fail_hi = np.full(n_seg, -np.inf)
-    np.minimum.at(fail_lo, seg[has_fail], t[has_fail])
-    np.maximum.at(fail_hi, seg[has_fail], t[has_fail])
-    any_fail = np.isfinite(fail_lo)
-    no_success = _sums(seg, (y > 0).astype(np.float64), n_seg) == 0
-    only_low_end = any_fail & (fail_hi <= t_min)
-    only_high_end = any_fail & (fail_lo >= t_max)
-    separated = ~any_fail | only_low_end | only_high_end | no_success
+    # A finite maximum exists only when the days with successes and those with failures
+    # overlap by more than one day at an end; otherwise a day separates them.
+    def first_and_last_day(some):
+        low, high = np.full(n_seg, np.inf), np.full(n_seg, -np.inf)
+        np.minimum.at(low, seg[some], t[some])
+        np.maximum.at(high, seg[some], t[some])
+        return low, high
+
+    fail_lo, fail_hi = first_and_last_day(f > 0)
+    hit_lo, hit_hi = first_and_last_day(y > 0)
+    separated = (fail_hi <= hit_lo) | (fail_lo >= hit_hi)
 
     status[~distinct_days] = TOO_FEW_DAYS
     status[distinct_days & separated] = NOT_CONVERGED

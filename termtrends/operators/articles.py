@@ -38,15 +38,9 @@ def version_rank(df: DataFrame):
     )
 
 
-def latest_per_url(raw_articles: DataFrame) -> DataFrame:
-    """One row per (publication, url): the winning version, columns unchanged.
-
-    Expressed as ``min`` over a sort-key struct rather than ``row_number`` over a window:
-    the aggregate combines versions map-side, so a URL with very many versions (or the
-    null-URL group of an outlet) never lands whole in one task.
-    """
-    best = raw_articles.groupBy("publication", "url").agg(F.min(version_rank(raw_articles)).alias("v"))
-    return best.select(
+def unpack_version(ranked: DataFrame, *more: str) -> DataFrame:
+    """The article columns of a ``version_rank`` struct ``v``, and the columns ``more``."""
+    return ranked.select(
         "publication",
         "url",
         F.col("v.k4").alias("headline"),
@@ -54,24 +48,26 @@ def latest_per_url(raw_articles: DataFrame) -> DataFrame:
         F.col("v.k6").alias("author"),
         F.col("v.k8").alias("news_desk"),
         F.col("v._etl_loaded_at_date").alias("_etl_loaded_at_date"),
+        *more,
     )
 
 
+def latest_per_url(raw_articles: DataFrame) -> DataFrame:
+    """One row per (publication, url): the winning version, columns unchanged.
+
+    Expressed as ``min`` over a sort-key struct rather than ``row_number`` over a window:
+    the aggregate combines versions map-side, so a URL with very many versions (or the
+    null-URL group of an outlet) never lands whole in one task.
+    """
+    return unpack_version(raw_articles.groupBy("publication", "url").agg(F.min(version_rank(raw_articles)).alias("v")))
+
+
 def latest_with_first_load(raw_articles: DataFrame) -> DataFrame:
     """``latest_per_url`` plus ``_first_load``: the earliest load time of the URL."""
     best = raw_articles.groupBy("publication", "url").agg(
         F.min(version_rank(raw_articles)).alias("v"), F.min("_etl_loaded_at_date").alias("_first_load")
     )
-    return best.select(
-        "publication",
-        "url",
-        F.col("v.k4").alias("headline"),
-        F.col("v.publication_date").alias("publication_date"),
-        F.col("v.k6").alias("author"),
-        F.col("v.k8").alias("news_desk"),
-        F.col("v._etl_loaded_at_date").alias("_etl_loaded_at_date"),
-        "_first_load",
-    )
+    return unpack_version(best, "_first_load")
 
 
 def drop_null_headlines(latest: DataFrame) -> DataFrame:

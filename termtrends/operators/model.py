@@ -139,11 +139,30 @@ def _fit_batches(keys: Sequence[str]):
 
 def fit_trends(model_inputs: DataFrame, keys: Sequence[str] = TERM_KEYS) -> DataFrame:
     """Fit logit(p) = coef_intercept + coef_time * t per key, with se, rse, p-value and status."""
+    return fit_day_series(day_series(model_inputs, keys), keys)
+
+
+def fit_day_series(series: DataFrame, keys: Sequence[str] = TERM_KEYS) -> DataFrame:
+    """The fits of ``fit_trends`` from rows that hold their day series as arrays t, y and f."""
     keys = list(keys)
-    ship_package(model_inputs.sparkSession)
-    series = day_series(model_inputs, keys)
-    schema = fit_schema([series.schema[k] for k in keys])
-    return series.mapInPandas(_fit_batches(keys), schema)
+    ship_package(series.sparkSession)
+    return series.select(*keys, "t", "y", "f").mapInPandas(_fit_batches(keys), fit_schema([series.schema[k] for k in keys]))
+
+
+def all_day_series(model_inputs: DataFrame, totals_by_day: DataFrame, start, end) -> DataFrame:
+    """Day series of every term over all days of its outlet in [start, end].
+
+    On a day without the term it has no successes and all occurrences of the day are failures.
+    Such days are added to the arrays from one list per outlet, so they never become rows.
+    """
+    start, end = as_date(start), as_date(end)
+    days = totals_by_day.where(F.col("publication_date").between(F.lit(start), F.lit(end)))
+    point = F.struct(elapsed_days(F.col("publication_date"), F.lit(start)).alias("t"), F.col("total_frequency").alias("n"))
+    days = days.groupBy("publication").agg(F.array_sort(F.collect_list(point)).alias("days"))
+    hits = F.map_from_arrays("t", "y")
+    rows = day_series(model_inputs, TERM_KEYS).withColumn("hits", hits).join(days, "publication")
+    filled = rows.withColumn("y", F.transform("days.t", lambda t: F.coalesce(F.element_at("hits", t), F.lit(0).cast("long"))))
+    return filled.select(*TERM_KEYS, F.col("days.t").alias("t"), "y", F.zip_with("days.n", "y", lambda n, y: n - y).alias("f"))
 
 
 def fit_term(model_inputs: DataFrame, publication: str, term: str) -> DataFrame:

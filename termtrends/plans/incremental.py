@@ -6,22 +6,18 @@ The work is proportional to the load and the partitions it touches, not to the
 history:
 
 1. the load's raw rows are appended under their own ``_load`` partition;
-2. the change plan is computed from the state before the merge and stored once: the
-   stored versions the load replaces (found by a key-column scan, then read only from
-   their home partitions) and the winning versions;
-3. stored versions: winners replace their keys in their home partitions (outlet slot and month
-   of first load);
-4. the signed term counts of winners minus replaced versions are added to the count
-   marts, partition by partition, each partition recording the loads it has applied.
-
-Every step reads only the stored plan and tables written by earlier steps, so
-rerunning a stopped merge gives the same tables.
+2. the stored versions that the load replaces are found by a key-column scan, then read only
+   from their home partitions (outlet slot and month of first load);
+3. winning versions replace them, and only the partitions they live in are written anew;
+4. the signed term counts of winners minus replaced versions are added to the partitions of the
+   count marts that they touch.
+
+All of it becomes visible in one step, so a merge that stops anywhere has changed nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +27,7 @@ from termtrends import schemas
 from termtrends.operators.articles import RAW_COLUMNS, drop_null_headlines, latest_with_first_load, present_articles
 from termtrends.operators.counts import COUNT_KEYS, flag_stop_words
 from termtrends.operators.terms import clean_terms
-from termtrends.plans.warehouse import HOME_FIELD, Warehouse, load_key, read_if_present
+from termtrends.plans.warehouse import HOME_FIELD, Warehouse, load_key
 from termtrends.session import cut_lineage
 from termtrends.sources.archives import select_periods
 
@@ -60,165 +56,106 @@ def _null_safe_join_keep(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     return left.join(right, _null_safe_condition(left, right, keys), "left").select(left["*"], *extra)
 
 
-class ChangePlan:
-    """What a load changes, stored once under ``<warehouse>/staging/<load>/``.
+def _values(df: DataFrame, partition: str) -> list[int]:
+    """The partitions that rows belong to: at most one for each outlet slot and month, or bucket."""
+    return [r[0] for r in df.select(partition).distinct().collect()]
 
-    ``replaced`` holds the stored versions of the load's URLs before the merge and
-    ``winners`` the versions that win after it, each with its home partition.
-    """
 
-    def __init__(self, warehouse: Warehouse, key: str):
-        self.wh = warehouse
-        self.key = key
-        self.folder = os.path.join(warehouse.root, "staging", key)
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.folder, name)
-
-    def read(self, name: str, schema: T.StructType) -> DataFrame | None:
-        return read_if_present(self.wh.spark, self.path(name), schema)
-
-    def done(self, step: str) -> bool:
-        return self.read(f"{step}_done", T.StructType([T.StructField("ok", T.BooleanType())])) is not None
-
-    def finish(self, step: str) -> None:
-        self.wh.spark.createDataFrame([(True,)], "ok boolean").write.mode("overwrite").parquet(self.path(f"{step}_done"))
-
-    def stored(self) -> bool:
-        return self.done("plan")
-
-    def _stored_versions_of(self, keys: DataFrame) -> DataFrame:
-        """Stored versions of ``keys``: a key-column scan finds their home partitions, and
-        only those partitions are read in full."""
-        versions = self.wh.versions_with_home()
-        if versions is None:
-            return self.wh.empty(HOMED_VERSIONS)
-        located = _null_safe_join(versions.select(*URL_KEYS, "_home"), keys, URL_KEYS, "left_semi")
-        homes = [r[0] for r in located.select("_home").distinct().collect()]  # at most one per outlet slot and month
-        return _null_safe_join(versions.where(F.col("_home").isin(homes)), keys, URL_KEYS, "left_semi")
-
-    def store(self, new_rows: DataFrame) -> None:
-        keys = new_rows.select(*URL_KEYS).distinct()
-        replaced = cut_lineage(self._stored_versions_of(keys))
-        latest = latest_with_first_load(replaced.select(*RAW_COLUMNS).unionByName(new_rows.select(*RAW_COLUMNS)))
-        # A URL keeps its home partition; a new URL lives under its outlet slot and first-load month.
-        homes = replaced.select(*URL_KEYS, F.col("_home").alias("_old_home"))
-        winners = _null_safe_join_keep(latest, homes, URL_KEYS).withColumn(
-            "_home", F.coalesce(F.col("_old_home"), self.wh.home_of(F.col("_first_load")))
-        )
-        winners.select(*RAW_COLUMNS, "_home").write.mode("overwrite").parquet(self.path("winners"))
-        replaced.write.mode("overwrite").parquet(self.path("replaced"))
-        self.finish("plan")
-
-    def winners(self) -> DataFrame:
-        return self.read("winners", HOMED_VERSIONS)
-
-    def replaced(self) -> DataFrame:
-        return self.read("replaced", HOMED_VERSIONS)
-
-    def count_delta(self, stop: DataFrame) -> DataFrame:
-        """Signed change of every (publication, day, term) count, with its stop flag."""
-
-        def signed(versions: DataFrame, sign: int) -> DataFrame:
-            terms = clean_terms(present_articles(drop_null_headlines(versions.select(*RAW_COLUMNS))))
-            return terms.withColumn("_sign", F.lit(sign))
-
-        changes = signed(self.winners(), 1).unionByName(signed(self.replaced(), -1))
-        delta = changes.groupBy(*COUNT_KEYS).agg(F.sum("_sign").alias("frequency")).where(F.col("frequency") != 0)
-        return flag_stop_words(delta, stop)
-
-
-def _changed_partitions(current: DataFrame | None, delta: DataFrame, keys, measure: str, partition: str, carried=()) -> DataFrame:
-    """The partitions that ``delta`` touches, with its changes added; groups that fall to 0 go."""
-    if current is None:
-        current = delta.limit(0)
-    touched = current.join(delta.select(partition).distinct(), partition, "left_semi")
-    both = touched.select(*delta.columns).unionByName(delta)
-    total = F.sum(measure).cast("long").alias(measure)
-    return both.groupBy(*keys, partition).agg(*(F.max(c).alias(c) for c in carried), total).where(F.col(measure) > 0)
-
-
-def _replace_groups(current: DataFrame, fresh: DataFrame, keys, partition: str) -> DataFrame:
-    """Rows of the partitions touched by ``fresh``: untouched groups kept, touched ones replaced."""
-    parts = fresh.select(partition).distinct()
-    in_parts = current.join(F.broadcast(parts), partition, "left_semi")
-    kept = _null_safe_join(in_parts, fresh.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(fresh)
-
-
-def merge_versions(warehouse: Warehouse, plan: ChangePlan) -> DataFrame:
-    """Rewrite only the home partitions of the URLs this load touched."""
-    winners = plan.winners()
-    current = warehouse.or_empty(warehouse.versions_with_home(), HOMED_VERSIONS)
-    merged = cut_lineage(_replace_groups(current, winners, URL_KEYS, "_home"))
-    warehouse.write_partitions(merged, "versions", "_home")
-    return warehouse.versions()
-
-
-def merge_counts(warehouse: Warehouse, plan: ChangePlan) -> None:
-    """Apply the load's signed count changes to the three count marts.
-
-    The new content of every touched partition is staged before any mart is written, so a
-    rerun after a stop writes the same content again.
-    """
-    delta = cut_lineage(plan.count_delta(warehouse.stop_words()))
+def _stored_versions_of(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+    """Stored versions of ``keys``: a scan of the key columns finds the partitions to read in full."""
+    versions = warehouse.or_empty(warehouse.versions_with_home(), HOMED_VERSIONS)
+    homes = _values(_null_safe_join(versions.select(*URL_KEYS, "_home"), keys, URL_KEYS, "left_semi"), "_home")
+    return _null_safe_join(versions.where(F.col("_home").isin(homes)), keys, URL_KEYS, "left_semi")
+
+
+def _winners(warehouse: Warehouse, replaced: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The winning version of each URL of a load. A URL keeps its home; a new one gets that of its first load."""
+    latest = latest_with_first_load(replaced.select(*RAW_COLUMNS).unionByName(new_rows.select(*RAW_COLUMNS)))
+    homes = replaced.select(*URL_KEYS, F.col("_home").alias("_old_home"))
+    home = F.coalesce(F.col("_old_home"), warehouse.home_of(F.col("_first_load")))
+    return _null_safe_join_keep(latest, homes, URL_KEYS).withColumn("_home", home).select(*RAW_COLUMNS, "_home")
+
+
+def merge_versions(warehouse: Warehouse, winners: DataFrame) -> None:
+    """Put winning versions in place of the stored ones, in the partitions they live in."""
+    homes = _values(winners, "_home")
+    current = warehouse.or_empty(warehouse.versions_with_home(), HOMED_VERSIONS).where(F.col("_home").isin(homes))
+    kept = _null_safe_join(current, winners.select(*URL_KEYS), URL_KEYS, "left_anti")
+    warehouse.write(kept.unionByName(winners), "versions", replace=homes)
+
+
+def count_changes(new: DataFrame, old: DataFrame, stop: DataFrame) -> DataFrame:
+    """Signed change of every (publication, day, term) count when ``new`` versions replace ``old``."""
+
+    def signed(versions: DataFrame, sign: int) -> DataFrame:
+        terms = clean_terms(present_articles(drop_null_headlines(versions.select(*RAW_COLUMNS))))
+        return terms.withColumn("_sign", F.lit(sign))
+
+    changes = signed(new, 1).unionByName(signed(old, -1))
+    delta = changes.groupBy(*COUNT_KEYS).agg(F.sum("_sign").alias("frequency")).where(F.col("frequency") != 0)
+    return flag_stop_words(delta, stop)
+
+
+def merge_counts(warehouse: Warehouse, delta: DataFrame) -> None:
+    """Add signed count changes to the three count marts; groups that fall to 0 go."""
     by_day = delta.groupBy(*DAY_KEYS).agg(F.sum("frequency").alias("total_frequency"))
     by_term = delta.groupBy(*TERM_KEYS).agg(F.sum("frequency").alias("total_frequency"))
-    marts = {
-        "daily_term_counts": (warehouse.raw_counts(), warehouse.with_month(delta), COUNT_KEYS, "frequency", "_month", ["stop_word"]),
-        "daily_totals": (warehouse.raw_totals_by_day(), warehouse.with_month(by_day), DAY_KEYS, "total_frequency", "_month"),
-        "term_totals": (warehouse.raw_totals_by_term(), warehouse.with_term_bucket(by_term), TERM_KEYS, "total_frequency", "_bucket"),
-    }
-    if not plan.done("staged"):
-        for name, (current, change, *rest) in marts.items():
-            _changed_partitions(current, change, *rest).write.mode("overwrite").parquet(plan.path(name))
-            change.select(rest[2]).distinct().write.mode("overwrite").parquet(plan.path(f"{name}_touched"))
-        plan.finish("staged")
-    for name, (current, _, _, _, partition, *_) in marts.items():
-        staged, touched = (warehouse.spark.read.parquet(plan.path(n)) for n in (name, f"{name}_touched"))
-        if current is None or touched.join(staged, partition, "left_anti").isEmpty():
-            warehouse.write_partitions(staged, name, partition)
-            continue
-        # A partition lost its last row, which only a full overwrite can express.
-        others = current.join(touched, partition, "left_anti").select(*staged.columns)
-        warehouse.write_partitions(cut_lineage(others.unionByName(staged)), name, partition, dynamic=False)
-
-
-def prepare(warehouse: Warehouse, key: str | None = None) -> None:
-    """Make stored versions and marts hold every raw load but ``key``, which is to be merged.
-
-    They are rebuilt from the raw history if they were never completed, or if loads were
-    appended without being merged.
+    changes = [
+        ("daily_term_counts", warehouse.raw_counts(), warehouse.with_month(delta), COUNT_KEYS, "frequency", "_month", ["stop_word"]),
+        ("daily_totals", warehouse.raw_totals_by_day(), warehouse.with_month(by_day), DAY_KEYS, "total_frequency", "_month", []),
+        ("term_totals", warehouse.raw_totals_by_term(), warehouse.with_term_bucket(by_term), TERM_KEYS, "total_frequency", "_bucket", []),
+    ]
+    for name, current, change, keys, measure, partition, carried in changes:
+        touched = _values(change, partition)
+        if current is not None:
+            change = current.where(F.col(partition).isin(touched)).select(*change.columns).unionByName(change)
+        total = F.sum(measure).cast("long").alias(measure)
+        fresh = change.groupBy(*keys, partition).agg(*(F.max(c).alias(c) for c in carried), total).where(F.col(measure) > 0)
+        warehouse.write(fresh, name, replace=touched)
+
+
+def prepare(warehouse: Warehouse, key: str | None = None, marts: bool = True) -> None:
+    """Make stored versions (and marts) hold every raw load, but for ``key``, which is to be merged.
+
+    They are rebuilt only if they were never built or if loads were appended without being merged.
     """
-    state = warehouse.state()
-    if state is None or warehouse.versions() is None or warehouse.raw_loads() - {key} - set(state["loads"]):
-        warehouse.rebuild_versions()
-        warehouse.rebuild_marts(from_versions=True)
-
-
-def merge_rows(warehouse: Warehouse, new_rows: DataFrame, key: str, update_marts: bool = True) -> ChangePlan:
-    """Merge raw article versions, named by ``key``, into stored versions (and marts), once."""
-    plan = ChangePlan(warehouse, key)
-    state = warehouse.state()
-    loads = set(state["loads"]) if state else set()
-    if key in loads:
-        return plan
-    if not plan.stored():
-        plan.store(new_rows)
-    merge_versions(warehouse, plan)
-    if update_marts:
-        merge_counts(warehouse, plan)
-        warehouse.record(loads | {key})
-    return plan
+    with warehouse.change() as state:
+        stored = warehouse.raw_loads() - ({key} - (state.version_loads or set()))
+        if state.version_loads is None and not stored and warehouse.base_root is None:
+            state.version_loads = set()
+        elif state.version_loads is None or stored - state.version_loads:
+            warehouse.rebuild_versions()
+        if marts and (state.count_loads is None or state.version_loads - state.count_loads):
+            if state.version_loads or warehouse.base_root is not None:
+                warehouse.rebuild_marts()
+            else:
+                state.count_loads = set()
+
+
+def merge_rows(warehouse: Warehouse, new_rows: DataFrame, key: str, update_marts: bool = True) -> None:
+    """Append raw article versions as load ``key`` and merge them into stored versions (and marts), once."""
+    with warehouse.change() as state:
+        prepare(warehouse, key, update_marts)
+        if key in state.version_loads:
+            return
+        new_rows = warehouse.append_raw(new_rows, key)
+        replaced = cut_lineage(_stored_versions_of(warehouse, new_rows.select(*URL_KEYS).distinct()))
+        winners = cut_lineage(_winners(warehouse, replaced, new_rows))
+        merge_versions(warehouse, winners)
+        state.version_loads |= {key}
+        if update_marts:
+            merge_counts(warehouse, cut_lineage(count_changes(winners, replaced, warehouse.stop_words())))
+            state.count_loads |= {key}
 
 
 def merge_load(warehouse: Warehouse, archive_docs: DataFrame, loaded_at: dt.datetime, periods=None,
-               update_marts: bool = True, strict: bool = False) -> ChangePlan:
+               update_marts: bool = True, strict: bool = False) -> None:
     """Append one load of archive documents and merge it into stored versions (and marts)."""
     key = load_key(loaded_at, select_periods(archive_docs, periods))
-    prepare(warehouse, key)
-    new_rows = warehouse.ingest(archive_docs, loaded_at, periods, strict, key)
-    return merge_rows(warehouse, new_rows, key, update_marts)
+    with warehouse.change():
+        prepare(warehouse, key, update_marts)
+        new_rows = warehouse.ingest(archive_docs, loaded_at, periods, strict, key)
+        merge_rows(warehouse, new_rows, key, update_marts)
 
 
 def staged_view(versions: DataFrame) -> DataFrame:
@@ -228,7 +165,7 @@ def staged_view(versions: DataFrame) -> DataFrame:
 
 def merge_latest_articles(warehouse: Warehouse, archive_docs: DataFrame, loaded_at: dt.datetime, periods=None) -> DataFrame:
     merge_load(warehouse, archive_docs, loaded_at, periods, update_marts=False)
-    return staged_view(warehouse.versions())
+    return staged_view(warehouse.or_empty(warehouse.versions(), schemas.RAW_ARTICLES))
 
 
 def incremental_mart_refresh(warehouse: Warehouse, archive_docs: DataFrame, loaded_at: dt.datetime, periods=None) -> DataFrame:

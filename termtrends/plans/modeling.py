@@ -53,8 +53,9 @@ def _fit_and_store(warehouse: Warehouse, inputs: DataFrame, windows: DataFrame)
     fits = model.ok_fits(model.fit_trends(inputs, keys)).withColumn("model_output_id", output_id())
     fits = cut_lineage(fits)
     quality.enforce(quality.check_model_outputs(fits, "outputs"))
-    warehouse.write_outputs(fits)
-    warehouse.register(windows)
+    with warehouse.change():
+        warehouse.write_outputs(fits)
+        warehouse.register(windows)
     return fits.select(*RESULT_COLUMNS)
 
 

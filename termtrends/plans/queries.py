@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, shift_months
 from termtrends.operators import approx, articles, counts, model, quality, runs, terms, topics
-from termtrends.plans import modeling, monthly, reports
+from termtrends.plans import modeling, monthly, refits, reports
 from termtrends.plans.pipeline import Marts, Sources, articles_of, counts_of
 from termtrends.plans.warehouse import Warehouse
 from termtrends.schemas import RAW_ARTICLES
@@ -333,24 +333,53 @@ def shrinking_terms_report(spark: SparkSession, root: str, as_at=DEFAULT_AS_AT,
     return reports.shrinking_terms_report(_materialized_trials(Sources(spark, root)), as_at, **kw)
 
 
+def _wire_articles(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(RAW_ARTICLES).parquet(f"{root}/wire_articles.parquet")
+
+
 def outlet_term_overlap(spark: SparkSession, root: str, as_at=dt.date(2024, 12, 1), **kw) -> DataFrame:
     """Terms growing in several outlets at once, over the history in ``wire_articles``."""
-    articles = spark.read.schema(RAW_ARTICLES).parquet(f"{root}/wire_articles.parquet")
-    trials = Marts.of(counts_of(articles, Sources(spark, root).stop_words)).trials
+    trials = Marts.of(counts_of(_wire_articles(spark, root), Sources(spark, root).stop_words)).trials
     return reports.outlet_term_overlap(trials, as_at, **kw)
 
 
 def trend_backtest(spark: SparkSession, root: str, first=dt.date(2024, 9, 1), last=dt.date(2024, 11, 1), **kw) -> DataFrame:
     """Trends fitted at each month start, tested against the month that followed in ``wire_articles``."""
-    articles = spark.read.schema(RAW_ARTICLES).parquet(f"{root}/wire_articles.parquet")
-    return reports.trend_backtest(articles, Sources(spark, root).stop_words, modeling.month_starts(first, last), **kw)
+    return reports.trend_backtest(_wire_articles(spark, root), Sources(spark, root).stop_words, modeling.month_starts(first, last), **kw)
 
 
-def monthly_trend_cycle(spark: SparkSession, root: str, as_at=DEFAULT_AS_AT, **kw) -> DataFrame:
-    """One monthly run in a new warehouse that holds the history in ``wire_articles``."""
+def wire_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """A new warehouse that holds the history in ``wire_articles``."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    warehouse.append_raw(spark.read.schema(RAW_ARTICLES).parquet(f"{root}/wire_articles.parquet"), "history")
+    warehouse.append_raw(_wire_articles(spark, root), "history")
     Sources(spark, root).table("stop_list").write.parquet(warehouse.path("stop_list"))
+    return warehouse
+
+
+def refit_stale_runs(spark: SparkSession, root: str, **kw) -> DataFrame:
+    """Refit the runs whose window changed in ``wire_articles`` after they were made."""
+    warehouse = wire_warehouse(spark, root)
+    warehouse.register(Sources(spark, root).runs)
+    return refits.refit_stale_runs(warehouse, **kw)
+
+
+def _wire_counts(spark: SparkSession, root: str) -> DataFrame:
+    return cut_lineage(counts_of(_wire_articles(spark, root), Sources(spark, root).stop_words))
+
+
+def significant_trends(spark: SparkSession, root: str, start=dt.date(2024, 6, 1), end=dt.date(2024, 12, 1), **kw) -> DataFrame:
+    """Terms of all outlets in ``wire_articles`` whose use really changed over a window."""
+    return reports.significant_trends(_wire_counts(spark, root), start, end, **kw)
+
+
+def term_change_points(spark: SparkSession, root: str, start=dt.date(2024, 6, 1), end=dt.date(2024, 12, 1), **kw) -> DataFrame:
+    """When the use of each frequent term in ``wire_articles`` changed, and to what share."""
+    return reports.term_change_points(_wire_counts(spark, root), start, end, **kw)
+
+
+def monthly_trend_cycle(spark: SparkSession, root: str, as_at=DEFAULT_AS_AT, **kw) -> DataFrame:
+    """One monthly run in a new warehouse that holds the history in ``wire_articles``."""
+    warehouse = wire_warehouse(spark, root)
     return monthly.monthly_trend_cycle(warehouse, spark.read.parquet(f"{root}/wire_archives.parquet"), as_at, **kw)
 
 

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, as_date, shift_months
 from termtrends.functions.text import MONTH_NAMES
 from termtrends.operators import model
+from termtrends.operators.changes import change_points
 from termtrends.operators.counts import TERM_TRIALS_SQL
-from termtrends.operators.topics import DEFAULT_MAX_RSE, DEFAULT_TOP_N, reliable_fits
+from termtrends.operators.significance import adjusted_p_values
+from termtrends.operators.topics import DEFAULT_MAX_RSE, DEFAULT_TOP_N, exclude_terms, reliable_fits
 from termtrends.plans.pipeline import Marts, counts_of
 from termtrends.session import cut_lineage
 
@@ -42,6 +44,34 @@ def outlet_term_overlap(
     return shared.where(F.col("outlets") >= 2)
 
 
+def _whole_window(counts: DataFrame, start, end, min_frequency: int) -> DataFrame:
+    """Series of each frequent term over all days of a window, those without the term included."""
+    marts = Marts.of(counts)
+    return model.all_day_series(model.model_window(marts.trials, start, end, min_frequency), marts.totals_by_day, start, end)
+
+
+def significant_trends(
+    counts: DataFrame,
+    start,
+    end,
+    min_frequency: int = model.DEFAULT_MIN_FREQUENCY,
+    max_fdr: float = 0.05,
+) -> DataFrame:
+    """Terms whose use grew or shrank over a window, with at most ``max_fdr`` false finds expected.
+
+    Fits see every day of the window, so a term that stops appearing shrinks. The terms of all
+    outlets are tested together; month names are left out.
+    """
+    tested = model.ok_fits(model.fit_day_series(exclude_terms(_whole_window(counts, start, end, min_frequency))))
+    found = adjusted_p_values(cut_lineage(tested.select(*model.TERM_KEYS, "coef_time", "p_value_time")))
+    return found.where(F.col("adjusted_p_value") <= max_fdr)
+
+
+def term_change_points(counts: DataFrame, start, end, min_frequency: int = model.DEFAULT_MIN_FREQUENCY) -> DataFrame:
+    """The stretches of steady share of each frequent term over a window."""
+    return change_points(_whole_window(counts, start, end, min_frequency), start)
+
+
 def trend_backtest(
     articles: DataFrame,
     stop_words: DataFrame,

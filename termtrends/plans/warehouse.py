@@ -5,22 +5,28 @@ folder of input tables (``loaded_articles``, ``model_runs``, ``model_outputs``,
 ``stop_list``): the raw history is the base raw table plus every batch this warehouse
 appended, and likewise for runs and outputs.
 
-Writes are idempotent so a job stopped at any point can simply be rerun:
-
-* raw rows and rejects of a load go to their own ``_load`` partition, overwritten
-  as a whole by a rerun of the same load; a load is named by its time and its content;
-* marts are rebuilt in full (overwrite) from the raw history;
-* a ``state`` row, written last, names the loads that the stored versions and marts hold
-  and the partition settings they were written with;
-* model outputs go to their run's partition (dynamic overwrite), and the run row is
-  appended last, as the commit marker.
+Tables change in one step. Every write goes to a new folder, and a row appended to ``state``
+names the folders that make up each table. A job that changes several tables appends it once,
+at its end, so readers find all old tables or all new ones, wherever the job stops, and a
+stopped job is simply run again. Folders that no state names any more are never read; they may
+be deleted once no older reader is at work. A warehouse has one writer at a time.
+
+* raw rows and rejects of a load have a partition of their own, named by the load's time and
+  content, so a rerun of the same load replaces its rows;
+* stored article versions and count marts remember which loads they hold. They may lag behind
+  the raw table; the next merge or rebuild brings them up to date.
 """
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import os
+import re
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +56,7 @@ MONTH_FIELD = T.StructField("_month", T.IntegerType())
 HOME_FIELD = T.StructField("_home", T.IntegerType())
 LOAD_FIELD = T.StructField("_load", T.StringType())
 BUCKET_FIELD = T.StructField("_bucket", T.IntegerType())
+RAW_WITH_LOAD = T.StructType(schemas.RAW_ARTICLES.fields + [LOAD_FIELD])
 
 
 def outlet_slot(slots: int = OUTLET_SLOTS) -> F.Column:
@@ -83,14 +90,36 @@ def with_term_bucket(df: DataFrame, slots: int = OUTLET_SLOTS, buckets: int = BU
 OUTPUT_SCHEMA = T.StructType(schemas.MODEL_OUTPUTS.fields + [T.StructField("se_time", T.DoubleType(), True)])
 
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("step", T.LongType()),
-        T.StructField("outlet_slots", T.IntegerType()),
-        T.StructField("term_buckets", T.IntegerType()),
-        T.StructField("loads", T.ArrayType(T.StringType())),
-    ]
+STATE_SCHEMA = (
+    "step long, outlet_slots int, term_buckets int, tables map<string, array<string>>,"
+    " version_loads array<string>, count_loads array<string>, replaced_runs array<long>"
 )
+# The partition column of each stored table; the runs table has none.
+PARTITION_OF = {
+    "raw_articles": "_load",
+    "quarantine": "_load",
+    "versions": "_home",
+    "daily_term_counts": "_month",
+    "daily_totals": "_month",
+    "term_totals": "_bucket",
+    "outputs": "model_run_id",
+}
+
+
+@dataclass
+class State:
+    """What a warehouse holds: the folders of every table, and the loads in versions and marts.
+
+    ``version_loads`` and ``count_loads`` are ``None`` until versions or marts are first built.
+    """
+
+    outlet_slots: int
+    term_buckets: int
+    step: int = 0
+    tables: dict[str, list[str]] = field(default_factory=dict)
+    version_loads: set[str] | None = None
+    count_loads: set[str] | None = None
+    replaced_runs: set[int] = field(default_factory=set)
 
 
 def load_key(loaded_at: dt.datetime, rows: DataFrame) -> str:
@@ -126,25 +155,79 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.base_root = base_root
-        state = self.state()
-        self.outlet_slots = state["outlet_slots"] if state else outlet_slots
-        self.term_buckets = state["term_buckets"] if state else term_buckets
-
-    def state(self) -> T.Row | None:
-        """The last recorded state, or ``None`` before the first build."""
-        states = self._read("state", STATE_SCHEMA)
-        return None if states is None else states.orderBy(F.desc("step")).first()
-
-    def record(self, loads: set[str]) -> None:
-        """Commit that stored versions and marts hold exactly these loads and the base table."""
-        last = self.state()
-        row = ((last["step"] if last else 0) + 1, self.outlet_slots, self.term_buckets, sorted(loads))
+        self._new = State(outlet_slots, term_buckets)
+        self._changing = False
+        self.state = self._latest()
+
+    @property
+    def outlet_slots(self) -> int:
+        return self.state.outlet_slots
+
+    @property
+    def term_buckets(self) -> int:
+        return self.state.term_buckets
+
+    def _latest(self) -> State:
+        """The last recorded state."""
+        states = read_if_present(self.spark, self.path("state"), STATE_SCHEMA)
+        row = None if states is None else states.orderBy(F.desc("step")).first()
+        if row is None:
+            return copy.deepcopy(self._new)
+        loads = [None if row[name] is None else set(row[name]) for name in ("version_loads", "count_loads")]
+        return State(row["outlet_slots"], row["term_buckets"], row["step"], row["tables"], *loads, set(row["replaced_runs"]))
+
+    @contextmanager
+    def change(self) -> Iterator[State]:
+        """Change tables: all at once when the block ends, or none if it fails.
+
+        Within the block, this object reads what the block has written. Blocks may be nested;
+        the outermost one counts.
+        """
+        if self._changing:
+            yield self.state
+            return
+        self._changing, self.state = True, self._latest()
+        before = copy.deepcopy(self.state)
+        try:
+            yield self.state
+            if self.state != before:
+                self._record(self.state)
+                self.state.step += 1
+        except BaseException:
+            self.state = before
+            raise
+        finally:
+            self._changing = False
+
+    def _record(self, state: State) -> None:
+        loads = [None if x is None else sorted(x) for x in (state.version_loads, state.count_loads)]
+        row = (state.step + 1, state.outlet_slots, state.term_buckets, state.tables, *loads, sorted(state.replaced_runs))
         self.spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("state"))
 
+    def write(self, df: DataFrame, name: str, replace: Iterable | None = None) -> None:
+        """Write rows of table ``name`` to a new folder, which joins the table.
+
+        Its partitions take the place of those with the same value and of those in ``replace``.
+        Rows are rebalanced on the partition column first, so each partition is written as few
+        well-sized files (adaptive execution splits a hot one).
+        """
+        partition, folder = PARTITION_OF.get(name), f"_v={uuid.uuid4().hex}"
+        path = os.path.join(self.path(name), folder)
+        if partition is None:
+            df.coalesce(1).write.parquet(path)
+            written = {folder: None}
+        else:
+            df.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+            values = self.spark.read.schema(df.schema).parquet(path).select(partition).distinct().collect()  # one for each partition
+            written = {f"{folder}/{partition}={v[0]}": str(v[0]) for v in values}
+        gone = {str(v) for v in replace or ()} | set(written.values())
+        with self.change() as state:
+            kept = [f for f in state.tables.get(name, []) if f.rpartition("/")[2].partition("=")[2] not in gone]
+            state.tables[name] = [*kept, *written]
+
     def raw_loads(self) -> set[str]:
-        """Names of the loads in the raw table: one per load, from its partition values."""
-        raw = self._read("raw_articles", T.StructType(schemas.RAW_ARTICLES.fields + [LOAD_FIELD]))
-        return set() if raw is None else {r[0] for r in raw.select("_load").distinct().collect()}
+        """Names of the loads in the raw table."""
+        return {f.rpartition("=")[2] for f in self.state.tables.get("raw_articles", [])}
 
     def with_month(self, df: DataFrame) -> DataFrame:
         return with_month(df, self.outlet_slots)
@@ -159,16 +242,23 @@ class Warehouse:
         return os.path.join(self.root, name)
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame | None:
-        return read_if_present(self.spark, self.path(name), schema)
+        """A stored table as of this object's state; ``None`` if it was never written."""
+        folders = self.state.tables.get(name)
+        if not folders:
+            return None if folders is None else self.empty(schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+        return reader.parquet(*(os.path.join(self.path(name), f) for f in folders)).select(*schema.fieldNames())
 
     def _base(self, name: str) -> DataFrame | None:
         if self.base_root is None:
             return None
         return read_table(self.spark, self.base_root, name)
 
-    def _layered(self, base_name: str, own_name: str, schema: T.StructType) -> DataFrame:
+    def _layered(self, base_name: str, own_name: str, schema: T.StructType, replaced: set[int] = frozenset()) -> DataFrame:
         own = self._read(own_name, schema)
         base = self._base(base_name)
+        if base is not None and replaced:
+            base = base.where(~F.col("model_run_id").isin(sorted(replaced)))
         parts = [p.select(*[c.name for c in schema.fields if c.name in p.columns]) for p in (base, own) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], schema)
@@ -184,7 +274,7 @@ class Warehouse:
 
     def stop_words(self) -> DataFrame:
         """The warehouse's own stop list, else that of the base folder, else the default one."""
-        own = self._read("stop_list", schemas.STOP_LIST)
+        own = read_if_present(self.spark, self.path("stop_list"), schemas.STOP_LIST)
         if own is None and self.base_root is not None:
             own = read_if_present(self.spark, os.path.join(self.base_root, "stop_list.parquet"), schemas.STOP_LIST)
         return trimmed_stop_words(own if own is not None else default_stop_words(self.spark))
@@ -193,15 +283,14 @@ class Warehouse:
         return self._layered("model_runs", "runs", schemas.MODEL_RUNS)
 
     def outputs(self) -> DataFrame:
-        return self._layered("model_outputs", "outputs", OUTPUT_SCHEMA)
+        return self._layered("model_outputs", "outputs", OUTPUT_SCHEMA, self.state.replaced_runs)
 
     def quarantine(self) -> DataFrame | None:
         df = self._read("quarantine", T.StructType(archives_reject_fields()))
         return None if df is None else df.drop("_load")
 
     def own_raw(self) -> DataFrame | None:
-        df = self._read("raw_articles", T.StructType(schemas.RAW_ARTICLES.fields + [LOAD_FIELD]))
-        return None if df is None else df.select(*schemas.RAW_ARTICLES.fieldNames())
+        return self._read_partitioned("raw_articles", schemas.RAW_ARTICLES, LOAD_FIELD)
 
     # --- marts ----------------------------------------------------------------------
 
@@ -248,48 +337,42 @@ class Warehouse:
             raise FileNotFoundError(f"no count marts in {self.root}; build the warehouse first")
         return Marts(counts, self.totals_by_day(), self.totals_by_term(), stored=True)
 
-    def write_partitions(self, df: DataFrame, name: str, partition: str, dynamic: bool = True) -> None:
-        """Overwrite ``name``: only the partitions present in ``df`` when ``dynamic``.
-
-        Rows are rebalanced on the partition column first, so each partition is written
-        as few well-sized files (AQE splits a hot partition) rather than one small file
-        per task and partition.
-        """
-        writer = df.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
-
-    def rebuild_marts(self, from_versions: bool = False) -> DataFrame:
+    def write_marts(self, counts: DataFrame) -> None:
+        """Store ``counts`` as the count mart, and both totals made from it."""
+        with self.change() as state:
+            for name in ("daily_term_counts", "daily_totals", "term_totals"):
+                state.tables[name] = []
+            self.write(self.with_month(counts), "daily_term_counts")
+            built = Marts.of(self.counts())
+            self.write(self.with_month(built.totals_by_day), "daily_totals")
+            self.write(self.with_term_bucket(built.totals_by_term), "term_totals")
+
+    def rebuild_marts(self) -> DataFrame:
         """Rebuild the three count marts in full from all raw history; return the counts.
 
-        With ``from_versions`` the stored winning versions are counted instead of
-        choosing them again from the raw history (same result, one shuffle less). Versions
-        that are stored already are brought up to date first.
+        Where winning versions are stored, they are brought up to date and counted, which
+        saves choosing them again.
         """
-        loads = self.raw_loads()
-        if not from_versions and self.versions() is not None:
-            self.rebuild_versions()
-            from_versions = True
-        if from_versions:
-            articles = present_articles(drop_null_headlines(self.versions()))
-            counts = daily_term_counts(clean_terms(articles), self.stop_words())
-        else:
-            counts = counts_of(self.raw_history(), self.stop_words())
-        self.write_partitions(self.with_month(counts), "daily_term_counts", "_month", dynamic=False)
-        stored = self.counts()
-        built = Marts.of(stored)
-        self.write_partitions(self.with_month(built.totals_by_day), "daily_totals", "_month", dynamic=False)
-        self.write_partitions(self.with_term_bucket(built.totals_by_term), "term_totals", "_bucket", dynamic=False)
-        self.record(loads)
-        return stored
-
-    def rebuild_versions(self) -> DataFrame:
+        with self.change() as state:
+            if state.version_loads is None:
+                counts = counts_of(self.raw_history(), self.stop_words())
+            else:
+                if self.raw_loads() - state.version_loads:
+                    self.rebuild_versions()
+                articles = present_articles(drop_null_headlines(self.or_empty(self.versions(), schemas.RAW_ARTICLES)))
+                counts = daily_term_counts(clean_terms(articles), self.stop_words())
+            self.write_marts(counts)
+            state.count_loads = self.raw_loads()
+        return self.counts()
+
+    def rebuild_versions(self) -> None:
         """Store the winning version of every URL of the raw history, under its home month."""
         latest = latest_with_first_load(self.raw_history())
         homed = latest.withColumn("_home", self.home_of(F.col("_first_load"))).drop("_first_load")
-        self.write_partitions(homed, "versions", "_home", dynamic=False)
-        return self.versions()
+        with self.change() as state:
+            state.tables["versions"] = []
+            self.write(homed, "versions")
+            state.version_loads = self.raw_loads()
 
     # --- ingest ---------------------------------------------------------------------
 
@@ -317,8 +400,10 @@ class Warehouse:
             n_bad = rejects.count()
             if n_bad:
                 raise DataQualityError(f"{n_bad} archive documents have no valid publication time")
-        self._write_load(rejects, "quarantine", key)
-        return self.append_raw(accepted, key)
+        with self.change():
+            self._write_load(rejects, "quarantine", key)
+            self.append_raw(accepted, key)
+        return self.load_rows(key)
 
     def append_raw(self, records: DataFrame, key: str) -> DataFrame:
         """Append raw article rows (already stamped with their load time) as load ``key``.
@@ -331,37 +416,28 @@ class Warehouse:
 
     def load_rows(self, key: str) -> DataFrame:
         """Raw rows stored under one load key."""
-        stored = self._read("raw_articles", T.StructType(schemas.RAW_ARTICLES.fields + [LOAD_FIELD]))
+        stored = self.or_empty(self._read("raw_articles", RAW_WITH_LOAD), RAW_WITH_LOAD)
         return stored.where(F.col("_load") == key).select(*schemas.RAW_ARTICLES.fieldNames())
 
     def _write_load(self, df: DataFrame, name: str, key: str) -> None:
-        (
-            df.withColumn("_load", F.lit(key))
-            .hint("rebalance")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_load")
-            .parquet(self.path(name))
-        )
+        if not re.fullmatch(r"[\w.-]+", key):
+            raise ValueError(f"a load is named by letters, digits, '_', '.' and '-', not {key!r}")
+        self.write(df.withColumn("_load", F.lit(key)), name, replace=[key])
 
     # --- model runs -----------------------------------------------------------------
 
-    def write_outputs(self, outputs: DataFrame) -> None:
-        """Store outputs under their run; a rerun replaces the partial outputs of its run."""
-        (
-            outputs.select(*[f.name for f in OUTPUT_SCHEMA.fields])
-            .hint("rebalance", "model_run_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("model_run_id")
-            .parquet(self.path("outputs"))
-        )
+    def write_outputs(self, outputs: DataFrame, runs: Iterable[int] = ()) -> None:
+        """Store outputs under their run, in place of what the run had.
+
+        ``runs`` names runs that lose their old outputs even if ``outputs`` has none for them.
+        """
+        with self.change() as state:
+            self.write(outputs.select(*OUTPUT_SCHEMA.fieldNames()), "outputs", replace=runs)
+            state.replaced_runs |= set(runs)
 
     def register(self, new_runs: DataFrame) -> None:
-        """Append run rows: the commit marker of their outputs."""
-        new_runs.select(*[f.name for f in schemas.MODEL_RUNS.fields]).coalesce(1).write.mode("append").parquet(
-            self.path("runs")
-        )
+        """Add run rows. Done in one change with their outputs, they appear together."""
+        self.write(new_runs.select(*schemas.MODEL_RUNS.fieldNames()), "runs")
 
     def own_runs(self) -> DataFrame | None:
         return self._read("runs", schemas.MODEL_RUNS)
@@ -395,5 +471,7 @@ def build_warehouse(
     rebuilt in full rather than patched. Loading the same periods twice adds raw rows
     but changes no count.
     """
-    warehouse.ingest(archive_docs, loaded_at, periods, strict)
-    return warehouse.rebuild_marts()
+    with warehouse.change():
+        warehouse.ingest(archive_docs, loaded_at, periods, strict)
+        warehouse.rebuild_marts()
+    return warehouse.counts()

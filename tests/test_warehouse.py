@@ -149,12 +149,11 @@ def test_merge_rewrites_only_home_partitions_of_touched_urls(spark, tmp_path):
     incremental.merge_rows(wh, spark.createDataFrame(july, RAW_ARTICLES), "load-1")
     (first_home,) = {r["_home"] for r in wh.versions_with_home().collect()}
     assert first_home % 1_000_000 == 202408
-    home = tmp_path / "wh" / "versions" / f"_home={first_home}"
-    before = {p.name: p.stat().st_mtime_ns for p in home.iterdir()}
+    (home,) = wh.state.tables["versions"]
     august = [row(f"v{i}", (8, 1 + i), dt.datetime(2024, 9, 1)) for i in range(3)]
     incremental.merge_rows(wh, spark.createDataFrame(august, RAW_ARTICLES), "load-2")
-    assert {p.name: p.stat().st_mtime_ns for p in home.iterdir()} == before
-    homes = sorted(p.name for p in (tmp_path / "wh" / "versions").iterdir() if p.name.startswith("_home="))
+    assert home in wh.state.tables["versions"]
+    homes = sorted(folder.split("/")[1] for folder in wh.state.tables["versions"])
     assert homes == [f"_home={first_home}", f"_home={first_home + 1}"]
     revised = [("P", "Headline u1 revised", dt.datetime(2024, 8, 20, 9), "A", "D", "u1", dt.datetime(2024, 9, 2))]
     incremental.merge_rows(wh, spark.createDataFrame(revised, RAW_ARTICLES), "load-3")
@@ -170,13 +169,13 @@ def test_load_of_one_outlet_leaves_other_outlets_partitions(spark, tmp_path):
         return (pub, f"Storm {url}", dt.datetime(2024, 7, 5, 9), "A", "D", url, load)
     both = [row(p, f"{p}-{i}", dt.datetime(2024, 8, 1)) for p in ("Ledger", "Courier") for i in range(4)]
     incremental.merge_rows(wh, spark.createDataFrame(both, RAW_ARTICLES), "load-1")
-    counts_dir = tmp_path / "wh" / "daily_term_counts"
     other = {r["_month"] for r in wh.raw_counts().where("publication = 'Courier'").collect()}
-    stamps = {d.name: sorted(f.stat().st_mtime_ns for f in d.iterdir()) for d in counts_dir.iterdir() if d.name.startswith("_month=")}
+    before = {folder.split("/")[1]: folder for folder in wh.state.tables["daily_term_counts"]}
     one = [row("Ledger", "Ledger-9", dt.datetime(2024, 8, 2))]
     incremental.merge_rows(wh, spark.createDataFrame(one, RAW_ARTICLES), "load-2")
-    after = {d.name: sorted(f.stat().st_mtime_ns for f in d.iterdir()) for d in counts_dir.iterdir() if d.name.startswith("_month=")}
+    after = {folder.split("/")[1]: folder for folder in wh.state.tables["daily_term_counts"]}
+    assert after != before
     for m in other:
-        assert after[f"_month={m}"] == stamps[f"_month={m}"]
+        assert after[f"_month={m}"] == before[f"_month={m}"]
     got = {(r["publication"], r["headline_term"]): r["frequency"] for r in wh.counts().collect()}
     assert got[("Ledger", "storm")] == 5 and got[("Courier", "storm")] == 4

@@ -3,11 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from termtrends.plans import incremental
 from termtrends.plans.pipeline import Marts, counts_of
 from termtrends.plans.warehouse import Warehouse, build_warehouse
-from termtrends.schemas import ARCHIVE_DOCS
+from termtrends.schemas import ARCHIVE_DOCS, RAW_ARTICLES
 
 LOADED = dt.datetime(2024, 12, 1)
 
@@ -54,24 +55,58 @@ def test_merge_build_merge_and_plain_ingest(spark, warehouse):
     assert_rebuilt(warehouse, {"fourth", "other"})
 
 
-def test_rerun_after_a_stop_at_any_write(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("job", [incremental.incremental_mart_refresh, build_warehouse])
+def test_a_stop_inside_any_write_leaves_the_old_tables(spark, warehouse, monkeypatch, job):
+    build_warehouse(warehouse, archive(spark, 8, "Kept", "https://x.example/8"), LOADED)
     incremental.incremental_mart_refresh(warehouse, archive(spark, 9, "Old words"), LOADED)
-    write, revised = Warehouse.write_partitions, archive(spark, 10, "New")
-    for stop_at in range(1, 5):
+    write, revised = DataFrameWriter.parquet, archive(spark, 10, "New")
+    stop_at, before = 0, warehouse.state
+    while True:
+        stop_at += 1
         calls = []
 
-        def stopping(self, *args, **kwargs):
-            calls.append(args)
-            if len(calls) == stop_at:
-                raise KeyboardInterrupt
-            write(self, *args, **kwargs)
-
-        monkeypatch.setattr(Warehouse, "write_partitions", stopping)
-        with pytest.raises(KeyboardInterrupt):
-            incremental.incremental_mart_refresh(warehouse, revised, LOADED)
-    monkeypatch.setattr(Warehouse, "write_partitions", write)
-    incremental.incremental_mart_refresh(warehouse, revised, LOADED)
-    assert_rebuilt(warehouse, {"new"})
+        def stopping(self, path, *args, **kwargs):
+            write(self, path, *args, **kwargs)
+            if path.startswith(warehouse.root) and "/state" not in path:
+                calls.append(path)
+                if len(calls) == stop_at:
+                    raise KeyboardInterrupt
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+        try:
+            job(warehouse, revised, LOADED)
+            break
+        except KeyboardInterrupt:
+            # Files are never written over, so an equal state means equal tables.
+            assert warehouse.state == before == Warehouse(spark, warehouse.root).state
+            if stop_at == 5:
+                assert_rebuilt(warehouse, {"kept", "old", "words"})
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    assert stop_at >= 6
+    assert_rebuilt(warehouse, {"kept", "new"})
+    incremental.incremental_mart_refresh(warehouse, archive(spark, 11, "Late", "https://x.example/3"), LOADED)
+    assert_rebuilt(Warehouse(spark, warehouse.root), {"kept", "new", "late"})
+
+
+def test_merges_without_marts_rebuild_nothing(spark, warehouse, monkeypatch):
+    for month in (8, 9):
+        incremental.merge_latest_articles(warehouse, archive(spark, month, f"Word {month}"), LOADED)
+    monkeypatch.setattr(Warehouse, "rebuild_versions", None)
+    monkeypatch.setattr(Warehouse, "rebuild_marts", None)
+    got = incremental.merge_latest_articles(warehouse, archive(spark, 10, "Last"), LOADED)
+    assert [r["headline"] for r in got.collect()] == ["Last"]
+    monkeypatch.undo()
+    incremental.incremental_mart_refresh(warehouse, archive(spark, 11, "Counted"), LOADED)
+    assert_rebuilt(warehouse, {"counted"})
+
+
+def test_streamed_rows_outlive_a_rebuild(spark, warehouse):
+    rows_of_load = spark.createDataFrame(
+        [("Ledger", "Streamed", dt.datetime(2024, 9, 1), None, None, "https://x.example/1", LOADED)], RAW_ARTICLES
+    )
+    incremental.merge_rows(warehouse, rows_of_load, "stream-1")
+    build_warehouse(warehouse, archive(spark, 10, "Built", "https://x.example/2"), LOADED)
+    assert_rebuilt(warehouse, {"streamed", "built"})
 
 
 def test_a_warehouse_keeps_its_partition_settings(spark, tmp_path):
