@@ -19,21 +19,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termtrends import schemas
+from termtrends.functions.dates import wall_clock_literal
 from termtrends.operators.articles import RAW_COLUMNS, drop_null_headlines, latest_with_first_load, present_articles
 from termtrends.operators.counts import COUNT_KEYS, flag_stop_words
 from termtrends.operators.terms import clean_terms
-from termtrends.plans.warehouse import HOME_FIELD, Warehouse, load_key
+from termtrends.plans.warehouse import HOME_FIELD, MONTH_FIELD, RAW_WITH_LOAD, Warehouse, load_key
 from termtrends.session import cut_lineage
+from termtrends.sources import archives
 from termtrends.sources.archives import select_periods
 
 DAY_KEYS = ("publication", "publication_date")
 TERM_KEYS = ("publication", "headline_term")
 URL_KEYS = ("publication", "url")
+ARTICLE_KEYS = ("publication", "url", "publication_date", "headline")
+LOADED_AT = "_etl_loaded_at_date"
+COUNTS_WITH_MONTH = T.StructType(schemas.DAILY_TERM_COUNTS.fields + [MONTH_FIELD])
 HOMED_VERSIONS = T.StructType(schemas.RAW_ARTICLES.fields + [HOME_FIELD])
 
 
@@ -68,19 +73,19 @@ def _stored_versions_of(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
     return _null_safe_join(versions.where(F.col("_home").isin(homes)), keys, URL_KEYS, "left_semi")
 
 
-def _winners(warehouse: Warehouse, replaced: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The winning version of each URL of a load. A URL keeps its home; a new one gets that of its first load."""
-    latest = latest_with_first_load(replaced.select(*RAW_COLUMNS).unionByName(new_rows.select(*RAW_COLUMNS)))
+def _winners(warehouse: Warehouse, replaced: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The winning version of each URL among ``candidates``. A URL keeps its home; a new one gets that of its first load."""
+    latest = latest_with_first_load(candidates.select(*RAW_COLUMNS))
     homes = replaced.select(*URL_KEYS, F.col("_home").alias("_old_home"))
     home = F.coalesce(F.col("_old_home"), warehouse.home_of(F.col("_first_load")))
     return _null_safe_join_keep(latest, homes, URL_KEYS).withColumn("_home", home).select(*RAW_COLUMNS, "_home")
 
 
-def merge_versions(warehouse: Warehouse, winners: DataFrame) -> None:
-    """Put winning versions in place of the stored ones, in the partitions they live in."""
-    homes = _values(winners, "_home")
+def replace_versions(warehouse: Warehouse, replaced: DataFrame, winners: DataFrame) -> None:
+    """Put winning versions in place of the replaced ones, in the partitions they live in."""
+    homes = _values(replaced.select("_home").unionByName(winners.select("_home")), "_home")
     current = warehouse.or_empty(warehouse.versions_with_home(), HOMED_VERSIONS).where(F.col("_home").isin(homes))
-    kept = _null_safe_join(current, winners.select(*URL_KEYS), URL_KEYS, "left_anti")
+    kept = _null_safe_join(current, replaced.select(*URL_KEYS), URL_KEYS, "left_anti")
     warehouse.write(kept.unionByName(winners), "versions", replace=homes)
 
 
@@ -140,8 +145,9 @@ def merge_rows(warehouse: Warehouse, new_rows: DataFrame, key: str, update_marts
             return
         new_rows = warehouse.append_raw(new_rows, key)
         replaced = cut_lineage(_stored_versions_of(warehouse, new_rows.select(*URL_KEYS).distinct()))
-        winners = cut_lineage(_winners(warehouse, replaced, new_rows))
-        merge_versions(warehouse, winners)
+        candidates = replaced.select(*RAW_COLUMNS).unionByName(new_rows.select(*RAW_COLUMNS))
+        winners = cut_lineage(_winners(warehouse, replaced, candidates))
+        replace_versions(warehouse, replaced, winners)
         state.version_loads |= {key}
         if update_marts:
             merge_counts(warehouse, cut_lineage(count_changes(winners, replaced, warehouse.stop_words())))
@@ -158,6 +164,71 @@ def merge_load(warehouse: Warehouse, archive_docs: DataFrame, loaded_at: dt.date
         merge_rows(warehouse, new_rows, key, update_marts)
 
 
+def withdraw_load(warehouse: Warehouse, first: dt.date, last: dt.date, publication: str | None = None) -> DataFrame:
+    """Take back the rows loaded on the days from ``first`` to ``last``; return each count that changes.
+
+    Versions that a withdrawn one had replaced count again, on their own day. Raw table, versions
+    and marts change in one step; a second run finds nothing to withdraw. Rows of a base folder
+    are not the warehouse's own and stay.
+    """
+    with warehouse.change() as state:
+        prepare(warehouse)
+        raw = warehouse.or_empty(warehouse.raw_with_load(), RAW_WITH_LOAD)
+        faulty = F.to_date(LOADED_AT).between(F.lit(first), F.lit(last))
+        if publication is not None:
+            faulty = faulty & F.col("publication").eqNullSafe(F.lit(publication))
+        faulty = F.coalesce(faulty, F.lit(False))
+        loads = _values(raw.where(faulty), "_load")
+        keys = cut_lineage(raw.where(faulty).select(*URL_KEYS).distinct())
+        warehouse.write(raw.where(F.col("_load").isin(loads) & ~faulty), "raw_articles", replace=loads)
+        replaced = cut_lineage(_stored_versions_of(warehouse, keys))
+        remaining = _null_safe_join(warehouse.raw_history(), keys, URL_KEYS, "left_semi")
+        winners = cut_lineage(_winners(warehouse, replaced, remaining))
+        replace_versions(warehouse, replaced, winners)
+        delta = cut_lineage(count_changes(winners, replaced, warehouse.stop_words()))
+        months = _values(warehouse.with_month(delta), "_month")
+        before = warehouse.or_empty(warehouse.raw_counts(), COUNTS_WITH_MONTH).where(F.col("_month").isin(months))
+        merge_counts(warehouse, delta)
+        state.version_loads = state.count_loads = warehouse.raw_loads()
+    old = before.select(*COUNT_KEYS, F.col("frequency").alias("_old"))
+    found = _null_safe_join_keep(delta, old, COUNT_KEYS).withColumn("frequency_before", F.coalesce("_old", F.lit(0)))
+    return found.select(*COUNT_KEYS, "frequency_before", (F.col("frequency_before") + F.col("frequency")).alias("frequency_after"))
+
+
+def load_missing_documents(warehouse: Warehouse, archive_docs: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Load the archive documents that the raw table lacks, and account for those of every file.
+
+    Two articles are the same if outlet, URL, publication time and headline are. Each missing one is
+    loaded once and counts for the earliest archive month that holds it; its other copies are
+    ``repeated``. Undated documents go to quarantine and count as ``rejected``. All tables change
+    in one step; a second run loads nothing.
+    """
+    month = ["archive_year", "archive_month"]
+    file = ["publication", *month]
+    accepted = archives.flatten_archives(archive_docs, keep=month)
+    details = F.min(F.struct("author", "news_desk")).alias("details")
+    copies = accepted.groupBy(*ARTICLE_KEYS, *month).agg(F.count(F.lit(1)).alias("n"), details)
+    with warehouse.change():
+        known = warehouse.raw_history().select(*ARTICLE_KEYS).distinct().withColumn("known", F.lit(True))
+        in_order = Window.partitionBy(*ARTICLE_KEYS).orderBy(*month)
+        copies = _null_safe_join_keep(copies, known, ARTICLE_KEYS).withColumn("first", F.row_number().over(in_order) == 1)
+        copies = cut_lineage(copies.withColumn("loaded", (F.col("known").isNull() & F.col("first")).cast("long")))
+        missing = copies.where("loaded = 1").select(*ARTICLE_KEYS, "details.*", wall_clock_literal(loaded_at).alias(LOADED_AT))
+        key = load_key(loaded_at, missing)
+        rejects = archives.archive_rejects(archive_docs)
+        warehouse.quarantine_load(rejects, load_key(loaded_at, rejects))
+        if not missing.isEmpty():
+            merge_rows(warehouse, missing, key)
+    held = F.when(F.col("known"), F.col("n")).otherwise(0)
+    found = copies.groupBy(*file).agg(
+        F.sum(held).alias("present"), F.sum("loaded").alias("loaded"), F.sum(F.col("n") - held - F.col("loaded")).alias("repeated")
+    )
+    files = archive_docs.groupBy(*file).agg(F.count(F.lit(1)).alias("documents"))
+    bad = archives.archive_rejects(archive_docs).groupBy(*file).agg(F.count(F.lit(1)).alias("rejected"))
+    counted = files.join(bad, file, "left").join(found, file, "left").fillna(0, ["rejected", "present", "loaded", "repeated"])
+    return counted.select(*file, "documents", "rejected", "present", "loaded", "repeated")
+
+
 def staged_view(versions: DataFrame) -> DataFrame:
     """Stored versions as staged articles without ids (winners without a headline left out)."""
     return present_articles(drop_null_headlines(versions))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, shift_months
 from termtrends.operators import approx, articles, counts, model, quality, runs, terms, topics
-from termtrends.plans import modeling, monthly, refits, reports
+from termtrends.plans import incremental, modeling, monthly, refits, reports
 from termtrends.plans.pipeline import Marts, Sources, articles_of, counts_of
 from termtrends.plans.warehouse import Warehouse
-from termtrends.schemas import RAW_ARTICLES
+from termtrends.schemas import ARCHIVE_DOCS, RAW_ARTICLES
 from termtrends.session import cut_lineage, materialize, scratch_path
 from termtrends.sources import archives
 from termtrends.sources.delimited import round_trip
@@ -377,6 +377,24 @@ def term_change_points(spark: SparkSession, root: str, start=dt.date(2024, 6, 1)
     return reports.term_change_points(_wire_counts(spark, root), start, end, **kw)
 
 
+def phrase_trends(spark: SparkSession, root: str, start=dt.date(2024, 6, 1), end=dt.date(2024, 12, 1), **kw) -> DataFrame:
+    """Phrases in the headlines of ``wire_articles`` that grow or shrink over a window."""
+    staged = cut_lineage(articles_of(_wire_articles(spark, root)))
+    return reports.phrase_trends(staged, Sources(spark, root).stop_words, start, end, **kw)
+
+
+def withdraw_load(spark: SparkSession, root: str, first=dt.date(2024, 11, 1), last=dt.date(2024, 11, 1),
+                  publication: str | None = None) -> DataFrame:
+    """Take the loads of some days back out of a warehouse that holds ``wire_articles``."""
+    return incremental.withdraw_load(wire_warehouse(spark, root), first, last, publication)
+
+
+def load_missing_documents(spark: SparkSession, root: str, loaded_at=dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Load what a warehouse with ``wire_articles`` lacks of the documents in ``wire_archives``."""
+    archive_docs = spark.read.schema(ARCHIVE_DOCS).parquet(f"{root}/wire_archives.parquet")
+    return incremental.load_missing_documents(wire_warehouse(spark, root), archive_docs, loaded_at)
+
+
 def monthly_trend_cycle(spark: SparkSession, root: str, as_at=DEFAULT_AS_AT, **kw) -> DataFrame:
     """One monthly run in a new warehouse that holds the history in ``wire_articles``."""
     warehouse = wire_warehouse(spark, root)

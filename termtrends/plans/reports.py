@@ -13,12 +13,14 @@ import functools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, as_date, shift_months
+from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, as_date, elapsed_days, shift_months
 from termtrends.functions.text import MONTH_NAMES
 from termtrends.operators import model
 from termtrends.operators.changes import change_points
-from termtrends.operators.counts import TERM_TRIALS_SQL
+from termtrends.operators.counts import TERM_TRIALS_SQL, count_terms, daily_totals
+from termtrends.operators.phrases import frequent_phrases
 from termtrends.operators.significance import adjusted_p_values
+from termtrends.operators.terms import clean_terms
 from termtrends.operators.topics import DEFAULT_MAX_RSE, DEFAULT_TOP_N, exclude_terms, reliable_fits
 from termtrends.plans.pipeline import Marts, counts_of
 from termtrends.session import cut_lineage
@@ -72,6 +74,33 @@ def term_change_points(counts: DataFrame, start, end, min_frequency: int = model
     return change_points(_whole_window(counts, start, end, min_frequency), start)
 
 
+def phrase_trends(
+    articles: DataFrame,
+    stop_words: DataFrame,
+    start,
+    end,
+    min_frequency: int = model.DEFAULT_MIN_FREQUENCY,
+    max_rse: float = DEFAULT_MAX_RSE,
+) -> DataFrame:
+    """Growing and shrinking phrases of staged articles, fitted over all days of a window.
+
+    ``frequency`` counts a phrase over all history. Its share is taken of all term occurrences of a day.
+    """
+    phrases = cut_lineage(frequent_phrases(articles, stop_words, min_frequency))
+    totals = cut_lineage(daily_totals(count_terms(clean_terms(articles))))
+    inside = phrases.where(F.col("publication_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    inputs = inside.select(
+        "publication", F.col("phrase").alias("headline_term"),
+        elapsed_days(F.col("publication_date"), F.lit(as_date(start))).alias("cum_time_elapsed"),
+        F.col("frequency").alias("successes"), F.lit(0).cast("long").alias("failures"),
+    )
+    fits = model.ok_fits(model.fit_day_series(model.all_day_series(inputs, totals, start, end)))
+    reliable = fits.where((F.col("rse_time") < F.lit(float(max_rse))) & ~F.isnan("rse_time"))
+    sizes = phrases.groupBy("publication", "phrase").agg(F.sum("frequency").alias("frequency"))
+    found = reliable.withColumnRenamed("headline_term", "phrase").join(sizes, ["publication", "phrase"])
+    return found.select("publication", "phrase", "frequency", "coef_time", "rse_time")
+
+
 def trend_backtest(
     articles: DataFrame,
     stop_words: DataFrame,

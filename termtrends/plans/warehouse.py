@@ -289,6 +289,10 @@ class Warehouse:
         df = self._read("quarantine", T.StructType(archives_reject_fields()))
         return None if df is None else df.drop("_load")
 
+    def raw_with_load(self) -> DataFrame | None:
+        """Raw rows of this warehouse with ``_load``, the name of their load."""
+        return self._read("raw_articles", RAW_WITH_LOAD)
+
     def own_raw(self) -> DataFrame | None:
         return self._read_partitioned("raw_articles", schemas.RAW_ARTICLES, LOAD_FIELD)
 
@@ -401,10 +405,14 @@ class Warehouse:
             if n_bad:
                 raise DataQualityError(f"{n_bad} archive documents have no valid publication time")
         with self.change():
-            self._write_load(rejects, "quarantine", key)
+            self.quarantine_load(rejects, key)
             self.append_raw(accepted, key)
         return self.load_rows(key)
 
+    def quarantine_load(self, rejects: DataFrame, key: str) -> None:
+        """Keep the rejected documents of load ``key``."""
+        self._write_load(rejects, "quarantine", key)
+
     def append_raw(self, records: DataFrame, key: str) -> DataFrame:
         """Append raw article rows (already stamped with their load time) as load ``key``.
 
@@ -416,7 +424,7 @@ class Warehouse:
 
     def load_rows(self, key: str) -> DataFrame:
         """Raw rows stored under one load key."""
-        stored = self.or_empty(self._read("raw_articles", RAW_WITH_LOAD), RAW_WITH_LOAD)
+        stored = self.or_empty(self.raw_with_load(), RAW_WITH_LOAD)
         return stored.where(F.col("_load") == key).select(*schemas.RAW_ARTICLES.fieldNames())
 
     def _write_load(self, df: DataFrame, name: str, key: str) -> None:
