@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtrends.llm import wordscan
@@ -33,7 +33,7 @@ _GRAM = 32
 _PIECE = 1 << 18
 _BYTE_NAMES = np.random.Generator(np.random.PCG64(400)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK_SCHEMA = "key long, version long, at int, first int, windows int, name long, content long, ladder binary"
+_BLOCK_SCHEMA = "key long, version int, at int, first int, windows int, name long, content long, ladder binary"
 
 
 def _steps(first: int, last: int) -> list[int]:
@@ -76,7 +76,7 @@ def _least(names: np.ndarray, width: int) -> np.ndarray:
 
 
 def _ladder(names: Names, at: np.ndarray, low: np.ndarray, high: np.ndarray, min_bytes: int) -> np.ndarray:
-    """16-bit names of the stretches right and left of each position; outside the text, noise.
+    """One-byte names of the stretches right and left of each position; outside the text, noise.
 
     They only rule windows out, so a chance match costs time and no result.
     """
@@ -88,7 +88,7 @@ def _ladder(names: Names, at: np.ndarray, low: np.ndarray, high: np.ndarray, min
             inside = (start >= low) & (start + longer - shorter <= high)
             name = np.where(inside, 0, noise + np.uint64(len(out)))
             name[inside] = names.of(start[inside], longer - shorter)
-            out.append((name >> np.uint64(40)).astype(np.uint16))
+            out.append((name >> np.uint64(40)).astype(np.uint8))
     return np.stack(out, axis=1)
 
 
@@ -129,57 +129,79 @@ def _blocks(min_bytes: int):
                     continue
                 text, at, first, windows, name, content, ladder = (np.concatenate(parts) for parts in zip(*found))
                 ids = [batch.column(c).to_numpy()[low:high][text] for c in ("key", "version")]
-                ladder = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * ladder.shape[1]), len(ladder), [None, pa.py_buffer(np.ascontiguousarray(ladder))])
+                ladder = pa.FixedSizeBinaryArray.from_buffers(pa.binary(ladder.shape[1]), len(ladder), [None, pa.py_buffer(np.ascontiguousarray(ladder))])
                 columns = [*map(pa.array, ids), *(pa.array(x.astype(np.int32)) for x in (at, first, windows)), pa.array(name), pa.array(content)]
                 yield pa.RecordBatch.from_arrays([*columns, ladder.cast(pa.binary())], names=["key", "version", "at", "first", "windows", "name", "content", "ladder"])
 
     return run
 
 
-def _reach(positions: DataFrame, lengths: list[int], offset: int, name: str) -> DataFrame:
-    """``positions`` with an upper bound ``name`` of the length that another one shares.
+def _shared_length(positions: DataFrame, right: list[int], left: list[int]) -> DataFrame:
+    """``(id, right, left)``: bounds of the lengths around each position that another one shares.
 
-    Each round pairs the rank of a position with the name of the next stretch. Positions with
-    equal pairs get one new rank; a unique one keeps its bound and drops out.
+    Each round pairs the rank of a position with the name of the next stretch, on either side.
+    Positions with equal pairs get one new rank and stay; unique ones drop out.
     """
-    positions = positions.withColumns({"rank": F.col("name"), name: F.lit(lengths[0])})
-    for i, (shorter, longer) in enumerate(zip(lengths, lengths[1:])):
-        paired = positions.withColumn("next", F.substring("ladder", 2 * (offset + i) + 1, 2))
-        ranks = paired.groupBy("rank", "next").agg(F.min("id").alias("new"), F.count("*").alias("n")).where("n > 1 AND rank IS NOT NULL")
-        bound = F.when(F.col("new").isNotNull(), longer).when(F.col("rank").isNotNull(), longer - 1).otherwise(F.col(name))
-        ranked = paired.join(ranks, ["rank", "next"], "left").withColumn(name, bound)
-        positions = stored(ranked.drop("rank", "next", "n").withColumnRenamed("new", "rank"), "ranks")
-    return positions.drop("rank")
+    sides = F.explode(F.array(*(F.struct(F.lit(i).alias("side"), F.lit(first).alias("skip")) for i, first in enumerate((1, len(right))))))
+    ranked = positions.select("id", F.col("name").alias("rank"), "ladder", sides.alias("at")).select("id", "rank", "ladder", "at.*")
+    lasting = None
+    for i in range(max(len(right), len(left)) - 1):
+        steps = F.when(F.col("side") == 0, len(right) - 1).otherwise(len(left) - 1)
+        paired = ranked.where(steps > i).withColumn("next", F.expr(f"substring(ladder, skip + {i}, 1)"))
+        ranks = paired.groupBy("side", "rank", "next").agg(F.min("id").alias("new"), F.count("*").alias("n")).where("n > 1").drop("n")
+        ranked = paired.join(ranks, ["side", "rank", "next"]).select("id", F.col("new").alias("rank"), "ladder", "side", "skip")
+        ranked = stored(ranked, "ranks")
+        lasting = ranked.select("id", "side") if lasting is None else lasting.unionByName(ranked.select("id", "side"))
+
+    def bound(side: int, lengths: list[int]):
+        bounds = F.array(*(F.lit(n - 1) for n in lengths[1:]), F.lit(lengths[-1]))
+        return F.element_at(bounds, (F.count_if(F.col("side") == side) + 1).cast("int"))
+
+    return positions.select("id").join(lasting, "id", "left").groupBy("id").agg(bound(0, right).alias("right"), bound(1, left).alias("left"))
 
 
 def _list_windows(min_bytes: int):
-    """Names of the windows listed for each document."""
+    """Names of the windows listed for each document.
+
+    A window that a slice of texts holds several times is known to repeat. One of them stands for
+    all; the others get names of their own, which spreads them.
+    """
+
+    def slice_windows(part: pa.RecordBatch):
+        lists = part.column("ranges")
+        listed = lists.flatten()
+        offsets = wordscan.buffers(part.column("text"))[1]
+        text = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
+        first, size = (listed.field(i).to_numpy().astype(np.int64) for i in (0, 1))
+        wanted = wordscan.covered(int(offsets[-1]), offsets[text] + first, offsets[text] + first + size)
+        for begin, data, bounds, start, end in _pieces(part.column("text"), min_bytes):
+            chosen = start + np.flatnonzero(wanted[begin + start : begin + end])
+            if len(chosen):
+                row = np.searchsorted(bounds, chosen, side="right") - 1
+                yield Names(data, min_bytes).of(chosen, min_bytes), row, chosen - bounds[row]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in wordscan.slices(batch.column("text")):
                 part = batch.slice(low, high - low)
-                lists = part.column("ranges")
-                listed = lists.flatten()
-                offsets = wordscan.buffers(part.column("text"))[1]
-                text = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
-                first, size = (listed.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-                wanted = wordscan.covered(int(offsets[-1]), offsets[text] + first, offsets[text] + first + size)
-                for begin, data, bounds, start, end in _pieces(part.column("text"), min_bytes):
-                    chosen = start + np.flatnonzero(wanted[begin + start : begin + end])
-                    if len(chosen):
-                        names = Names(data, min_bytes).of(chosen, min_bytes)
-                        row = np.searchsorted(bounds, chosen, side="right") - 1
-                        ids = [part.column(c).to_numpy()[row] for c in ("key", "version")]
-                        columns = [pa.array(names.view(np.int64)), *map(pa.array, ids), pa.array((chosen - bounds[row]).astype(np.int32))]
-                        yield pa.RecordBatch.from_arrays(columns, names=["window", "key", "version", "first"])
+                found = list(slice_windows(part))
+                if not found:
+                    continue
+                names, row, first = (np.concatenate(parts) for parts in zip(*found))
+                _, one, group, times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+                ids = [part.column(c).to_numpy()[row] for c in ("key", "version")]
+                own = wordscan.mix(_pair(ids[0].view(np.uint64), first.astype(np.uint64)) + ids[1].astype(np.uint64))
+                names = np.where(one[group] == np.arange(len(names)), names, own)
+                columns = [pa.array(names.view(np.int64)), *map(pa.array, ids), pa.array(first.astype(np.int32)), pa.array(times[group] > 1)]
+                yield pa.RecordBatch.from_arrays(columns, names=["window", "key", "version", "first", "known"])
 
     return run
 
 
 def _repeated_windows(texts: DataFrame, min_bytes: int) -> DataFrame:
     """``(key, version, first, windows)``: runs of windows that occur elsewhere too."""
-    blocks = stored(texts.mapInArrow(_blocks(min_bytes), _BLOCK_SCHEMA), "blocks")
+    # Blocks are made twice, which costs less than to store them all.
+    blocks = texts.mapInArrow(_blocks(min_bytes), _BLOCK_SCHEMA)
     names = blocks.groupBy("name").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")).where("n > 1")
     shared = stored(blocks.join(names.drop("n"), "name"), "shared-blocks")
     place = ["key", "version", "first", "windows"]
@@ -189,15 +211,14 @@ def _repeated_windows(texts: DataFrame, min_bytes: int) -> DataFrame:
     copies = mixed.join(contents.where("n > 1").select("name", "content"), ["name", "content"], "left_semi")
 
     positions = contents.select("name", "one.*").withColumn("id", F.xxhash64("key", "version", "first"))
-    right, left = _steps(_GRAM, min_bytes), [0, *_steps(_GRAM, min_bytes - _GRAM)]
-    positions = _reach(_reach(positions, right, 0, "right"), left, len(right) - 1, "left")
+    reached = _shared_length(positions, _steps(_GRAM, min_bytes), [0, *_steps(_GRAM, min_bytes - _GRAM)])
     begin = F.greatest(F.col("first"), F.col("at") - F.col("left"))
     end = F.least(F.col("first") + F.col("windows") - 1, F.col("at") + F.col("right") - min_bytes)
-    ranges = positions.select("key", "version", begin.alias("begin"), (end - begin + 1).alias("size")).where("size > 0")
+    ranges = positions.join(reached, "id").select("key", "version", begin.alias("begin"), (end - begin + 1).alias("size")).where("size > 0")
     lists = ranges.groupBy("key", "version").agg(F.collect_set(F.struct("begin", "size")).alias("ranges"))
-    windows = stored(texts.join(lists, ["key", "version"]).mapInArrow(_list_windows(min_bytes), "window long, key long, version long, first int"), "windows")
-    again = windows.groupBy("window").count().where("count > 1").select("window")
-    found = windows.join(again, "window", "left_semi").select("key", "version", "first", F.lit(1).alias("windows"))
+    windows = texts.join(lists, ["key", "version"]).mapInArrow(_list_windows(min_bytes), "window long, key long, version int, first int, known boolean")
+    again = F.count("*").over(Window.partitionBy("window")) > 1
+    found = windows.withColumn("again", again).where("known OR again").select("key", "version", "first", F.lit(1).alias("windows"))
     return shared.where("NOT mixed").select(*place).unionByName(copies.select(*place)).unionByName(found)
 
 
@@ -247,11 +268,12 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if min_bytes < 3 * _GRAM:
         raise ValueError(f"min_bytes must be {3 * _GRAM} or more")
     ship_package(docs.sparkSession)
-    runs = _repeated_windows(keyed_texts(docs, id_col, text_col), min_bytes)
+    short = F.shiftright("version", 32).cast("int")
+    runs = _repeated_windows(keyed_texts(docs, id_col, text_col).withColumn("version", short), min_bytes)
     runs = runs.groupBy("key", "version").agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
     key, version, lists = (fresh_name(docs, c) for c in ("key", "version", "runs"))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.withColumns({key: F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)), version: F.xxhash64(text)})
+    rows = docs.withColumns({key: F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)), version: F.shiftright(F.xxhash64(text), 32).cast("int")})
     rows = rows.join(runs.withColumnsRenamed({"key": key, "version": version, "runs": lists}), [key, version], "left")
     rows = rows.select(*docs.columns, lists)
     added = "kept binary, n_bytes long, n_removed long, spans array<struct<start: int, bytes: int>>"
