@@ -203,7 +203,9 @@ def _repeated_windows(texts: DataFrame, min_bytes: int) -> DataFrame:
     # Blocks are made twice, which costs less than to store them all.
     blocks = texts.mapInArrow(_blocks(min_bytes), _BLOCK_SCHEMA)
     names = blocks.groupBy("name").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")).where("n > 1")
-    shared = stored(blocks.join(names.drop("n"), "name"), "shared-blocks")
+    # Stored on its own, so that the join can split a name that very many blocks have.
+    shared = blocks.join(stored(names.drop("n"), "shared-names"), "name")
+    shared = stored(shared.withColumns({c: F.when(F.col("mixed"), F.col(c)) for c in ("name", "content", "ladder")}), "shared-blocks")
     place = ["key", "version", "first", "windows"]
     mixed = shared.where("mixed")
     one = F.min(F.struct("key", "version", "at", "first", "windows", "ladder")).alias("one")
@@ -230,8 +232,8 @@ def _cut(min_bytes: int, lists_at: int):
         data, offsets = wordscan.buffers(texts)
         lists = rows.column(lists_at)
         text = np.repeat(np.arange(len(rows)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-        first, windows = (lists.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
-        first += offsets[text]
+        runs = lists.flatten().to_numpy().astype(np.int64)
+        first, windows = (runs >> 32) + offsets[text], runs & 0xFFFFFFFF
         gone = wordscan.covered(len(data), first, first + windows + min_bytes - 1)
         change = np.diff(gone.astype(np.int8), prepend=0, append=0)
         inner = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
@@ -270,7 +272,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ship_package(docs.sparkSession)
     short = F.shiftright("version", 32).cast("int")
     runs = _repeated_windows(keyed_texts(docs, id_col, text_col).withColumn("version", short), min_bytes)
-    runs = runs.groupBy("key", "version").agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
+    run = F.shiftleft(F.col("first").cast("long"), 32) + F.col("windows")
+    runs = runs.groupBy("key", "version").agg(F.collect_set(run).alias("runs"))
     key, version, lists = (fresh_name(docs, c) for c in ("key", "version", "runs"))
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.withColumns({key: F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)), version: F.shiftright(F.xxhash64(text), 32).cast("int")})
