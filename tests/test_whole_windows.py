@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from termtrends.operators import model
 from termtrends.operators.changes import best_split, change_points
