@@ -98,6 +98,30 @@ def term_trials(counts: DataFrame, totals_by_day: DataFrame | None = None) -> Da
     )
 
 
+def chosen_shares(occurrences: DataFrame, chosen: DataFrame, totals_by_day: DataFrame | None = None) -> DataFrame:
+    """``(publication, headline_term, publication_date, p_estimate)`` of the chosen terms on dated days.
+
+    Equals ``term_trials`` for the rows of ``chosen`` (publication, headline_term; no stop words),
+    without trials of any other term. ``occurrences`` are daily counts, or single terms with a
+    ``frequency`` of 1. All terms but the chosen ones are counted as one, so what is shuffled does
+    not grow with the vocabulary. Stored daily totals spare even that: only counts of the chosen
+    terms are read then. A ``chosen`` read from a small file is broadcast by the planner.
+    """
+    keys = ["publication", "headline_term"]
+    dated = occurrences.where(F.col("publication_date").isNotNull())
+    chosen = chosen.select(*keys).distinct()
+    if totals_by_day is not None:
+        days = totals_by_day.select("publication", "publication_date", F.col("total_frequency").alias("trials"))
+        found = dated.join(chosen, keys, "left_semi").join(days, ["publication", "publication_date"])
+    else:
+        marked = dated.join(chosen.withColumn("_chosen", F.lit(True)), keys, "left")
+        term = F.when(F.col("_chosen"), F.col("headline_term")).alias("headline_term")
+        counted = marked.groupBy("publication", "publication_date", term).agg(F.sum("frequency").alias("frequency"))
+        day = Window.partitionBy("publication", "publication_date")
+        found = counted.withColumn("trials", F.sum("frequency").over(day)).where(F.col("headline_term").isNotNull())
+    return found.select(*keys, "publication_date", (F.col("frequency") / F.col("trials")).cast("double").alias("p_estimate"))
+
+
 def popular_topics(counts: DataFrame, start, end, n: int = 10) -> DataFrame:
     """The n most frequent non-stop, non-empty terms of each publication in [start, end]."""
     start, end = as_date(start), as_date(end)

@@ -69,12 +69,12 @@ def check_model_outputs(outputs: DataFrame, relation: str = "model_outputs") ->
 
 
 def check_lengths(limits: Sequence[tuple[DataFrame, str, str, int]]) -> DataFrame:
-    """Values longer (in characters) than the storage limit of their column."""
-    frames = [
-        _rows(df, [(f"max_length_{n}", relation, column, _count_if(F.char_length(column) > n))])
-        for df, relation, column, n in limits
-    ]
-    return union_all(frames)
+    """Values longer (in characters) than the storage limit of their column; one scan for each relation."""
+    checks: dict[str, tuple[DataFrame, list]] = {}
+    for df, relation, column, n in limits:
+        found = checks.setdefault(relation, (df, []))[1]
+        found.append((f"max_length_{n}", relation, column, _count_if(F.char_length(column) > n)))
+    return union_all([_rows(df, found) for df, found in checks.values()])
 
 
 def check_run_references(outputs: DataFrame, runs: DataFrame) -> DataFrame:

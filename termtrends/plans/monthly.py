@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, as_date, shift_months
 from termtrends.operators import model
+from termtrends.operators.counts import chosen_shares, drop_stop_words
 from termtrends.operators.topics import DEFAULT_MAX_RSE, DEFAULT_TOP_N, top_fits
 from termtrends.plans.modeling import backfill_trend_models
 from termtrends.plans.warehouse import Warehouse
-from termtrends.session import cut_lineage
+from termtrends.session import materialize
 
 
 def stored_trends(
@@ -36,9 +37,10 @@ def stored_trends(
         best = top_fits(warehouse.outputs(), warehouse.runs(), as_at, direction, n, horizon_months, max_rse)
         return best.select("publication", F.lit(direction).alias("direction"), "headline_term", "coef_time")
 
-    kept = cut_lineage(ranked("growing").unionByName(ranked("shrinking")))
-    # Totals are window sums over a term's or a day's counts, so terms are chosen afterwards.
-    return warehouse.marts().trials.join(kept, ["publication", "headline_term"]).select(
+    kept = materialize(ranked("growing").unionByName(ranked("shrinking")), "chosen-terms", "table")
+    marts = warehouse.marts()
+    shares = chosen_shares(drop_stop_words(marts.counts), kept, marts.totals_by_day)
+    return shares.join(kept, ["publication", "headline_term"]).select(
         "publication",
         "direction",
         "headline_term",

@@ -135,7 +135,8 @@ def term_series(spark: SparkSession, root: str, publication: str = DEFAULT_PUBLI
     src = Sources(spark, root)
     if terms_ is None:
         terms_ = most_popular_terms(src, publication, DEFAULT_SERIES_TERMS)
-    return topics.term_series(src.trials(), publication, terms_)
+    listed = spark.createDataFrame([(publication, t) for t in terms_], "publication string, headline_term string")
+    return topics.term_series(_shares(src, listed), publication, terms_)
 
 
 # --- runs and stored fits ---------------------------------------------------------------
@@ -168,16 +169,28 @@ def rank_trends(spark: SparkSession, root: str, as_at=None, horizon_months: int
     return topics.rank_trends(src.outputs, src.runs, _as_at(src, as_at), horizon_months, max_rse)
 
 
+def _shares(src: Sources, chosen: DataFrame) -> DataFrame:
+    """Daily shares of the chosen terms over the raw history, stop words left out."""
+    kept = chosen.join(src.stop_words, F.col("headline_term") == F.col("stop_word"), "left_anti")
+    return counts.chosen_shares(_terms(src).withColumn("frequency", F.lit(1)), kept)
+
+
+def _topics(src: Sources, direction: str, as_at, n: int, max_rse: float, horizon_months: int | None) -> DataFrame:
+    kept = topics.top_fits(src.outputs, src.runs, _as_at(src, as_at), direction, n, horizon_months, max_rse)
+    kept = materialize(kept.select("model_run_id", "publication", "headline_term"), "chosen-terms", "table")
+    return topics.series_of(kept, _shares(src, kept)).orderBy("headline_term", "publication_date", "model_run_id")
+
+
 def trending_topics(spark: SparkSession, root: str, as_at=None, n: int = topics.DEFAULT_TOP_N,
                     max_rse: float = topics.DEFAULT_MAX_RSE, horizon_months: int | None = None) -> DataFrame:
-    src = Sources(spark, root)
-    return topics.trending_topics(src.outputs, src.runs, src.trials(), _as_at(src, as_at), n, max_rse, horizon_months)
+    """Daily share series of the n reliable terms with the highest slope in each run ending on ``as_at``."""
+    return _topics(Sources(spark, root), "growing", as_at, n, max_rse, horizon_months)
 
 
 def shrinking_topics(spark: SparkSession, root: str, as_at=None, n: int = topics.DEFAULT_TOP_N,
                      max_rse: float = topics.DEFAULT_MAX_RSE, horizon_months: int | None = None) -> DataFrame:
-    src = Sources(spark, root)
-    return topics.shrinking_topics(src.outputs, src.runs, src.trials(), _as_at(src, as_at), n, max_rse, horizon_months)
+    """Daily share series of the n reliable terms with the lowest slope in each run ending on ``as_at``."""
+    return _topics(Sources(spark, root), "shrinking", as_at, n, max_rse, horizon_months)
 
 
 def report_csv_export(spark: SparkSession, root: str, as_at=None, n: int = topics.DEFAULT_TOP_N,
@@ -377,6 +390,12 @@ def term_change_points(spark: SparkSession, root: str, start=dt.date(2024, 6, 1)
     return reports.term_change_points(_wire_counts(spark, root), start, end, **kw)
 
 
+def topic_groups(spark: SparkSession, root: str, start=dt.date(2024, 6, 1), end=dt.date(2024, 12, 1), **kw) -> DataFrame:
+    """Growing terms in ``wire_articles``, gathered into topics by the headlines they share."""
+    staged = cut_lineage(articles_of(_wire_articles(spark, root)))
+    return reports.topic_groups(staged, Sources(spark, root).stop_words, start, end, **kw)
+
+
 def phrase_trends(spark: SparkSession, root: str, start=dt.date(2024, 6, 1), end=dt.date(2024, 12, 1), **kw) -> DataFrame:
     """Phrases in the headlines of ``wire_articles`` that grow or shrink over a window."""
     staged = cut_lineage(articles_of(_wire_articles(spark, root)))

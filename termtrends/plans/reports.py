@@ -17,7 +17,8 @@ from termtrends.functions.dates import DEFAULT_HORIZON_MONTHS, as_date, elapsed_
 from termtrends.functions.text import MONTH_NAMES
 from termtrends.operators import model
 from termtrends.operators.changes import change_points
-from termtrends.operators.counts import TERM_TRIALS_SQL, count_terms, daily_totals
+from termtrends.operators.counts import TERM_TRIALS_SQL, count_terms, daily_term_counts, daily_totals
+from termtrends.operators.groups import group_terms
 from termtrends.operators.phrases import frequent_phrases
 from termtrends.operators.significance import adjusted_p_values
 from termtrends.operators.terms import clean_terms
@@ -74,6 +75,26 @@ def term_change_points(counts: DataFrame, start, end, min_frequency: int = model
     return change_points(_whole_window(counts, start, end, min_frequency), start)
 
 
+def topic_groups(
+    articles: DataFrame,
+    stop_words: DataFrame,
+    start,
+    end,
+    min_frequency: int = model.DEFAULT_MIN_FREQUENCY,
+    max_fdr: float = 0.05,
+    min_overlap_percent: float = 10,
+) -> DataFrame:
+    """Each outlet's significantly growing terms, gathered into topics by the headlines they share.
+
+    A story moves several terms at once; this shows them as one topic, with the number of staged
+    articles of the window that hold any of its terms.
+    """
+    counts = cut_lineage(daily_term_counts(clean_terms(articles), stop_words))
+    growing = significant_trends(counts, start, end, min_frequency, max_fdr).where(F.col("coef_time") > 0)
+    inside = articles.where(F.col("publication_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    return group_terms(inside, cut_lineage(growing.select(*model.TERM_KEYS)), min_overlap_percent)
+
+
 def phrase_trends(
     articles: DataFrame,
     stop_words: DataFrame,
