@@ -56,36 +56,6 @@ def model_window(
     )
 
 
-def windows_inputs(
-    trials: DataFrame,
-    windows: DataFrame,
-    min_frequency: int = DEFAULT_MIN_FREQUENCY,
-) -> DataFrame:
-    """Model inputs of many windows at once: a range join of trials to windows.
-
-    ``windows`` has publication, min_publication_date and max_publication_date. Each
-    window is expanded into the calendar months it covers and joined to trials on
-    (publication, month), so a trial row meets only the windows that overlap its month,
-    however many windows an outlet has. Adaptive execution picks the join from the sizes it
-    finds and splits a hot month.
-    """
-    rows = trials.where((F.col("headline_term_frequency") >= min_frequency) & (F.col("headline_term") != ""))
-    months = F.sequence(
-        F.trunc("min_publication_date", "month"), F.trunc("max_publication_date", "month"), F.expr("INTERVAL 1 MONTH")
-    )
-    win = windows.select(*WINDOW_KEYS).distinct().withColumn("_month", F.explode(months))
-    rows_m = rows.withColumn("_month", F.trunc("publication_date", "month"))
-    in_window = F.col("publication_date").between(F.col("min_publication_date"), F.col("max_publication_date"))
-    joined = rows_m.join(win, ["publication", "_month"]).where(in_window)
-    return joined.select(
-        *WINDOW_KEYS,
-        "headline_term",
-        elapsed_days(F.col("publication_date"), F.col("min_publication_date")).alias("cum_time_elapsed"),
-        F.col("successes").cast("long"),
-        F.col("failures").cast("long"),
-    )
-
-
 def model_terms(model_inputs: DataFrame, keys: Sequence[str] = TERM_KEYS) -> DataFrame:
     """Distinct terms to fit, with the number of days each has data."""
     return model_inputs.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("n_days"))
@@ -108,6 +78,31 @@ def day_series(model_inputs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def windows_series(trials: DataFrame, windows: DataFrame, min_frequency: int = DEFAULT_MIN_FREQUENCY) -> DataFrame:
+    """Day series of every frequent term in each window of its outlet, as arrays t, y and f.
+
+    ``windows`` has publication, min_publication_date and max_publication_date; t counts days
+    from the window's start. A term's days are gathered once, and each window takes its part of
+    them, so no trials row is copied or moved for every window it falls in.
+    """
+    rows = trials.where((F.col("headline_term_frequency") >= min_frequency) & (F.col("headline_term") != ""))
+    day = F.unix_date("publication_date").alias("cum_time_elapsed")
+    series = day_series(rows.select(*TERM_KEYS, day, F.col("successes").cast("long"), F.col("failures").cast("long")), TERM_KEYS)
+    wanted = windows.select(
+        *WINDOW_KEYS, F.unix_date("min_publication_date").alias("_first"), F.unix_date("max_publication_date").alias("_last")
+    ).distinct()
+    inside = F.filter(F.arrays_zip("t", "y", "f"), lambda p: p["t"].between(F.col("_first"), F.col("_last")))
+    cut = series.join(wanted, "publication").select(*WINDOW_KEYS, "headline_term", "_first", inside.alias("_pts")).where("size(_pts) > 0")
+    elapsed = F.transform("_pts.t", lambda t: t - F.col("_first"))
+    return cut.select(*WINDOW_KEYS, "headline_term", elapsed.alias("t"), F.col("_pts.y").alias("y"), F.col("_pts.f").alias("f"))
+
+
+def series_rows(series: DataFrame) -> DataFrame:
+    """One row for each day of a day series, as ``model_window`` gives them."""
+    points = series.select(*TERM_KEYS, F.explode(F.arrays_zip("t", "y", "f")).alias("p"))
+    return points.select(*TERM_KEYS, F.col("p.t").alias("cum_time_elapsed"), F.col("p.y").alias("successes"), F.col("p.f").alias("failures"))
+
+
 def fit_schema(key_fields: Sequence[T.StructField]) -> T.StructType:
     fields = list(key_fields) + [T.StructField(c, T.DoubleType(), True) for c in FIT_STATS]
     fields.append(T.StructField("fit_status", T.StringType(), True))

@@ -1,7 +1,7 @@
 """Model jobs: fit one window and store it, backfill requested windows, rolling fits.
 
-Fits of many windows run in one job: windows are range-joined to the trials and the
-fit key includes the window, so each (window, term) is fitted independently.
+Fits of many windows run in one job: each term's days are gathered once, every window takes
+its part of them, and each (window, term) is fitted independently.
 """
 
 from __future__ import annotations
@@ -41,16 +41,13 @@ def output_id() -> F.Column:
     )
 
 
-def _validated_inputs(inputs: DataFrame) -> DataFrame:
-    inputs = cut_lineage(inputs)
-    quality.enforce(quality.check_model_inputs(inputs))
-    return inputs
-
-
-def _fit_and_store(warehouse: Warehouse, inputs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Fit every (run, term) of ``inputs``, store ok fits, then register ``windows`` as runs."""
+def _fit_and_store(warehouse: Warehouse, trials: DataFrame, windows: DataFrame, min_frequency: int) -> DataFrame:
+    """Fit every term of the new runs ``windows``, store ok fits, then register the runs."""
+    series = model.windows_series(trials, windows, min_frequency)
+    series = cut_lineage(series.join(windows.select("model_run_id", *WINDOW_COLUMNS), list(WINDOW_COLUMNS)))
+    quality.enforce(quality.check_model_inputs(model.series_rows(series)))
     keys = ["model_run_id", *WINDOW_COLUMNS, "headline_term"]
-    fits = model.ok_fits(model.fit_trends(inputs, keys)).withColumn("model_output_id", output_id())
+    fits = model.ok_fits(model.fit_day_series(series, keys)).withColumn("model_output_id", output_id())
     fits = cut_lineage(fits)
     quality.enforce(quality.check_model_outputs(fits, "outputs"))
     with warehouse.change():
@@ -79,10 +76,8 @@ def run_trend_model(
     windows = cut_lineage(new_runs(pending, runs))
     if windows.isEmpty():
         return spark.createDataFrame([], model_result_schema())
-    inputs = model.model_window(trials, start, end, min_frequency, publication)
-    inputs = inputs.withColumn("min_publication_date", F.lit(start)).withColumn("max_publication_date", F.lit(end))
-    inputs = inputs.join(windows.select("model_run_id", *WINDOW_COLUMNS), list(WINDOW_COLUMNS))
-    return _fit_and_store(warehouse, _validated_inputs(inputs), windows)
+    in_window = (F.col("publication") == publication) & F.col("publication_date").between(F.lit(start), F.lit(end))
+    return _fit_and_store(warehouse, trials.where(in_window), windows, min_frequency)
 
 
 def backfill_trend_models(
@@ -94,9 +89,7 @@ def backfill_trend_models(
     """Fit every requested window that has no run yet, in one job, and register each."""
     runs = warehouse.runs()
     windows = cut_lineage(new_runs(pending_windows(window_bounds(requests), runs), runs))
-    inputs = model.windows_inputs(trials, windows, min_frequency)
-    inputs = inputs.join(windows.select("model_run_id", *WINDOW_COLUMNS), list(WINDOW_COLUMNS))
-    return _fit_and_store(warehouse, _validated_inputs(inputs), windows)
+    return _fit_and_store(warehouse, trials, windows, min_frequency)
 
 
 def month_starts(first, last) -> list[dt.date]:
@@ -127,8 +120,8 @@ def rolling_trend_fits(
     windows = windows.withColumn(
         "min_publication_date", F.add_months("max_publication_date", -int(horizon_months))
     )
-    inputs = model.windows_inputs(trials, windows, min_frequency)
-    fits = model.ok_fits(model.fit_trends(inputs, [*WINDOW_COLUMNS, "headline_term"]))
+    series = model.windows_series(trials, windows, min_frequency)
+    fits = model.ok_fits(model.fit_day_series(series, [*WINDOW_COLUMNS, "headline_term"]))
     return fits.select(
         "publication", "min_publication_date", "max_publication_date", "headline_term", *model.FIT_STATS
     )

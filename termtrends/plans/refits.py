@@ -71,7 +71,7 @@ def stale_fits(raw_articles: DataFrame, stop_words: DataFrame, runs: DataFrame,
     windows = {name: outdated.withColumn("publication", _history_label(F.col(name))).where(F.col(name).isNotNull()) for name in sides}
     wanted = windows["then"].select(*WINDOW_COLUMNS).unionByName(windows["now"].select(*WINDOW_COLUMNS))
     keys = [*WINDOW_COLUMNS, "headline_term"]
-    series = model.day_series(model.windows_inputs(trials, wanted, min_frequency), keys).withColumn("content", F.xxhash64("t", "y", "f"))
+    series = model.windows_series(trials, wanted, min_frequency).withColumn("content", F.xxhash64("t", "y", "f"))
     fits = cut_lineage(model.fit_day_series(series, [*keys, "content"]))
 
     def fits_of(name: str) -> DataFrame:

@@ -112,8 +112,8 @@ def test_backfill_registers_every_window_once_and_recovers(spark, small_root):
     requests = src.requests.unionByName(extra)
     # A stop after outputs were written but before runs were registered.
     windows = modeling.new_runs(modeling.pending_windows(modeling.window_bounds(requests), wh.runs()), wh.runs())
-    partial = model.ok_fits(model.fit_trends(
-        model.windows_inputs(trials, windows).join(windows.select("model_run_id", *modeling.WINDOW_COLUMNS),
+    partial = model.ok_fits(model.fit_day_series(
+        model.windows_series(trials, windows).join(windows.select("model_run_id", *modeling.WINDOW_COLUMNS),
                                                    list(modeling.WINDOW_COLUMNS)),
         ["model_run_id", *modeling.WINDOW_COLUMNS, "headline_term"])).withColumn("model_output_id", modeling.output_id())
     wh.write_outputs(partial.withColumn("coef_time", F.lit(99.0)))

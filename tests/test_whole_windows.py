@@ -76,3 +76,19 @@ def test_change_points_equal_an_exhaustive_search(spark):
         assert [(r["last_date"] - START).days + 1 for r in runs] == bounds[1:]
         assert [r["relative_frequency"] for r in runs] == pytest.approx([sum(h[a:b]) / trials[a:b].sum() for a, b in zip(bounds, bounds[1:])])
     assert len(found) > len(hits)
+
+
+def test_series_of_many_windows_equal_single_ones(spark):
+    # Made-up trials of two outlets; windows overlap, repeat, hold one day or lie outside the history.
+    rng = random.Random(5)
+    days = [START + dt.timedelta(t) for t in range(20)]
+    rows = [(p, term, d, rng.randrange(1, 9), 90, 40 if term == "rare" else 60) for p in "AB" for term in ("storm", "rain", "rare", "") for d in days if rng.random() < 0.6]
+    trials = spark.createDataFrame(rows, "publication string, headline_term string, publication_date date, successes long, failures long, headline_term_frequency long")
+    bounds = [("A", days[0], days[9]), ("A", days[5], days[19]), ("A", days[5], days[19]), ("B", days[7], days[7]), ("B", dt.date(2020, 1, 1), dt.date(2020, 2, 1)), ("C", START, END), (None, START, END)]
+    windows = spark.createDataFrame(bounds, "publication string, min_publication_date date, max_publication_date date")
+    got = {(r[0], r[1], r[2], r["headline_term"]): list(zip(r["t"], r["y"], r["f"])) for r in model.windows_series(trials, windows, 50).collect()}
+    expected = {}
+    for outlet, first, last in bounds:
+        for r in model.model_window(trials, first, last, 50, outlet).collect() if outlet else []:
+            expected.setdefault((outlet, first, last, r["headline_term"]), set()).add(tuple(r[2:]))
+    assert got == {key: sorted(points) for key, points in expected.items()} and len(got) > 3
