@@ -21,7 +21,7 @@ from termtrends.llm import wordscan
 from termtrends.llm.frames import map_texts
 
 #: Words that must stand in a notice if they stand in the template; so must all numbers but 0.
-NAMES = ("apache", "bsd", "isc", "mit", "mozilla")
+NAMES = ("apache", "boost", "bsd", "cc0", "eclipse", "isc", "mit", "mozilla", "unlicense", "zlib")
 #: Words that must stand in both or in neither.
 VARIANTS = ("affero", "lesser", "nc", "noncommercial", "nd", "noderivatives", "sa", "sharealike")
 
@@ -35,12 +35,22 @@ def _gnu(name: str, version: str, dated: str, work: str = "program") -> tuple[st
     )
 
 
-def _creative_commons(short: str, name: str) -> tuple[str, ...]:
-    return (
-        f"Licensed under CC {short} 4.0",
-        f"licensed under a Creative Commons {name} 4.0 International License",
-        f"the terms and conditions of this Creative Commons {name} 4.0 International Public License",
-    )
+def _creative_commons(short: str, name: str) -> dict[str, tuple[str, ...]]:
+    """Both versions in use of one license, by identifier."""
+    return {
+        f"CC-{short}-3.0": (
+            f"CC {short} 3.0",
+            f"Licensed under CC {short} 3.0",
+            f"licensed under a Creative Commons {name} 3.0 Unported License",
+            f"Creative Commons Legal Code {name} 3.0 Unported",
+        ),
+        f"CC-{short}-4.0": (
+            f"CC {short} 4.0",
+            f"Licensed under CC {short} 4.0",
+            f"licensed under a Creative Commons {name} 4.0 International License",
+            f"the terms and conditions of this Creative Commons {name} 4.0 International Public License",
+        ),
+    }
 
 
 _BSD = (
@@ -67,12 +77,18 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         _BSD + " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
         " products derived from this software without specific prior written permission.",
     ),
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0",
+        "Boost Software License Version 1.0 August 17th, 2003 Permission is hereby granted, free of charge",
+    ),
+    **_creative_commons("BY", "Attribution"),
+    **_creative_commons("BY-NC", "Attribution-NonCommercial"),
+    **_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    **_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    **_creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    **_creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC0-1.0": ("Released under CC0 1.0", "Creative Commons CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
+    "EPL-2.0": ("under the terms of the Eclipse Public License 2.0", "Licensed under the Eclipse Public License, version 2.0"),
     "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
     "GPL-3.0": _gnu("General Public License", "3", "29 June 2007"),
     "ISC": (
@@ -93,6 +109,14 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "Mozilla Public License Version 2.0 1. Definitions",
     ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,"
+        " use, compile, sell, or distribute this software",
+    ),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
+        " alter it and redistribute it freely, subject to the following restrictions",
+    ),
 }
 
 
@@ -197,6 +221,7 @@ def scan_licenses(
     """``docs`` with ``licenses``: the license notices that each whole text contains.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, in lower case (A-Z).
+    An ``SPDX-License-Identifier`` line with the license's name is one of its templates too.
     A license is listed once, in order of its name, if at least ``min_coverage`` of the
     words of one of its templates align with a stretch at most twice as long, that stretch
     has the template's ``NAMES`` and numbers and just its ``VARIANTS``, and no license with
@@ -205,7 +230,7 @@ def scan_licenses(
     ``start`` (first word) and ``words`` are those of its best place: highest coverage,
     then longest template, then first. A text without notices, or null, has an empty list.
     """
-    listed = [(name, text) for name, texts in templates.items() for text in texts]
+    listed = [(name, text) for name, texts in templates.items() for text in (f"SPDX-License-Identifier: {name}", *texts)]
     words = _words([text for _, text in listed])
     prepared = [(name, words.hash[words.text == i].tolist(), _telling(text)) for i, (name, text) in enumerate(listed)]
     return map_texts(

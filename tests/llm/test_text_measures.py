@@ -90,6 +90,21 @@ def test_alignment_and_notices(spark):
     assert rows[0]["licenses"][0]["start"] == 240 and rows[0]["licenses"][0]["words"] == 5
 
 
+def test_coverage_equals_an_alignment_at_every_word(spark):
+    rng = random.Random(11)
+    template = "the grant holds for all who keep the notice and name the source".split()
+    texts = []
+    for _ in range(300):
+        words = [rng.choice([*template, "other", "word"]) for _ in range(rng.randrange(12))]
+        copy = [w for w in template if rng.random() < 0.95 for w in ([w, "extra"] if rng.random() < 0.1 else [w])]
+        texts.append(words + copy + words[::-1])
+    rows = scan_licenses(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), templates={"Grant": (" ".join(template),)})
+    got = {r["doc_id"]: r["licenses"][0]["coverage"] if r["licenses"] else 0 for r in rows.collect()}
+    size = len(template)
+    best = [max(len(align(template, t[i : i + 2 * size])) / size for i, w in enumerate(t) if w in template) for t in texts]
+    assert got == {i: b if b >= 0.85 else 0 for i, b in enumerate(best)} and 50 < sum(b >= 0.85 for b in best) < 300
+
+
 def test_neighbouring_licenses_are_told_apart(spark):
     gnu, commons = "licensed under the GNU {}General Public License, version {}", "Licensed under CC BY{} 4.0"
     cases = {
@@ -104,11 +119,15 @@ def test_neighbouring_licenses_are_told_apart(spark):
         commons.format("-NC"): ["CC-BY-NC-4.0"],
         "the 2 nd " + commons.format("-NC"): ["CC-BY-NC-4.0"],
         commons.format("-NC-SA"): ["CC-BY-NC-SA-4.0"],
-        "Licensed under CC BY 3.0": [],
+        "Licensed under CC BY 3.0": ["CC-BY-3.0"],
+        "Licensed under CC BY 2.0": [],
+        "Photo: Ann Example, CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later\nimport os": ["GPL-2.0"],
+        "SPDX-License-Identifier: EUPL-1.2": [],
         "Licensed under the Educational Community License, Version 2.0": [],
         "Licensed under the Apache License, Version 2.0, in 2 of 20 files": ["Apache-2.0"],
         "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software": ["LGPL-3.0"],
-        **{text: [name] for name, texts in TEMPLATES.items() for text in texts},
+        **{text: [name] for name, texts in TEMPLATES.items() for text in (f"SPDX-License-Identifier: {name}", *texts)},
     }
     rows = scan_licenses(spark.createDataFrame([(t,) for t in cases], "text string")).collect()
     assert {r["text"]: [x["license"] for x in r["licenses"]] for r in rows} == cases
