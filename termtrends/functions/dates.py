@@ -55,6 +55,11 @@ def micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", wall_clock_literal(dt.datetime(1970, 1, 1)), ts)
 
 
+def from_micros(count: Column) -> Column:
+    """The TIMESTAMP_NTZ that ``micros`` turned into ``count``."""
+    return F.timestamp_add("MICROSECOND", count, wall_clock_literal(dt.datetime(1970, 1, 1)))
+
+
 def months_before(day: Column, months: Column) -> Column:
     """``day`` minus whole calendar months, clamped to the end of a shorter month."""
     return F.add_months(day, -months)

@@ -146,7 +146,12 @@ def merge_rows(warehouse: Warehouse, new_rows: DataFrame, key: str, update_marts
         new_rows = warehouse.append_raw(new_rows, key)
         replaced = cut_lineage(_stored_versions_of(warehouse, new_rows.select(*URL_KEYS).distinct()))
         candidates = replaced.select(*RAW_COLUMNS).unionByName(new_rows.select(*RAW_COLUMNS))
-        winners = cut_lineage(_winners(warehouse, replaced, candidates))
+        _merge_winners(warehouse, replaced, cut_lineage(_winners(warehouse, replaced, candidates)), key, update_marts)
+
+
+def _merge_winners(warehouse: Warehouse, replaced: DataFrame, winners: DataFrame, key: str, update_marts: bool) -> None:
+    """Merge load ``key``, whose winning and replaced versions are known, into stored versions (and marts)."""
+    with warehouse.change() as state:
         replace_versions(warehouse, replaced, winners)
         state.version_loads |= {key}
         if update_marts:
@@ -154,6 +159,31 @@ def merge_rows(warehouse: Warehouse, new_rows: DataFrame, key: str, update_marts
             state.count_loads |= {key}
 
 
+def follow_versions(warehouse: Warehouse, stream: str, update_marts: bool = True) -> None:
+    """Note that a new stream, named by its checkpoint, takes over the stored versions as its state."""
+    if not warehouse.knows_stream(stream):
+        with warehouse.change() as state:
+            prepare(warehouse, marts=update_marts)
+            state.version_stream = stream
+
+
+def merge_changes(warehouse: Warehouse, arrived: DataFrame, replaced: DataFrame, winners: DataFrame, key: str, stream: str,
+                  update_marts: bool = True) -> None:
+    """Merge a micro-batch whose winning and replaced versions the state of ``stream`` told.
+
+    Where another job has changed the stored versions since the stream's last batch, its state
+    is out of date, and the arrived rows are merged like any load.
+    """
+    with warehouse.change() as state:
+        prepare(warehouse, key, update_marts)
+        if state.version_stream != stream:
+            merge_rows(warehouse, arrived, key, update_marts)
+        elif key not in state.version_loads:
+            warehouse.append_raw(arrived, key)
+            _merge_winners(warehouse, replaced, winners, key, update_marts)
+            state.version_stream = stream
+
+
 def merge_load(warehouse: Warehouse, archive_docs: DataFrame, loaded_at: dt.datetime, periods=None,
                update_marts: bool = True, strict: bool = False) -> None:
     """Append one load of archive documents and merge it into stored versions (and marts)."""

@@ -92,7 +92,7 @@ OUTPUT_SCHEMA = T.StructType(schemas.MODEL_OUTPUTS.fields + [T.StructField("se_t
 
 STATE_SCHEMA = (
     "step long, outlet_slots int, term_buckets int, tables map<string, array<string>>,"
-    " version_loads array<string>, count_loads array<string>, replaced_runs array<long>"
+    " version_loads array<string>, count_loads array<string>, replaced_runs array<long>, version_stream string"
 )
 # The partition column of each stored table; the runs table has none.
 PARTITION_OF = {
@@ -111,6 +111,7 @@ class State:
     """What a warehouse holds: the folders of every table, and the loads in versions and marts.
 
     ``version_loads`` and ``count_loads`` are ``None`` until versions or marts are first built.
+    ``version_stream`` is the checkpoint of the stream whose state equals the stored versions, if any.
     """
 
     outlet_slots: int
@@ -120,6 +121,7 @@ class State:
     version_loads: set[str] | None = None
     count_loads: set[str] | None = None
     replaced_runs: set[int] = field(default_factory=set)
+    version_stream: str | None = None
 
 
 def load_key(loaded_at: dt.datetime, rows: DataFrame) -> str:
@@ -174,7 +176,7 @@ class Warehouse:
         if row is None:
             return copy.deepcopy(self._new)
         loads = [None if row[name] is None else set(row[name]) for name in ("version_loads", "count_loads")]
-        return State(row["outlet_slots"], row["term_buckets"], row["step"], row["tables"], *loads, set(row["replaced_runs"]))
+        return State(row["outlet_slots"], row["term_buckets"], row["step"], row["tables"], *loads, set(row["replaced_runs"]), row["version_stream"])
 
     @contextmanager
     def change(self) -> Iterator[State]:
@@ -201,7 +203,7 @@ class Warehouse:
 
     def _record(self, state: State) -> None:
         loads = [None if x is None else sorted(x) for x in (state.version_loads, state.count_loads)]
-        row = (state.step + 1, state.outlet_slots, state.term_buckets, state.tables, *loads, sorted(state.replaced_runs))
+        row = (state.step + 1, state.outlet_slots, state.term_buckets, state.tables, *loads, sorted(state.replaced_runs), state.version_stream)
         self.spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("state"))
 
     def write(self, df: DataFrame, name: str, replace: Iterable | None = None) -> None:
@@ -224,6 +226,13 @@ class Warehouse:
         with self.change() as state:
             kept = [f for f in state.tables.get(name, []) if f.rpartition("/")[2].partition("=")[2] not in gone]
             state.tables[name] = [*kept, *written]
+            if name == "versions":
+                state.version_stream = None
+
+    def knows_stream(self, checkpoint: str) -> bool:
+        """Whether the stream with this checkpoint ever kept the stored versions."""
+        states = read_if_present(self.spark, self.path("state"), STATE_SCHEMA)
+        return states is not None and not states.where(F.col("version_stream") == checkpoint).isEmpty()
 
     def raw_loads(self) -> set[str]:
         """Names of the loads in the raw table."""

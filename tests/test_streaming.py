@@ -1,7 +1,13 @@
 """Streams end in the same tables as the batch jobs, and restart without loss or duplicates."""
 
+import datetime as dt
+import random
 
-from termtrends.operators.articles import present_articles, staged_versions
+import pytest
+
+from termtrends import schemas
+from termtrends.operators.articles import latest_per_url, present_articles, staged_versions
+from termtrends.plans import incremental
 from termtrends.plans.pipeline import Sources, counts_of
 from termtrends.plans.warehouse import Warehouse
 from termtrends.session import scratch_path
@@ -40,8 +46,6 @@ def test_stream_latest_articles_equals_staging(spark, odd_root):
 
 
 def test_replayed_batch_does_not_duplicate(spark, odd_root):
-    from termtrends.plans import incremental
-
     src = Sources(spark, odd_root)
     wh = Warehouse(spark, scratch_path(spark, "replay-wh"))
     src.table("stop_list").write.parquet(wh.path("stop_list"))
@@ -113,3 +117,46 @@ def test_register_runs_once(spark, small_root):
     assert len(ids) == pending and not ids & {r[0] for r in Sources(spark, small_root).runs.select("model_run_id").collect()}
     assert q.register_runs(spark, small_root, wh).count() == 0
     assert wh.runs().groupBy("publication", "min_publication_date", "max_publication_date").count().where("count > 1").count() == 0
+
+
+def _version(url, headline, day, loaded, author=None):
+    return ("Ledger", headline, dt.datetime(2024, 3, day) if day else None, author, None, url, dt.datetime(2024, 4, loaded))
+
+
+# Made-up versions: ties broken by load, headline and author, a version without a time, rows without a URL, repeats.
+VERSIONS = [
+    _version("a", "Storm nears", 1, 1), _version("a", "Storm passes", 2, 2), _version("a", "Storm passes", 2, 2), _version("a", "Late", 1, 9),
+    _version("b", "Vote today", 5, 3, "Ada"), _version("b", "Vote today", 5, 3), _version("b", "Vote", 5, 3, "Bo"),
+    _version("c", "Dated", 7, 1), _version("c", "Undated", None, 1), _version(None, "First", 3, 1), _version(None, "Second", 4, 1),
+    _version("d", "Shown", 3, 1), _version("d", None, 4, 2),
+]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_order_of_arrival_gives_the_batch_result(spark, seed, monkeypatch):
+    order = random.Random(seed).sample(VERSIONS, len(VERSIONS))
+    folder = scratch_path(spark, "arrivals")
+    for at in range(0, len(order), 4):
+        spark.createDataFrame(order[at : at + 4], schemas.RAW_ARTICLES).coalesce(1).write.mode("append").parquet(folder)
+    wh = Warehouse(spark, scratch_path(spark, "stream-wh"))
+    monkeypatch.setattr(incremental, "_stored_versions_of", None)  # stored versions are not searched
+    got = jobs.stream_daily_term_counts(spark, folder, wh, scratch_path(spark, "ckpt"), max_files=1)
+    raw = spark.createDataFrame(order, schemas.RAW_ARTICLES)
+    assert rows(got) == rows(counts_of(raw, wh.stop_words()))
+    assert rows(wh.versions()) == rows(latest_per_url(raw).select(*wh.versions().columns))
+    assert rows(wh.rebuild_marts()) == rows(got)
+
+
+def test_stream_goes_on_after_other_loads(spark):
+    folder, checkpoint = scratch_path(spark, "arrivals"), scratch_path(spark, "ckpt")
+    wh = Warehouse(spark, scratch_path(spark, "stream-wh"))
+    parts = [spark.createDataFrame(VERSIONS[i::4], schemas.RAW_ARTICLES) for i in range(4)]
+    incremental.merge_rows(wh, parts[0], "before")
+    parts[1].write.mode("append").parquet(folder)
+    jobs.stream_daily_term_counts(spark, folder, wh, checkpoint)
+    assert wh.state.version_stream == checkpoint
+    incremental.merge_rows(wh, parts[2], "between")
+    parts[3].write.mode("append").parquet(folder)
+    got = jobs.stream_daily_term_counts(spark, folder, wh, checkpoint)
+    assert wh.state.version_stream is None
+    assert rows(got) == rows(counts_of(spark.createDataFrame(VERSIONS, schemas.RAW_ARTICLES), wh.stop_words()))
