@@ -135,6 +135,21 @@ def fit_network(texts: list[str], labels: np.ndarray, languages: tuple[str, ...]
     return LanguageModel(languages, weights)
 
 
+def _low_draws(rows: DataFrame, wanted: int) -> dict[str, int]:
+    """For each label, how many binary digits the draws may have so that about ``wanted`` texts or more remain.
+
+    Draws are spread evenly, so one digit less halves their number. No group of rows is
+    gathered: only counts leave the tasks, however many texts a language has.
+    """
+    counts = rows.groupBy("label", F.length(F.bin("draw")).alias("digits")).agg(F.approx_count_distinct("draw").alias("texts"))
+    low: dict[str, int] = {}
+    found: dict[str, int] = {}
+    for label, digits, texts in sorted(counts.collect()):
+        if found.get(label, 0) < 1.2 * wanted:
+            low[label], found[label] = digits, found.get(label, 0) + texts
+    return low
+
+
 def train_language_model(
     labelled: DataFrame,
     text_col: str = "text",
@@ -152,22 +167,24 @@ def train_language_model(
     result is ``None``.
     """
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    draw = F.xxhash64(text_col)
+    draw = F.xxhash64(text_col).bitwiseAND(F.lit((1 << 63) - 1))
+    rows = rows.select(F.col(label_col).cast("string").alias("label"), draw.alias("draw"), F.col(text_col).alias("text"))
+    low = _low_draws(rows, rows_per_language)
+    if not low:
+        return None
     pieces = [
         F.expr(f"substring(text, 1 + int(pmod(xxhash64(draw, {i}), greatest(length(text) - {STRETCH}, 0) + 1)), {STRETCH})") for i in (0, 1)
     ]
-    order = Window.partitionBy("label").orderBy("draw", "text")
+    limits = F.create_map(*(F.lit(x) for pair in low.items() for x in pair))
     sample = (
-        rows.select(F.col(label_col).cast("string").alias("label"), draw.alias("draw"), F.col(text_col).alias("text"))
+        rows.where(F.length(F.bin("draw")) <= limits[F.col("label")])
         .select("label", "draw", F.array(*pieces).alias("text"))
-        .withColumn("rank", F.row_number().over(order))
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw", "text")))
         .where(F.col("rank") <= rows_per_language)
         .select("label", "draw", "text")
-        .distinct()
         .collect()
     )
-    if not sample:
-        return None
     sample.sort()
     languages = tuple(sorted({r.label for r in sample}))
     labels = np.array([languages.index(r.label) for r in sample for _ in r.text])
