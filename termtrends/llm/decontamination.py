@@ -3,7 +3,8 @@
 1. A Bloom filter over the windows of all items picks the stretches of each text that may
    hold one. Its size is bounded; a fuller filter lets more stretches through, never fewer.
 2. The items are dealt to blocks of about ``BLOCK_WORDS`` words, long items in overlapping
-   pieces, and the stretches to packs. A task takes one pack and one block, merges the
+   pieces. A stretch goes to the blocks that hold one of its windows, found by a join of window
+   hashes, and the stretches of a block form packs. A task takes one pack, merges the
    block's items into a generalised suffix automaton over normalised words and streams the
    stretches through it word by word. The automaton always knows the longest run of words,
    ending here, that stands in some item. Where that run reaches a window, the window's
@@ -154,29 +155,41 @@ def _item_pieces(items: DataFrame, window: int) -> DataFrame:
     return items.mapInArrow(run, "item long, words array<long>")
 
 
-def _bits(hashes: np.ndarray, owner: np.ndarray, size: int, power: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """First words of the windows of ``size`` words within one owner, and the filter bits of each."""
+def _windows(hashes: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the windows of ``size`` words within one owner."""
     values = wordscan.hash_windows(hashes, size)
     at = np.flatnonzero(owner[: len(values)] == owner[size - 1 :][: len(values)])
-    bits, values = [], values[at] ^ np.uint64(size)
+    return at, values[at] ^ np.uint64(size)
+
+
+def _bits(values: np.ndarray, power: int) -> list[np.ndarray]:
+    """The filter bits of each window."""
+    bits = []
     for _ in range(_PROBES):
         values = wordscan.mix(values)
         bits.append((values >> np.uint64(64 - power)).astype(np.int64))
-    return at, bits
+    return bits
+
+
+def _piece_windows(words: pa.Array, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Piece and hash of every window; a piece of fewer words than ``window`` is one as a whole."""
+    number = words.value_lengths().to_numpy()
+    owner = np.repeat(np.arange(len(words)), number)
+    hashes = words.flatten().to_numpy().view(np.uint64)
+    for size in np.unique(np.minimum(number, window)).tolist():
+        some = (np.minimum(number, window) == size)[owner]
+        at, values = _windows(hashes[some], owner[some], size)
+        yield owner[some][at], values
 
 
 def _filter(pieces: DataFrame, window: int, power: int) -> np.ndarray:
-    """Bloom filter of all windows; a piece of fewer words than ``window`` is one as a whole."""
+    """Bloom filter of all windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << power - 3, np.uint8)
         for batch in batches:
-            number = batch.column(1).value_lengths().to_numpy()
-            owner = np.repeat(np.arange(len(batch)), number)
-            hashes = batch.column(1).flatten().to_numpy().view(np.uint64)
-            for size in np.unique(np.minimum(number, window)).tolist():
-                some = (np.minimum(number, window) == size)[owner]
-                for bits in _bits(hashes[some], owner[some], size, power)[1]:
+            for _, values in _piece_windows(batch.column(1), window):
+                for bits in _bits(values, power):
                     bits = np.unique(bits)
                     places, first = np.unique(bits >> 3, return_index=True)
                     if len(first):
@@ -189,6 +202,18 @@ def _filter(pieces: DataFrame, window: int, power: int) -> np.ndarray:
     return table
 
 
+def _window_blocks(window: int):
+    """``(window, block)``: the blocks in which the hash of a window stands."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = batch.column(0).to_numpy()
+            for piece, values in _piece_windows(batch.column(1), window):
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(block[piece])], names=["window", "block"])
+
+    return run
+
+
 def _edges(hit: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of every run of hits; runs end where a text does."""
     edge = np.diff(np.concatenate(([False], hit, [False])).astype(np.int8))
@@ -198,27 +223,34 @@ def _edges(hit: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stretches(table: np.ndarray, sizes: list[int], power: int):
-    """The stretches of each text that the filter lets through."""
+    """The stretches of each text that the filter lets through, with the hashes of their windows."""
 
     def work(rows: pa.RecordBatch, texts: pa.Array) -> list:
         words = _normalised_words(texts)
-        low, high = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        low, high, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for size in sizes:
-            at, probes = _bits(words.hash, words.text, size, power)
+            at, values = _windows(words.hash, words.text, size)
             passed = np.ones(len(at), bool)
-            for bits in probes:
+            for bits in _bits(values, power):
                 some = np.flatnonzero(passed)
                 passed[some] = table[bits[some] >> 3] >> (bits[some] & 7).astype(np.uint8) & 1
             low.append(at[passed])
             high.append(at[passed] + size)
-        hit = wordscan.covered(len(words.hash), np.concatenate(low), np.concatenate(high))
+            hashes.append(values[passed])
+        start = np.concatenate(low)
+        order = np.argsort(start, kind="stable")
+        hit = wordscan.covered(len(words.hash), start, np.concatenate(high))
         first = np.searchsorted(words.text, np.arange(len(texts) + 1))
         begin, end = _edges(hit, first)
         text = words.text[begin]
         runs = pa.ListArray.from_arrays(
             pa.array(np.concatenate(([0], np.cumsum(end - begin))).astype(np.int32)), pa.array(words.hash[hit].view(np.int64))
         )
-        found = pa.StructArray.from_arrays([pa.array((begin - first[text]).astype(np.int32)), runs], names=["start", "words"])
+        windows = pa.ListArray.from_arrays(
+            pa.array(np.append(np.searchsorted(start[order], begin), len(start)).astype(np.int32)),
+            pa.array(np.concatenate(hashes)[order].view(np.int64)),
+        )
+        found = pa.StructArray.from_arrays([pa.array((begin - first[text]).astype(np.int32)), runs, windows], names=["start", "words", "windows"])
         return [pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)), found)]
 
     return work
@@ -236,7 +268,7 @@ def _united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _search(window: int):
-    """Hits of a pack of texts in a block of items, one row for each text that has some."""
+    """Hits of a pack of stretches in a block of items, one row for each stretch that has some."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,12 +280,11 @@ def _search(window: int):
                 for item, words in zip(block.field("item").to_pylist(), runs):
                     automaton.label(item, words)
                 found = []
-                for key, check, stretches in zip(*(pack.field(name) for name in ("key", "check", "stretches"))):
-                    spans, items = [], set()
-                    for start, words in zip(stretches.values.field("start").to_pylist(), stretches.values.field("words")):
-                        for end, size, names in automaton.occurrences(words.values.to_pylist()):
-                            spans.append((start + end - size, start + end))
-                            items.update(names)
+                for key, check, start, words in zip(*(pack.field(name) for name in ("key", "check", "start", "words"))):
+                    spans, items, start = [], set(), start.as_py()
+                    for end, size, names in automaton.occurrences(words.values.to_pylist()):
+                        spans.append((start + end - size, start + end))
+                        items.update(names)
                     if spans:
                         spans = [{"low": low, "high": high} for low, high in _united(spans)]
                         found.append({"key": key.as_py(), "check": check.as_py(), "spans": spans, "items": sorted(items - {None})})
@@ -285,6 +316,29 @@ def _count_words():
     return work
 
 
+_STRETCHES = "stretches array<struct<start: int, words: array<long>, windows: array<long>>>"
+
+
+def _searches(stretches: DataFrame, pieces: DataFrame, n_blocks: int, window: int) -> DataFrame:
+    """``(texts, pieces)``: packs of stretches, each with a block of items that holds windows of all of them."""
+    deal = F.pmod(F.xxhash64("item", "words"), F.lit(n_blocks))
+    pieces = pieces.withColumn("block", deal)
+    places = pieces.select("block", "words").mapInArrow(_window_blocks(window), "window long, block long").distinct()
+    place = ["key", "check", "start"]
+    routes = stretches.select(*place, F.explode("windows").alias("window")).join(places, "window").select(*place, "block").distinct()
+    sent = stored(stretches.drop("windows").join(routes, place), "benchmark_stretches")
+    # Few blocks are searched by all cores; in a large one, each automaton reads PACK_WORDS words.
+    least = -(-stretches.sparkSession.sparkContext.defaultParallelism // n_blocks)
+    packs = F.greatest(F.ceil(F.sum(F.size("words")) / PACK_WORDS), F.lit(least)).cast("int")
+    loads = stored(sent.groupBy("block").agg(packs.alias("packs")), "benchmark_loads")
+    pack = F.pmod(F.xxhash64(*place), F.col("packs")).cast("int")
+    texts = sent.join(loads, "block").groupBy("block", pack.alias("pack")).agg(F.collect_list(F.struct(*place, "words")).alias("texts"))
+    blocks = pieces.groupBy("block").agg(F.collect_list(F.struct("item", "words")).alias("pieces"))
+    blocks = blocks.join(loads, "block").select("block", "pieces", F.explode(F.sequence(F.lit(0), F.col("packs") - 1)).alias("pack"))
+    n_packs = loads.agg(F.sum("packs")).first()[0] or 1
+    return texts.join(blocks, ["block", "pack"]).repartition(n_packs, "block", "pack").select("texts", "pieces")
+
+
 def _hits(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """``(key, check, items, n_hit, spans)`` of each text of ``(key, check, text)`` with a hit."""
     spark = texts.sparkSession
@@ -295,16 +349,11 @@ def _hits(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
     total = sum(sizes.values())
     power = min(max(32 * total, 1 << 10).bit_length(), MAX_FILTER_POWER)
     table = _filter(pieces, window, power)
-    chosen = map_texts(texts, "text", lambda: _stretches(table, sorted(sizes), power), "stretches array<struct<start: int, words: array<long>>>")
+    chosen = map_texts(texts, "text", lambda: _stretches(table, sorted(sizes), power), _STRETCHES)
     chosen = chosen.where(F.size("stretches") > 0).drop("text").dropDuplicates(["key", "check"])
     chosen = stored(chosen, "benchmark_candidates")
-    words = F.aggregate("stretches", F.lit(0).cast("long"), lambda n, s: n + F.size(s["words"]))
-    n_packs = max(-(-(chosen.agg(F.sum(words)).first()[0] or 0) // PACK_WORDS), spark.sparkContext.defaultParallelism)
-    n_blocks = max(-(-total // BLOCK_WORDS), 1)
-    packs = chosen.groupBy(F.pmod("key", F.lit(n_packs)).alias("pack")).agg(F.collect_list(F.struct("key", "check", "stretches")).alias("texts"))
-    deal = F.pmod(F.xxhash64("item", "words"), F.lit(n_blocks))
-    blocks = pieces.groupBy(deal.alias("block")).agg(F.collect_list(F.struct("item", "words")).alias("pieces"))
-    pairs = packs.crossJoin(blocks).repartition(n_packs * n_blocks, "pack", "block").select("texts", "pieces")
+    stretches = chosen.select("key", "check", F.inline("stretches"))
+    pairs = _searches(stretches, pieces, max(-(-total // BLOCK_WORDS), 1), window)
     found = pairs.mapInArrow(_search(window), "key long, check long, spans array<struct<low: int, high: int>>, items array<long>")
     found = found.groupBy("key", "check").agg(
         F.flatten(F.collect_list("spans")).alias("ranges"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
