@@ -20,11 +20,13 @@ from termtrends.llm.substrings import remove_repeats
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without a letter go.
+    """Documents in one of the languages that the labelled ones teach, each labelled with its own.
 
-    Where no document is labelled, all with a letter stay.
+    The text decides: missing and wrong labels are set right. Texts without a letter go, and so do
+    those whose bytes speak for no language with a mean probability of a half. Where no document is
+    labelled, all with a letter stay.
     """
-    return keep_identified(docs, train_language_model(docs))
+    return keep_identified(docs, train_language_model(docs), min_score=0.5, label_col="lang")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,9 +45,9 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each document, each ending with the end-of-text id."""
+    """Language and token ids of each document; ids end with the end-of-text id."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_pieces(docs, model).select("doc_id", "source", "ids")
+    return encode_pieces(docs, model).select("doc_id", "source", "lang", "ids")
 
 
 STAGES = [

@@ -155,3 +155,19 @@ def test_languages_of_unseen_texts(spark):
     unlabelled = frame.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identified_language(spark, unlabelled, "")
     assert {r["doc_id"] for r in kept.collect()} == {r[0] for r in unseen} - {900, 901}
+
+
+def test_pipeline_labels_texts_with_their_language(spark):
+    rng = random.Random(3)
+    syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ei", "ung", "ver"]}
+
+    def text(lang):
+        return " ".join("".join(rng.choice(syllables[lang]) for _ in range(3)) for _ in range(40))
+
+    # Made-up texts of two made-up languages; one label is missing, one is wrong.
+    rows = [(i, text(lang), lang) for i, lang in enumerate(list(syllables) * 40)]
+    rows += [(900, text("bb"), None), (901, text("aa"), "bb"), (902, "12 ?", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identified_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"]: r["lang"] for r in kept.collect()} == {r[0]: r[2] for r in rows[:80]} | {900: "bb", 901: "aa"}
