@@ -1,7 +1,8 @@
 """The winning version of every article, kept in the state store of a stream.
 
 A micro-batch then knows which stored versions it replaces without reading the stored ones.
-The state is spread over the tasks by outlet and URL and holds one version for each.
+URLs are dealt by hash into ``GROUPS`` groups, which are spread over the tasks. The state holds
+the winners of a group together, so it is asked once for many arriving versions.
 """
 
 from __future__ import annotations
@@ -19,12 +20,16 @@ from termtrends.session import ship_package
 #: What the state holds of a version; times are microseconds, ``home`` is the partition that the URL lives in.
 VERSION = "headline string, author string, news_desk string, published long, loaded long, home int"
 CHANGES = f"publication string, url string, {VERSION}, change int"
+#: A stream keeps its state by group, so a checkpoint can only be read with the number it was written with.
+GROUPS = 1 << 12
+WINNERS = f"winners array<struct<publication: string, url: string, {VERSION.replace(' ', ': ').replace(',:', ',')}>>"
 #: Values of ``change``.
 REPLACED, ARRIVED, WINS = -1, 0, 1
 
 _FIELDS = [field.split()[0] for field in VERSION.split(", ")]
+_ARTICLE = ["publication", "url", *_FIELDS]
 _Version = Row(*_FIELDS)
-_Change = Row("publication", "url", *_FIELDS, "change")
+_Change = Row(*_ARTICLE, "change")
 
 
 def _order(version: Row) -> tuple:
@@ -42,45 +47,51 @@ class WinningVersions(StatefulProcessor):
     """Passes every arriving version on; where the winner changes, the new and the old one follow."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._winner = handle.getValueState("winner", VERSION)
+        self._winners = handle.getValueState("winners", WINNERS)
 
     def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
-        self._winner.update(tuple(_version_of(initialState)))
+        self._winners.update(([tuple(w[name] for name in _ARTICLE) for w in initialState["winners"]],))
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        old = _Version(*self._winner.get()) if self._winner.exists() else None
-        best = first = old
+        stored = self._winners.get()
+        old = {(w[0], w[1]): _Version(*w[2:]) for w in (stored[0] if stored else ())}
+        best, first = dict(old), dict(old)
         for row in rows:
-            version = _version_of(row)
-            yield _Change(*key, *version, ARRIVED)
-            if best is None or _order(version) < _order(best):
-                best = version
-            if old is None and (first is None or (version.loaded or 0) < (first.loaded or 0)):
-                first = version
-        if best is not old:
-            best = _Version(*best[:-1], first.home)
-            self._winner.update(tuple(best))
-            yield _Change(*key, *best, WINS)
-            if old is not None:
-                yield _Change(*key, *old, REPLACED)
+            article, version = (row["publication"], row["url"]), _version_of(row)
+            yield _Change(*article, *version, ARRIVED)
+            if article not in best or _order(version) < _order(best[article]):
+                best[article] = version
+            if article not in old and (article not in first or (version.loaded or 0) < (first[article].loaded or 0)):
+                first[article] = version
+        changed = [article for article, version in best.items() if version is not old.get(article)]
+        for article in changed:
+            best[article] = _Version(*best[article][:-1], first[article].home)
+            yield _Change(*article, *best[article], WINS)
+            if article in old:
+                yield _Change(*article, *old[article], REPLACED)
+        if changed:
+            self._winners.update(([(*article, *version) for article, version in best.items()],))
 
 
 def _packed(versions: DataFrame, home) -> DataFrame:
     published, loaded = micros(F.col("publication_date")), micros(F.col("_etl_loaded_at_date"))
     return versions.select(
         "publication", "url", "headline", "author", "news_desk", published.alias("published"), loaded.alias("loaded"), home.alias("home")
-    )
+    ).withColumn("group", F.pmod(F.xxhash64("publication", "url"), F.lit(GROUPS)).cast("int"))
 
 
-def version_changes(arriving: DataFrame, home, stored: DataFrame) -> DataFrame:
+def version_changes(arriving: DataFrame, home, stored: DataFrame | None) -> DataFrame:
     """The stream ``arriving`` with what it changes; see ``CHANGES``.
 
     ``home`` gives the partition of a URL from the row of its first load. A new stream starts
-    from the winners in ``stored``, which have a column ``_home``.
+    from the winners in ``stored``, if any, which have a column ``_home``.
     """
     ship_package(arriving.sparkSession)
-    known = _packed(stored, F.col("_home")).groupBy("publication", "url")
-    keyed = _packed(arriving, home).groupBy("publication", "url")
+    winner = F.struct(*_ARTICLE)
+    known = None
+    if stored is not None:
+        known = _packed(stored, F.col("_home")).groupBy("group").agg(F.collect_list(winner).alias("winners")).groupBy("group")
+    keyed = _packed(arriving, home).groupBy("group")
     return keyed.transformWithState(WinningVersions(), CHANGES, "append", "none", known)
 
 

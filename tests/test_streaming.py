@@ -160,3 +160,33 @@ def test_stream_goes_on_after_other_loads(spark):
     got = jobs.stream_daily_term_counts(spark, folder, wh, checkpoint)
     assert wh.state.version_stream is None
     assert rows(got) == rows(counts_of(spark.createDataFrame(VERSIONS, schemas.RAW_ARTICLES), wh.stop_words()))
+
+
+def test_state_is_asked_once_for_many_articles():
+    from pyspark.sql import Row
+
+    from termtrends.streaming.versions import ARRIVED, REPLACED, WINS, WinningVersions
+
+    class Value:
+        held, asked, written = None, 0, 0
+
+        def getValueState(self, name, schema):
+            return self
+
+        def get(self):
+            self.asked += 1
+            return self.held
+
+        def update(self, value):
+            self.held, self.written = value, self.written + 1
+
+    # Made-up versions of 50 articles that share a group.
+    arrived = [Row(publication="Ledger", url=str(i), headline="Storm", author=None, news_desk=None, published=1, loaded=1, home=202404) for i in range(50)]
+    state, processor = Value(), WinningVersions()
+    processor.init(state)
+    first = [r["change"] for r in processor.handleInputRows((7,), iter(arrived), None)]
+    newer = Row(**{**arrived[3].asDict(), "published": 2, "home": 202405})
+    then = [(r["url"], r["published"], r["home"], r["change"]) for r in processor.handleInputRows((7,), iter([newer]), None)]
+    assert first == [ARRIVED] * 50 + [WINS] * 50
+    assert then == [("3", 2, 202405, ARRIVED), ("3", 2, 202404, WINS), ("3", 1, 202404, REPLACED)]
+    assert (state.asked, state.written, len(state.held[0])) == (2, 2, 50)
