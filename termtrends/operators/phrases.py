@@ -28,25 +28,25 @@ def frequent_phrases(articles: DataFrame, stop_words: DataFrame, min_frequency:
 
     Runs of terms grow by one term a round. A run can be frequent only if both runs one term
     shorter are, so a headline keeps just the places where frequent runs begin, and drops out
-    when it has none next to each other.
+    when it has none next to each other. Runs travel without their headline, which is joined
+    again once for all its places.
     """
     places = F.expr("filter(sequence(1, size(terms)), i -> terms[i - 1] IS NOT NULL)")
     open_ = term_sequences(articles).where("size(terms) > 1").withColumns({"id": F.monotonically_increasing_id(), "places": places})
     open_, size, found = cut_lineage(open_), 1, None
     while True:
         phrase = F.expr(f"array_join(slice(terms, place, {size}), ' ')")
-        runs = open_.withColumn("place", F.explode("places")).withColumn("phrase", phrase)
+        runs = open_.withColumn("place", F.explode("places")).select("id", "place", phrase.alias("phrase"), "publication", "publication_date")
         known = runs.groupBy(*PHRASE_KEYS).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_frequency).drop("n")
-        runs = cut_lineage(runs.join(known, list(PHRASE_KEYS), "left_semi").drop("places"))
+        runs = cut_lineage(runs.join(known, list(PHRASE_KEYS), "left_semi"))
         if runs.isEmpty():
             break
         if size > 1:
             counted = runs.groupBy(*PHRASE_KEYS, "publication_date").agg(F.count(F.lit(1)).alias("frequency"))
             found = counted if found is None else found.unionByName(counted)
-        kept = runs.groupBy("id").agg(F.first("publication").alias("publication"), F.first("publication_date").alias("publication_date"),
-                                      F.first("terms").alias("terms"), F.collect_set("place").alias("frequent"))
         both = F.expr("filter(frequent, i -> array_contains(frequent, i + 1))")
-        open_ = cut_lineage(kept.withColumn("places", both).drop("frequent").where("size(places) > 0"))
+        places = runs.groupBy("id").agg(F.collect_set("place").alias("frequent")).select("id", both.alias("places")).where("size(places) > 0")
+        open_ = cut_lineage(open_.drop("places").join(places, "id"))
         size += 1
     if found is None:
         return articles.sparkSession.createDataFrame([], "publication string, phrase string, publication_date date, frequency long")

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from termtrends.operators import model
+from termtrends.operators import model, phrases
 from termtrends.operators.phrases import frequent_phrases
 from termtrends.plans.reports import phrase_trends
 
@@ -77,3 +77,11 @@ def test_no_phrases(spark):
     articles = spark.createDataFrame([("A", "u", "one two", START, "", "")], "publication string, url string, headline string, publication_date date, author string, news_desk string")
     stop = spark.createDataFrame([], "stop_word string")
     assert frequent_phrases(articles, stop, 2).count() == phrase_trends(articles.limit(0), stop, START, END).count() == 0
+
+
+def test_runs_travel_without_their_headline(spark, monkeypatch):
+    stored, cut = [], phrases.cut_lineage
+    monkeypatch.setattr(phrases, "cut_lineage", lambda df: stored.append(set(df.columns)) or cut(df))
+    articles = spark.createDataFrame([("A", "u", "storm nears city", START, "", "")] * 2, "publication string, url string, headline string, publication_date date, author string, news_desk string")
+    assert frequent_phrases(articles, spark.createDataFrame([], "stop_word string"), 2).count() == 3
+    assert stored and not any({"place", "terms"} <= columns for columns in stored)
