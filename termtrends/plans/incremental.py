@@ -25,7 +25,14 @@ from pyspark.sql import types as T
 
 from termtrends import schemas
 from termtrends.functions.dates import wall_clock_literal
-from termtrends.operators.articles import RAW_COLUMNS, drop_null_headlines, latest_with_first_load, present_articles
+from termtrends.operators.articles import (
+    RAW_COLUMNS,
+    drop_null_headlines,
+    latest_with_first_load,
+    present_articles,
+    unpack_version,
+    version_rank,
+)
 from termtrends.operators.counts import COUNT_KEYS, flag_stop_words
 from termtrends.operators.terms import clean_terms
 from termtrends.plans.warehouse import HOME_FIELD, MONTH_FIELD, RAW_WITH_LOAD, Warehouse, load_key
@@ -143,10 +150,21 @@ def merge_rows(warehouse: Warehouse, new_rows: DataFrame, key: str, update_marts
         prepare(warehouse, key, update_marts)
         if key in state.version_loads:
             return
-        new_rows = warehouse.append_raw(new_rows, key)
-        replaced = cut_lineage(_stored_versions_of(warehouse, new_rows.select(*URL_KEYS).distinct()))
-        candidates = replaced.select(*RAW_COLUMNS).unionByName(new_rows.select(*RAW_COLUMNS))
-        _merge_winners(warehouse, replaced, cut_lineage(_winners(warehouse, replaced, candidates)), key, update_marts)
+        _merge_appended(warehouse, warehouse.append_raw(new_rows, key), key, update_marts)
+
+
+def _merge_appended(warehouse: Warehouse, new_rows: DataFrame, key: str, update_marts: bool) -> None:
+    """Merge load ``key``, whose rows the raw table holds, into stored versions (and marts).
+
+    Stored versions bring their home along, so one aggregate finds both the winner and its home.
+    """
+    replaced = cut_lineage(_stored_versions_of(warehouse, new_rows.select(*URL_KEYS).distinct()))
+    candidates = replaced.select(*RAW_COLUMNS, "_home").unionByName(new_rows.select(*RAW_COLUMNS), allowMissingColumns=True)
+    best = candidates.groupBy(*URL_KEYS).agg(
+        F.min(version_rank(candidates)).alias("v"), F.min(LOADED_AT).alias("_first_load"), F.max("_home").alias("_old_home")
+    )
+    home = F.coalesce("_old_home", warehouse.home_of(F.col("_first_load"))).alias("_home")
+    _merge_winners(warehouse, replaced, cut_lineage(unpack_version(best, home)), key, update_marts)
 
 
 def _merge_winners(warehouse: Warehouse, replaced: DataFrame, winners: DataFrame, key: str, update_marts: bool) -> None:
@@ -188,10 +206,11 @@ def merge_load(warehouse: Warehouse, archive_docs: DataFrame, loaded_at: dt.date
                update_marts: bool = True, strict: bool = False) -> None:
     """Append one load of archive documents and merge it into stored versions (and marts)."""
     key = load_key(loaded_at, select_periods(archive_docs, periods))
-    with warehouse.change():
+    with warehouse.change() as state:
         prepare(warehouse, key, update_marts)
         new_rows = warehouse.ingest(archive_docs, loaded_at, periods, strict, key)
-        merge_rows(warehouse, new_rows, key, update_marts)
+        if key not in state.version_loads:
+            _merge_appended(warehouse, new_rows, key, update_marts)
 
 
 def withdraw_load(warehouse: Warehouse, first: dt.date, last: dt.date, publication: str | None = None) -> DataFrame:

@@ -190,3 +190,13 @@ def test_state_is_asked_once_for_many_articles():
     assert first == [ARRIVED] * 50 + [WINS] * 50
     assert then == [("3", 2, 202405, ARRIVED), ("3", 2, 202404, WINS), ("3", 1, 202404, REPLACED)]
     assert (state.asked, state.written, len(state.held[0])) == (2, 2, 50)
+
+
+def test_merged_archives_are_appended_once(spark, odd_root, monkeypatch):
+    docs = spark.read.schema(schemas.ARCHIVE_DOCS).parquet(f"{odd_root}/archive_docs.parquet")
+    appended, append = [], Warehouse.append_raw
+    monkeypatch.setattr(Warehouse, "append_raw", lambda self, records, key: appended.append(key) or append(self, records, key))
+    wh = Warehouse(spark, scratch_path(spark, "merge-wh"))
+    got = incremental.merge_latest_articles(wh, docs, dt.datetime(2025, 7, 1))
+    assert len(appended) == 1
+    assert rows(got) == rows(present_articles(staged_versions(wh.own_raw())).select(*got.columns))
