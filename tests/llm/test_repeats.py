@@ -58,3 +58,19 @@ def test_repeated_rows_null_ids_taken_names_and_empty_tables(spark):
     assert rows.columns == ["doc_id", "text", "kept", "_kept", "n_bytes", "n_removed", "spans"]
     assert sorted((r["kept"], r["n_removed"]) for r in rows.collect()) == [(7, 500), (7, 500), (8, 0)]
     assert remove_repeated_bytes(frame.limit(0)).count() == 0
+
+
+def test_texts_are_shuffled_once(spark):
+    """The search for windows and the final cut join the same rows by the same key."""
+    rng = random.Random(3)
+    shared = "".join(rng.choice("abcdef") for _ in range(900))
+    texts = [shared[rng.randrange(300) :] + "".join(rng.choice("abcdef") for _ in range(300)) for _ in range(20)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = remove_repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("ReusedExchange") == 1
