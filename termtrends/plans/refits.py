@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termtrends.operators import model
 from termtrends.operators.articles import RAW_COLUMNS, drop_null_headlines, present_articles, unpack_version, version_rank
-from termtrends.operators.counts import daily_term_counts, term_trials
+from termtrends.operators.counts import daily_term_counts, daily_totals, drop_stop_words, term_trials
 from termtrends.operators.runs import WINDOW_COLUMNS
 from termtrends.operators.terms import clean_terms
 from termtrends.plans.modeling import output_id
@@ -65,7 +65,8 @@ def stale_fits(raw_articles: DataFrame, stop_words: DataFrame, runs: DataFrame,
     seen = (F.col("seen_from") <= F.col("load")) & (F.col("seen_until").isNull() | (F.col("load") < F.col("seen_until")))
     histories = spans.join(needed, "publication").where(seen).withColumn("publication", _history_label(F.col("load")))
     articles = present_articles(drop_null_headlines(histories.select(*RAW_COLUMNS)))
-    trials = term_trials(cut_lineage(daily_term_counts(clean_terms(articles), stop_words)))
+    counts = cut_lineage(daily_term_counts(clean_terms(articles), stop_words))
+    trials = term_trials(drop_stop_words(counts), daily_totals(counts))  # totals are few, so counts move once, by term
 
     days = list(WINDOW_COLUMNS[1:])
     windows = {name: outdated.withColumn("publication", _history_label(F.col(name))).where(F.col(name).isNotNull()) for name in sides}

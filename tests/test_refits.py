@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from termtrends.operators import model
+from termtrends.plans import refits
 from termtrends.plans.pipeline import Marts, Sources, counts_of
-from termtrends.plans.refits import refit_stale_runs, versions_over_time
+from termtrends.plans.refits import refit_stale_runs, stale_fits, versions_over_time
 from termtrends.plans.warehouse import OUTPUT_SCHEMA, Warehouse
 from termtrends.schemas import MODEL_RUNS, RAW_ARTICLES
 
@@ -69,3 +70,23 @@ def test_latest_version_over_time(spark):
     assert [(r["headline"], r["seen_from"], r["seen_until"]) for r in got] == [
         ("First", loads[0], loads[1]), ("Revised", loads[1], loads[2]), (None, loads[2], None)
     ]
+
+
+def test_trials_start_from_daily_totals_and_leave_stop_words_out(spark, monkeypatch):
+    """Counts then move once, by term, and those of stop words not at all."""
+    seen = []
+
+    def trials(counts, totals_by_day=None):
+        seen.append((counts, totals_by_day))
+        return plain(counts, totals_by_day)
+
+    plain = refits.term_trials
+    monkeypatch.setattr(refits, "term_trials", trials)
+    day, load = dt.datetime(2024, 9, 1), dt.datetime(2024, 10, 1)
+    articles = spark.createDataFrame([("P", "the storm", day, None, None, "u", load)], RAW_ARTICLES)  # made up for the test
+    runs = spark.createDataFrame([(1, "ann", dt.datetime(2024, 9, 2), "P", *WINDOW)], MODEL_RUNS)
+    fits = stale_fits(articles, spark.createDataFrame([("the",)], "stop_word string"), runs, 1).collect()
+    assert [r["headline_term"] for r in fits] == ["storm"]
+    (counts, totals), = seen
+    assert [r["headline_term"] for r in counts.collect()] == ["storm"]
+    assert [r["total_frequency"] for r in totals.collect()] == [2]
