@@ -74,9 +74,13 @@ def _values(df: DataFrame, partition: str) -> list[int]:
 
 
 def _stored_versions_of(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
-    """Stored versions of ``keys``: a scan of the key columns finds the partitions to read in full."""
+    """Stored versions of ``keys``: a scan of the key columns finds the partitions to read in full.
+
+    The scan compares hashes, which are short to shuffle; a chance match only adds a partition to read.
+    """
     versions = warehouse.or_empty(warehouse.versions_with_home(), HOMED_VERSIONS)
-    homes = _values(_null_safe_join(versions.select(*URL_KEYS, "_home"), keys, URL_KEYS, "left_semi"), "_home")
+    url = F.xxhash64(*URL_KEYS).alias("_url")
+    homes = _values(versions.select(url, "_home").join(keys.select(url), "_url", "left_semi"), "_home")
     return _null_safe_join(versions.where(F.col("_home").isin(homes)), keys, URL_KEYS, "left_semi")
 
 
@@ -158,7 +162,7 @@ def _merge_appended(warehouse: Warehouse, new_rows: DataFrame, key: str, update_
 
     Stored versions bring their home along, so one aggregate finds both the winner and its home.
     """
-    replaced = cut_lineage(_stored_versions_of(warehouse, new_rows.select(*URL_KEYS).distinct()))
+    replaced = cut_lineage(_stored_versions_of(warehouse, new_rows.select(*URL_KEYS)))
     candidates = replaced.select(*RAW_COLUMNS, "_home").unionByName(new_rows.select(*RAW_COLUMNS), allowMissingColumns=True)
     best = candidates.groupBy(*URL_KEYS).agg(
         F.min(version_rank(candidates)).alias("v"), F.min(LOADED_AT).alias("_first_load"), F.max("_home").alias("_old_home")

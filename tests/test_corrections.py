@@ -95,3 +95,16 @@ def test_first_documents_of_an_empty_warehouse(spark, tmp_path):
     assert incremental.withdraw_load(warehouse, LOADED.date(), LOADED.date()).count() == 0
     incremental.merge_rows(warehouse, spark.createDataFrame([("P", "Storm", LOADED, None, None, "u", LOADED)], RAW_ARTICLES), "one")
     assert_in_line(warehouse)
+
+
+def test_partitions_are_found_by_hashes_of_urls(spark, odd_articles, tmp_path, monkeypatch):
+    """The search reads every stored key, so it shuffles no texts; null URLs are found too."""
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.append_raw(odd_articles, "all")
+    incremental.prepare(warehouse, marts=False)
+    searched, plain = [], incremental._values
+    monkeypatch.setattr(incremental, "_values", lambda df, name: searched.append(df.columns) or plain(df, name))
+    keys = odd_articles.where("url IS NULL OR crc32(url) % 5 = 0").select("publication", "url")
+    found = incremental._stored_versions_of(warehouse, keys)
+    assert rows(found.select("publication", "url")) == rows(keys.distinct())
+    assert searched == [["_url", "_home"]]
