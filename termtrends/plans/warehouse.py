@@ -40,6 +40,7 @@ from termtrends.operators.counts import daily_term_counts
 from termtrends.operators.terms import clean_terms
 from termtrends.operators.quality import DataQualityError
 from termtrends.plans.pipeline import Marts, counts_of
+from termtrends.session import computed_once
 from termtrends.sources import archives
 from termtrends.sources.stopwords import default_stop_words
 from termtrends.sources.stopwords import stop_words as trimmed_stop_words
@@ -52,6 +53,8 @@ LOAD_KEY_FORMAT = "%Y%m%dT%H%M%S%f"
 # warehouses; large ones raise both (for example 64 slots and 64 buckets).
 OUTLET_SLOTS = 1
 BUCKETS = 16
+# Archive documents of a load for each file of its raw rows: few enough to write a load in parallel.
+DOCS_PER_FILE = 50_000
 MONTH_FIELD = T.StructField("_month", T.IntegerType())
 HOME_FIELD = T.StructField("_home", T.IntegerType())
 LOAD_FIELD = T.StructField("_load", T.StringType())
@@ -206,12 +209,13 @@ class Warehouse:
         row = (state.step + 1, state.outlet_slots, state.term_buckets, state.tables, *loads, sorted(state.replaced_runs), state.version_stream)
         self.spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("state"))
 
-    def write(self, df: DataFrame, name: str, replace: Iterable | None = None) -> None:
+    def write(self, df: DataFrame, name: str, replace: Iterable | None = None, files: int | None = None) -> None:
         """Write rows of table ``name`` to a new folder, which joins the table.
 
         Its partitions take the place of those with the same value and of those in ``replace``.
         Rows are rebalanced on the partition column first, so each partition is written as few
-        well-sized files (adaptive execution splits a hot one).
+        well-sized files (adaptive execution splits a hot one). Rows of a single partition need no
+        such shuffle if the caller knows how many ``files`` suit them.
         """
         partition, folder = PARTITION_OF.get(name), f"_v={uuid.uuid4().hex}"
         path = os.path.join(self.path(name), folder)
@@ -219,7 +223,8 @@ class Warehouse:
             df.coalesce(1).write.parquet(path)
             written = {folder: None}
         else:
-            df.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+            sized = df.coalesce(files) if files else df.hint("rebalance", partition)
+            sized.write.partitionBy(partition).parquet(path)
             values = self.spark.read.schema(df.schema).parquet(path).select(partition).distinct().collect()  # one for each partition
             written = {f"{folder}/{partition}={v[0]}": str(v[0]) for v in values}
         gone = {str(v) for v in replace or ()} | set(written.values())
@@ -399,36 +404,38 @@ class Warehouse:
         rows of this load as stored. In strict mode any reject fails the job before
         anything is written.
         """
-        chosen = archives.select_periods(archive_docs, periods)
-        accepted = archives.flatten_archives(chosen, keep=[F.col("landed_at").alias("_landed")])
-        if loaded_at is None:
-            stamp = F.greatest(F.localtimestamp(), F.col("_landed"))
-        else:
-            stamp = wall_clock_literal(loaded_at)
-        accepted = accepted.withColumn("_etl_loaded_at_date", stamp).drop("_landed")
-        rejects = archives.archive_rejects(chosen)
-        if key is None:
-            key = load_key(loaded_at, chosen) if loaded_at is not None else f"load-{uuid.uuid4().hex}"
-        if strict:
-            n_bad = rejects.count()
-            if n_bad:
-                raise DataQualityError(f"{n_bad} archive documents have no valid publication time")
-        with self.change():
-            self.quarantine_load(rejects, key)
-            self.append_raw(accepted, key)
+        with computed_once(archives.select_periods(archive_docs, periods)) as chosen:
+            accepted = archives.flatten_archives(chosen, keep=[F.col("landed_at").alias("_landed")])
+            if loaded_at is None:
+                stamp = F.greatest(F.localtimestamp(), F.col("_landed"))
+            else:
+                stamp = wall_clock_literal(loaded_at)
+            accepted = accepted.withColumn("_etl_loaded_at_date", stamp).drop("_landed")
+            rejects = archives.archive_rejects(chosen)
+            if key is None:
+                key = load_key(loaded_at, chosen) if loaded_at is not None else f"load-{uuid.uuid4().hex}"
+            if strict:
+                n_bad = rejects.count()
+                if n_bad:
+                    raise DataQualityError(f"{n_bad} archive documents have no valid publication time")
+            files = 1 + chosen.count() // DOCS_PER_FILE
+            with self.change():
+                self.quarantine_load(rejects, key)
+                self.append_raw(accepted, key, files)
         return self.load_rows(key)
 
     def quarantine_load(self, rejects: DataFrame, key: str) -> None:
         """Keep the rejected documents of load ``key``."""
         self._write_load(rejects, "quarantine", key)
 
-    def append_raw(self, records: DataFrame, key: str) -> DataFrame:
+    def append_raw(self, records: DataFrame, key: str, files: int | None = None) -> DataFrame:
         """Append raw article rows (already stamped with their load time) as load ``key``.
 
         Rerunning the same key replaces its rows; a new key adds rows, so loading a month
         twice duplicates raw rows (and, by design, no count). Returns the stored rows.
+        With ``files`` they are written without a shuffle, as no more files than that.
         """
-        self._write_load(records.select(*schemas.RAW_ARTICLES.fieldNames()), "raw_articles", key)
+        self._write_load(records.select(*schemas.RAW_ARTICLES.fieldNames()), "raw_articles", key, files)
         return self.load_rows(key)
 
     def load_rows(self, key: str) -> DataFrame:
@@ -436,10 +443,10 @@ class Warehouse:
         stored = self.or_empty(self.raw_with_load(), RAW_WITH_LOAD)
         return stored.where(F.col("_load") == key).select(*schemas.RAW_ARTICLES.fieldNames())
 
-    def _write_load(self, df: DataFrame, name: str, key: str) -> None:
+    def _write_load(self, df: DataFrame, name: str, key: str, files: int | None = None) -> None:
         if not re.fullmatch(r"[\w.-]+", key):
             raise ValueError(f"a load is named by letters, digits, '_', '.' and '-', not {key!r}")
-        self.write(df.withColumn("_load", F.lit(key)), name, replace=[key])
+        self.write(df.withColumn("_load", F.lit(key)), name, [key], files)
 
     # --- model runs -----------------------------------------------------------------
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from termtrends.plans import incremental
 from termtrends.plans.pipeline import Marts, counts_of
@@ -55,6 +56,24 @@ def test_merge_build_merge_and_plain_ingest(spark, warehouse):
     assert_rebuilt(warehouse, {"fourth", "other"})
 
 
+def test_documents_of_a_load_are_read_once(spark, warehouse):
+    docs = archive(spark, 9, "Storm").unionByName(archive(spark, 10, "Flood", "https://x.example/2"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    undated = F.when(F.col("archive_month") == 9, F.col("pub_date")).alias("pub_date")
+    docs = docs.select(*(undated if c == "pub_date" else c for c in docs.columns)).mapInArrow(counted, docs.schema)
+    loaded = warehouse.ingest(docs, None)
+    assert [r["headline"] for r in loaded.collect()] == ["Storm"]
+    assert [r["web_url"] for r in warehouse.quarantine().collect()] == ["https://x.example/2"]
+    assert read.value == 2
+    assert not docs.storageLevel.useMemory
+
+
 @pytest.mark.parametrize("job", [incremental.incremental_mart_refresh, build_warehouse])
 def test_a_stop_inside_any_write_leaves_the_old_tables(spark, warehouse, monkeypatch, job):
     build_warehouse(warehouse, archive(spark, 8, "Kept", "https://x.example/8"), LOADED)
