@@ -195,7 +195,7 @@ def test_state_is_asked_once_for_many_articles():
 def test_merged_archives_are_appended_once(spark, odd_root, monkeypatch):
     docs = spark.read.schema(schemas.ARCHIVE_DOCS).parquet(f"{odd_root}/archive_docs.parquet")
     appended, append = [], Warehouse.append_raw
-    monkeypatch.setattr(Warehouse, "append_raw", lambda self, records, key: appended.append(key) or append(self, records, key))
+    monkeypatch.setattr(Warehouse, "append_raw", lambda self, records, key, files: appended.append(key) or append(self, records, key, files))
     wh = Warehouse(spark, scratch_path(spark, "merge-wh"))
     got = incremental.merge_latest_articles(wh, docs, dt.datetime(2025, 7, 1))
     assert len(appended) == 1
